@@ -126,3 +126,14 @@ def doc_terms(spark: SparkSession, tables_dir: str, files: list[str] | None = No
 
 def term_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_dictionary_lines(dictionary_lines(spark, tables_dir))
+
+
+# The parsed relations in SQL over the stored line tables, for checking the Spark plans.
+TEXT_RELATIONS_CTE_SQL = r"""WITH cat_tokens AS (SELECT regexp_extract_all(line, '\S+') AS t FROM topic_lines),
+doc_category AS (SELECT t[2] AS doc_id, t[1] AS category FROM cat_tokens WHERE len(t) >= 2),
+vec_tokens AS (SELECT file, regexp_extract_all(line, '\S+') AS t FROM vector_lines),
+doc_entry AS (SELECT file, t[1] AS doc_id, unnest(t[2:]) AS e FROM vec_tokens WHERE len(t) >= 2),
+doc_term AS (SELECT doc_id, split_part(e, ':', 1) AS term_id FROM doc_entry),
+dict_tokens AS (SELECT regexp_extract_all(line, '\S+') AS t FROM stem_lines),
+term_dict AS (SELECT t[2] AS term_id, t[1] AS stem FROM dict_tokens WHERE len(t) >= 2)
+"""

@@ -35,3 +35,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_single_value_csv(df: DataFrame, path: str) -> None:
+    """Write a one-column numeric result as headerless CSV lines, a NULL as an empty line.
+
+    Spark's CSV writer skips a row whose only value is NULL; a one-row answer with no value
+    must still leave one empty line.
+    """
+    (col,) = df.columns
+    df.select(F.coalesce(F.col(col).cast("string"), F.lit("")).alias("value")).write.mode("overwrite").text(path)

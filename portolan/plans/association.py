@@ -6,13 +6,15 @@ inclusion-exclusion from three counts: ``n_c = |C|``, ``n_t = |T|`` and ``n_ct =
 ``n_c`` and ``n_t`` come from the whole inputs, so documents lacking vectors or categories
 still count. Only pairs that share a document are scored.
 
-Plan shape. Distinct (document, term) pairs are hash-partitioned by document once; that one
-exchange serves both the per-term counts and the join with the (much smaller) assignments,
-which are shuffled to the same partitioning. The join's output - categories x terms of each
-document - is counted by (category, term) with partial aggregation in the same stage, so
-the fan-out never crosses the network uncombined. The per-category and per-term totals are
-attached to the aggregated pairs, where adaptive execution broadcasts the small category
-totals at run time.
+Plan shape. Assignments and vector entries are each grouped once into one row per document
+holding its distinct categories, or its distinct terms. Partial aggregation builds these sets
+inside each task, so the shuffle carries one row per document and task rather than one per
+entry, and a document's set is bounded by its own length. Both set tables are partitioned
+by document, so joining them needs no further exchange; exploding the joined row yields the
+document's categories x terms, which are counted by (category, term) with partial
+aggregation in the same stage. The per-category and per-term totals come from the same set
+tables (Spark reuses their exchanges) and are attached to the aggregated pairs, where
+adaptive execution broadcasts the small category totals at run time.
 
 ``duplicates='keep'`` reproduces the original program's counting, where repeated lines and
 entries inflate ``n_c`` and ``n_ct`` (scores can exceed 1, be negative or infinite).
@@ -39,24 +41,19 @@ from portolan.sources.text_lines import (
 # ---------------------------------------------------------------------------------------
 
 
-def distinct_by_document(pairs: DataFrame, feature: str) -> DataFrame:
-    """Distinct ``(doc_id, feature)`` rows, hash-partitioned by ``doc_id`` so that later joins
-    and per-document aggregations on ``doc_id`` need no further shuffle.
-
-    The explicit NULL filter matches the one the optimizer infers for joins on ``doc_id``, so
-    every use of the same pairs plans the same exchange and Spark reuses its output.
-    """
+def document_sets(pairs: DataFrame, feature: str, name: str) -> DataFrame:
+    """``(doc_id, name)``: each document's distinct ``feature`` values as an array, one row
+    per document, hash-partitioned by ``doc_id``."""
     return (
-        pairs.select("doc_id", feature)
-        .where(F.col("doc_id").isNotNull() & F.col(feature).isNotNull())
-        .repartition("doc_id")
-        .distinct()
+        pairs.where(F.col("doc_id").isNotNull() & F.col(feature).isNotNull())
+        .groupBy("doc_id")
+        .agg(F.collect_set(feature).alias(name))
     )
 
 
-def document_frequency(doc_feature: DataFrame, feature: str, name: str) -> DataFrame:
-    """Number of documents per feature value, over distinct ``(doc_id, feature)`` rows."""
-    return doc_feature.groupBy(feature).agg(F.count(F.lit(1)).alias(name))
+def document_frequency(sets: DataFrame, name: str, feature: str, count_name: str) -> DataFrame:
+    """Number of documents per feature value, from per-document sets."""
+    return sets.select(F.explode(name).alias(feature)).groupBy(feature).agg(F.count(F.lit(1)).alias(count_name))
 
 
 def dictionary_pairs(term_dict: DataFrame) -> DataFrame:
@@ -65,22 +62,36 @@ def dictionary_pairs(term_dict: DataFrame) -> DataFrame:
     return broadcast_if_bounded(term_dict.select("term_id", "stem").distinct())
 
 
+def stem_entries(doc_term: DataFrame, term_dict: DataFrame) -> DataFrame:
+    """``(doc_id, stem)`` per vector entry whose term id the dictionary knows; ids it lacks
+    are dropped. The dictionary side is broadcast, so the entries are not shuffled by term
+    (whose frequencies are steeply skewed)."""
+    return doc_term.join(dictionary_pairs(term_dict), "term_id").select("doc_id", "stem")
+
+
 def document_stems(doc_term: DataFrame, term_dict: DataFrame) -> DataFrame:
-    """Distinct ``(doc_id, stem)``: term ids replaced by their dictionary stems; ids the
-    dictionary lacks are dropped, and two ids sharing a stem count once per document."""
-    dt = distinct_by_document(doc_term, "term_id")
-    return dt.join(dictionary_pairs(term_dict), "term_id").select("doc_id", "stem").distinct()
+    """Distinct ``(doc_id, stem)``: two ids sharing a stem count once per document."""
+    sets = document_sets(stem_entries(doc_term, term_dict), "stem", "stems")
+    return sets.select("doc_id", F.explode("stems").alias("stem"))
 
 
-def feature_jaccard_counts(doc_category: DataFrame, doc_feature: DataFrame, feature: str) -> DataFrame:
-    """``(category, feature, n_c, n_f, n_cf, jaccard)`` over distinct documents.
+def co_occurrence(cat_sets: DataFrame, feature_sets: DataFrame, name: str, feature: str, count_name: str) -> DataFrame:
+    """``(category, feature, count)``: documents carrying both, from per-document sets."""
+    joined = cat_sets.join(feature_sets, "doc_id")
+    pairs = joined.select(F.explode("categories").alias("category"), name).select(
+        "category", F.explode(name).alias(feature)
+    )
+    return pairs.groupBy("category", feature).agg(F.count(F.lit(1)).alias(count_name))
 
-    ``doc_feature`` must be distinct ``(doc_id, feature)`` pairs.
-    """
-    dc = distinct_by_document(doc_category, "category")
-    n_c = document_frequency(dc, "category", "n_c")
-    n_f = document_frequency(doc_feature, feature, "n_f")
-    n_cf = dc.join(doc_feature, "doc_id").groupBy("category", feature).agg(F.count(F.lit(1)).alias("n_cf"))
+
+def feature_jaccard_counts(doc_category: DataFrame, doc_feature: DataFrame, feature: str) -> DataFrame:
+    """``(category, feature, n_c, n_f, n_cf, jaccard)`` over distinct documents, from
+    long-form ``(doc_id, category)`` and ``(doc_id, feature)`` rows (repeats allowed)."""
+    cats = document_sets(doc_category, "category", "categories")
+    feats = document_sets(doc_feature, feature, "features")
+    n_c = document_frequency(cats, "categories", "category", "n_c")
+    n_f = document_frequency(feats, "features", feature, "n_f")
+    n_cf = co_occurrence(cats, feats, "features", feature, "n_cf")
     scored = n_cf.join(n_c, "category").join(n_f, feature)
     return scored.select(
         "category", feature, "n_c", "n_f", "n_cf", jaccard_ratio(F.col("n_cf"), F.col("n_c"), F.col("n_f")).alias("jaccard")
@@ -89,8 +100,7 @@ def feature_jaccard_counts(doc_category: DataFrame, doc_feature: DataFrame, feat
 
 def category_term_counts(doc_category: DataFrame, doc_term: DataFrame) -> DataFrame:
     """``(category, term_id, n_c, n_t, n_ct, jaccard)`` with set semantics."""
-    dt = distinct_by_document(doc_term, "term_id")
-    return feature_jaccard_counts(doc_category, dt, "term_id").withColumnsRenamed(
+    return feature_jaccard_counts(doc_category, doc_term, "term_id").withColumnsRenamed(
         {"n_f": "n_t", "n_cf": "n_ct"}
     )
 
@@ -117,8 +127,8 @@ def category_stem_jaccard(
         return keep_duplicates_stem_jaccard(doc_category, doc_term, term_dict)
     if duplicates != "drop":
         raise ValueError(f"duplicates must be 'drop' or 'keep', not {duplicates!r}")
-    ds = document_stems(doc_term, term_dict)
-    return feature_jaccard_counts(doc_category, ds, "stem").select("category", "stem", "jaccard")
+    stems = stem_entries(doc_term, term_dict)
+    return feature_jaccard_counts(doc_category, stems, "stem").select("category", "stem", "jaccard")
 
 
 def _line_counts(doc_category: DataFrame) -> DataFrame:
@@ -184,19 +194,20 @@ def category_doc_counts(doc_category: DataFrame) -> DataFrame:
 
 def term_doc_frequency(doc_term: DataFrame) -> DataFrame:
     """Per term id: ``n_t``, the distinct documents whose vectors contain it."""
-    return document_frequency(distinct_by_document(doc_term, "term_id"), "term_id", "n_t")
+    return document_frequency(document_sets(doc_term, "term_id", "terms"), "terms", "term_id", "n_t")
 
 
 def stem_doc_frequency(doc_term: DataFrame, term_dict: DataFrame) -> DataFrame:
     """Per stem: ``n_s``, the distinct documents having any term id of the stem."""
-    return document_frequency(document_stems(doc_term, term_dict), "stem", "n_s")
+    sets = document_sets(stem_entries(doc_term, term_dict), "stem", "stems")
+    return document_frequency(sets, "stems", "stem", "n_s")
 
 
 def category_term_cooccurrence(doc_category: DataFrame, doc_term: DataFrame) -> DataFrame:
     """Per (category, term): ``n_ct``, the distinct documents carrying both."""
-    dc = distinct_by_document(doc_category, "category")
-    dt = distinct_by_document(doc_term, "term_id")
-    return dc.join(dt, "doc_id").groupBy("category", "term_id").agg(F.count(F.lit(1)).alias("n_ct"))
+    cats = document_sets(doc_category, "category", "categories")
+    terms = document_sets(doc_term, "term_id", "terms")
+    return co_occurrence(cats, terms, "terms", "term_id", "n_ct")
 
 
 # ---------------------------------------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portolan.functions.ratios import jaccard_ratio
 from portolan.functions.tokens import line_tokens, token_at
 from portolan.operators.joins import broadcast_if_bounded
-from portolan.plans.association import distinct_by_document, term_doc_frequency
+from portolan.plans.association import document_frequency, document_sets, term_doc_frequency
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
 
@@ -22,11 +22,8 @@ from portolan.sources.text_lines import (
 
 def category_sets(doc_category: DataFrame) -> DataFrame:
     """``(doc_id, categories)``: each document's sorted distinct categories."""
-    return (
-        doc_category.where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_set("category")).alias("categories"))
-    )
+    sets = document_sets(doc_category, "category", "categories")
+    return sets.select("doc_id", F.array_sort("categories").alias("categories"))
 
 
 def categories_per_document_histogram(doc_category: DataFrame) -> DataFrame:
@@ -43,7 +40,8 @@ def category_pair_jaccard(doc_category: DataFrame) -> DataFrame:
     set and weighted by its number of documents. The work then grows with the number of
     distinct category combinations, not with documents times pairs per document.
     """
-    sets = category_sets(doc_category).groupBy("categories").agg(F.count(F.lit(1)).alias("docs"))
+    per_doc = category_sets(doc_category)
+    sets = per_doc.groupBy("categories").agg(F.count(F.lit(1)).alias("docs"))
     firsts = sets.select(F.posexplode("categories").alias("i", "category_a"), "categories", "docs")
     pairs = firsts.select(
         "category_a",
@@ -51,7 +49,7 @@ def category_pair_jaccard(doc_category: DataFrame) -> DataFrame:
         "docs",
     )
     shared = pairs.groupBy("category_a", "category_b").agg(F.sum("docs").alias("shared"))
-    n_c = distinct_by_document(doc_category, "category").groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    n_c = document_frequency(per_doc, "categories", "category", "n")
     na = n_c.select(F.col("category").alias("category_a"), F.col("n").alias("n_a"))
     nb = n_c.select(F.col("category").alias("category_b"), F.col("n").alias("n_b"))
     return (
@@ -69,13 +67,10 @@ def category_pair_jaccard(doc_category: DataFrame) -> DataFrame:
 def document_length_by_category(doc_category: DataFrame, doc_term: DataFrame) -> DataFrame:
     """Per category: its documents having at least one vector entry, and their mean number of
     distinct term ids."""
-    lengths = (
-        distinct_by_document(doc_term, "term_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("length"))
-    )
-    dc = distinct_by_document(doc_category, "category")
-    return dc.join(lengths, "doc_id").groupBy("category").agg(
-        F.count(F.lit(1)).alias("documents"), F.avg("length").alias("avg_terms")
-    )
+    lengths = document_sets(doc_term, "term_id", "terms").select("doc_id", F.size("terms").alias("length"))
+    cats = document_sets(doc_category, "category", "categories")
+    per_category = cats.join(lengths, "doc_id").select(F.explode("categories").alias("category"), "length")
+    return per_category.groupBy("category").agg(F.count(F.lit(1)).alias("documents"), F.avg("length").alias("avg_terms"))
 
 
 def unknown_vector_terms(doc_term: DataFrame, term_dict: DataFrame) -> DataFrame:

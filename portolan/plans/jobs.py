@@ -26,6 +26,7 @@ from portolan.sources.text_lines import (
     parse_vector_lines,
     read_text_lines,
     split_category_lines,
+    spread_lines,
 )
 
 
@@ -194,7 +195,7 @@ def run_category_stem_jaccard_files(
 
 
 def _line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return spread_lines(spark.read.parquet(f"{tables_dir}/{name}.parquet"))
 
 
 def category_term_jaccard_job_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

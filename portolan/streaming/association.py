@@ -12,7 +12,6 @@ number of documents, and replace the result table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,26 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from portolan.functions.ratios import jaccard_ratio
 from portolan.plans.association import document_frequency, document_sets
 from portolan.sources.text_lines import parse_vector_lines
-
-VERSION_COLUMN = "batch"
-
-
-def _previous_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of the newest stored version older than ``batch_id`` (empty if none)."""
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:  # nothing stored yet
-        return spark.createDataFrame([], schema)
-    older = stored.where(F.col(VERSION_COLUMN) < batch_id)
-    latest = older.agg(F.max(VERSION_COLUMN)).first()[0]
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return older.where(F.col(VERSION_COLUMN) == latest).drop(VERSION_COLUMN)
-
-
-def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{VERSION_COLUMN}={batch_id}")
-
+from portolan.streaming.versions import previous_version, write_version
 
 def start_category_term_jaccard_stream(
     vector_line_stream: DataFrame,
@@ -74,21 +54,19 @@ def start_category_term_jaccard_stream(
             .agg(F.count(F.lit(1)).alias("n_ct"))
         )
         n_t = (
-            _previous_version(spark, n_t_path, batch_id, "term_id string, n_t long")
+            previous_version(spark, n_t_path, batch_id, "term_id string, n_t long")
             .unionByName(d_t)
             .groupBy("term_id")
             .agg(F.sum("n_t").alias("n_t"))
         )
         n_ct = (
-            _previous_version(spark, n_ct_path, batch_id, "category string, term_id string, n_ct long")
+            previous_version(spark, n_ct_path, batch_id, "category string, term_id string, n_ct long")
             .unionByName(d_ct)
             .groupBy("category", "term_id")
             .agg(F.sum("n_ct").alias("n_ct"))
         )
-        _write_version(n_t, n_t_path, batch_id)
-        _write_version(n_ct, n_ct_path, batch_id)
-        stored_t = spark.read.parquet(f"{n_t_path}/{VERSION_COLUMN}={batch_id}")
-        stored_ct = spark.read.parquet(f"{n_ct_path}/{VERSION_COLUMN}={batch_id}")
+        stored_t = write_version(n_t, n_t_path, batch_id)
+        stored_ct = write_version(n_ct, n_ct_path, batch_id)
         scores = stored_ct.join(n_c, "category").join(stored_t, "term_id").select(
             "category", "term_id", jaccard_ratio(F.col("n_ct"), F.col("n_c"), F.col("n_t")).alias("jaccard")
         )

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from portolan.operators.coverage import coverage_mask, full_mask
@@ -20,6 +20,7 @@ from portolan.operators.ranking import top_k
 from portolan.plans.traffic import daily_station_counts
 from portolan.plans.vessel_days import BOTH_STATIONS
 from portolan.sources.positions import RAW_LOG_SCHEMA, with_day
+from portolan.streaming.versions import previous_version, write_version
 
 
 def read_log_stream(
@@ -143,67 +144,73 @@ def event_time(timestamp: F.Column) -> F.Column:
     )
 
 
-class _DroppedRows(StreamingQueryListener):
-    """Sums the rows each watermark-aware operator dropped as too late, per query id."""
-
-    def __init__(self) -> None:
-        self.dropped: dict[str, int] = {}
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        late = sum(s.numRowsDroppedByWatermark for s in p.stateOperators)
-        self.dropped[str(p.id)] = self.dropped.get(str(p.id), 0) + late
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
-
-
-def windowed_report_counts(raw_stream: DataFrame, window: str = "1 hour", watermark: str = "2 hours") -> DataFrame:
-    """Report counts per event-time window with a watermark: a window is emitted once the
-    watermark (latest event time seen minus ``watermark``) passes its end, and reports older
-    than the watermark are dropped by Spark. Reports without a readable time are left out."""
-    timed = raw_stream.select(event_time(F.col("timestamp")).alias("event_time")).where(F.col("event_time").isNotNull())
-    return (
-        timed.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", window))
-        .agg(F.count(F.lit(1)).alias("reports"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "reports")
-    )
-
-
 def run_windowed_report_counts(
     spark: SparkSession,
     source: str,
     output_path: str,
+    state_path: str,
     checkpoint: str,
-    window: str = "1 hour",
-    watermark: str = "2 hours",
+    window_seconds: int = 3600,
+    delay_seconds: int = 7200,
     max_files_per_trigger: int | None = None,
 ) -> int:
-    """Process the files under ``source`` that are available now, appending closed windows to
-    ``output_path``; returns the number of reports dropped for arriving behind the watermark."""
-    raw = spark.readStream.schema(RAW_LOG_SCHEMA)
+    """Report counts per event-time window under a watermark, counting the reports dropped
+    for arriving too late; processes the files under ``source`` available now.
+
+    As in Spark's event-time aggregation, the watermark used for a micro-batch is the
+    latest event time of the earlier batches minus ``delay_seconds``: a report older than it
+    is dropped (and counted), and a window is emitted - appended to ``output_path`` - once the
+    watermark reaches its end. Open windows, the latest event time and the dropped count are
+    small state tables versioned per batch (see :mod:`portolan.streaming.versions`), so a
+    replayed batch gives the same result. Reports without a readable time are left out.
+    Returns the total number of dropped reports.
+    """
+    reader = spark.readStream.schema(RAW_LOG_SCHEMA)
     if max_files_per_trigger:
-        raw = raw.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = windowed_report_counts(raw.parquet(source), window, watermark)
-    listener = _DroppedRows()
-    spark.streams.addListener(listener)
-    try:
-        query = (
-            counts.writeStream.format("parquet")
-            .option("path", output_path)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    timed = reader.parquet(source).select(event_time(F.col("timestamp")).alias("event_time"))
+    timed = timed.where(F.col("event_time").isNotNull())
+    open_path, meta_path = f"{state_path}/open", f"{state_path}/meta"
+    window_schema = "window_start timestamp, window_end timestamp, reports long"
+    meta_schema = "max_time timestamp, dropped long"
+    delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        meta = previous_version(spark, meta_path, batch_id, meta_schema).first()
+        max_time, dropped = (meta.max_time, meta.dropped) if meta else (None, 0)
+        late = F.col("event_time") < (F.lit(max_time) - delay) if max_time else F.lit(False)
+        # Read three times below: materialised once in the checkpoint folder.
+        rows = batch.select("event_time", late.alias("late")).checkpoint(eager=True)
+        stats = rows.agg(F.max("event_time").alias("m"), F.count_if("late").alias("late")).first()
+        seen = [t for t in (max_time, stats.m) if t is not None]
+        new_max = max(seen) if seen else None
+        on_time = rows.where(~F.col("late")).groupBy(F.window("event_time", f"{int(window_seconds)} seconds"))
+        merged = (
+            previous_version(spark, open_path, batch_id, window_schema)
+            .unionByName(
+                on_time.agg(F.count(F.lit(1)).alias("reports")).select(
+                    F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "reports"
+                )
+            )
+            .groupBy("window_start", "window_end")
+            .agg(F.sum("reports").alias("reports"))
         )
-        query.awaitTermination()
-    finally:
-        spark.streams.removeListener(listener)
-    return listener.dropped.get(str(query.id), 0)
+        if new_max is not None:
+            closes = F.col("window_end") <= (F.lit(new_max) - delay)
+            write_version(merged.where(closes), output_path, batch_id)
+            write_version(merged.where(~closes), open_path, batch_id)
+        else:
+            write_version(merged.limit(0), output_path, batch_id)
+            write_version(merged, open_path, batch_id)
+        write_version(spark.createDataFrame([(new_max, dropped + stats.late)], meta_schema), meta_path, batch_id)
+
+    query = (
+        timed.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(process)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    latest = previous_version(spark, meta_path, 1 << 62, meta_schema).first()
+    return latest.dropped if latest else 0

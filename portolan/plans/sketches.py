@@ -1,9 +1,11 @@
 """Approximate answers with stated error bounds, for logs and collections too large for
 exact distinct counts or exact percentiles.
 
-* Distinct vessels use Spark's HyperLogLog++ (``approx_count_distinct``): a fixed-size
-  sketch per group, merged across tasks, insensitive to repeated rows, so no shuffle of
-  (group, vessel) pairs is needed.
+* Distinct vessels use Spark's DataSketches HyperLogLog (``hll_sketch_agg``): a sketch of
+  at most 2^lgK registers per group, merged across tasks and insensitive to repeated rows,
+  so no shuffle of (group, vessel) pairs is needed. Small groups keep an exact list of
+  hashed ids, so their estimates are exact; large ones have a relative standard error of
+  about 1.04 / sqrt(2^lgK) (0.8% at lgK 14).
 * Speed percentiles use Spark's Greenwald-Khanna summaries (``percentile_approx``) with a
   rank error of 1/accuracy.
 * Heavy hitters and the thresholded similarity searches use exact partial-aggregated counts:
@@ -21,17 +23,17 @@ from portolan.plans.collection_audit import category_pair_jaccard
 from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, positions
 from portolan.sources.text_lines import doc_categories, doc_terms
 
-# HyperLogLog++ relative standard deviation; 1% keeps estimates well inside a 5% bound.
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog register count: 0.8% standard error keeps estimates inside 5%.
+DISTINCT_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy, far inside 0.01 n.
 PERCENTILE_ACCURACY = 10_000
 SPEED_NA = 102.3
 
 
-def approx_distinct_vessels_by_station_day(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_vessels_by_station_day(log: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct non-NULL vessels per (day, station), NULLs as their own groups."""
     return log.groupBy("day", "station").agg(
-        F.approx_count_distinct("mmsi", rsd).cast("double").alias("vessels_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("mmsi", lg_k)).cast("double").alias("vessels_estimate")
     )
 
 

@@ -13,11 +13,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.plans.association import document_sets
+from portolan.functions.tokens import line_tokens, token_at, token_tail
+from portolan.plans.association import category_term_counts, document_sets
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
     TRAINING_VECTOR_FILE,
     doc_categories,
+    doc_terms,
     vector_line_terms,
     vector_lines,
 )
@@ -164,3 +166,222 @@ SELECT doc_id, category, score FROM (
 
 def category_naive_bayes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_naive_bayes(vector_lines(spark, tables_dir), doc_categories(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# One-versus-rest linear classifiers.
+# ---------------------------------------------------------------------------------------
+
+
+def weighted_document_vectors(lines: DataFrame) -> DataFrame:
+    """``(doc_id, term_id, x)``: each document's term weights, the weight of a term repeated
+    in a document's lines being the largest one written. Entries without a readable weight
+    count as 0."""
+    t = lines.select("file", line_tokens("line").alias("t")).where(F.size("t") > 1)
+    entries = t.select(token_at("t", 0).alias("doc_id"), F.explode(token_tail("t")).alias("e"))
+    parts = F.split(F.col("e"), ":", 2)
+    return (
+        entries.select("doc_id", parts[0].alias("term_id"), F.coalesce(F.get(parts, 1).try_cast("double"), F.lit(0.0)).alias("x"))
+        .groupBy("doc_id", "term_id")
+        .agg(F.max("x").alias("x"))
+    )
+
+
+def _share(part: Column, whole: Column) -> Column:
+    return F.when(whole > 0, part / whole)
+
+
+def category_linear_classifier(lines: DataFrame, doc_category: DataFrame, training_file: str = TRAINING_VECTOR_FILE) -> DataFrame:
+    """Train one linear classifier per category on the training file's weighted term vectors
+    and report precision and recall on the test-only documents.
+
+    The classifier of category c is the centroid difference (Rocchio) ``w_c = P_c - Q_c``,
+    where ``P_c`` is the mean weight vector of the training documents in c and ``Q_c`` that
+    of the others; a document is predicted in c when ``w_c . x > theta_c``, with ``theta_c``
+    half way between the mean scores of the two training groups. In closed form::
+
+        w_ct = S_ct * (1/N_c + 1/(N - N_c)) - S_t / (N - N_c)
+        w_c . x = (1/N_c + 1/(N - N_c)) * sum_t x_t S_ct - G(x) / (N - N_c),  G(x) = sum_t x_t S_t
+
+    with ``S_ct`` the summed weights of t in c's training documents and ``S_t`` over all of
+    them. Like naive Bayes, the model is one dense vector per term over the categories,
+    broadcast behind a size check, so each document is scored by every classifier inside its
+    own task. Only predicted and true categories of a document are emitted for counting.
+    """
+    docs = document_splits(lines, doc_category, training_file).select("doc_id", "in_training", "in_test", "categories")
+    docs = docs.checkpoint(eager=True)
+    vectors = weighted_document_vectors(lines)
+    train_docs = docs.where(F.col("in_training") & F.col("categories").isNotNull())
+    test_docs = docs.where(~F.col("in_training") & F.col("in_test"))
+
+    train_x = vectors.join(train_docs.select("doc_id", "categories"), "doc_id")
+    s_t = train_x.groupBy("term_id").agg(F.sum("x").alias("s_t"))
+    s_ct = (
+        train_x.select(F.explode("categories").alias("category"), "term_id", "x")
+        .groupBy("category", "term_id")
+        .agg(F.sum("x").alias("s_ct"))
+    )
+    n = train_docs.count()
+    per_cat = sorted(
+        _checked_category_constants(
+            train_docs.select(F.explode("categories").alias("category")).groupBy("category").agg(F.count(F.lit(1)).alias("n_c")),
+            ["category", "n_c"],
+        )
+    )
+    if not per_cat or n == 0:
+        return doc_category.sparkSession.createDataFrame(
+            [], "category string, support long, predicted long, true_positives long, precision double, recall double"
+        )
+    names = [c for c, _ in per_cat]
+    n_c = dict(per_cat)
+    rest = {c: max(n - n_c[c], 1) for c in names}
+    alpha = [1.0 / n_c[c] + 1.0 / rest[c] for c in names]
+    beta = [1.0 / rest[c] for c in names]
+
+    # Mean scores of each category's positive and negative training documents, from the
+    # model alone: w_c.P_c and w_c.Q_c expand into sums over (category, term) of S_ct, S_t.
+    joined = s_ct.join(s_t, "term_id")
+    per_cat_sums = joined.groupBy("category").agg(
+        F.sum(F.col("s_ct") * F.col("s_ct")).alias("cc"), F.sum(F.col("s_ct") * F.col("s_t")).alias("ct")
+    )
+    sums = {c: (cc, ct) for c, cc, ct in _checked_category_constants(per_cat_sums, ["category", "cc", "ct"])}
+    tt = s_t.agg(F.sum(F.col("s_t") * F.col("s_t"))).first()[0] or 0.0
+    thetas = []
+    for c in names:
+        cc, ct = sums.get(c, (0.0, 0.0))
+        nc, nr = n_c[c], rest[c]
+        # P.P, P.Q, Q.Q with P = S_c / N_c and Q = (S - S_c) / (N - N_c).
+        pp = cc / nc**2
+        pq = (ct - cc) / (nc * nr)
+        qq = (tt - 2 * ct + cc) / nr**2
+        thetas.append(((pp - pq) + (pq - qq)) / 2.0)
+
+    model = _term_vectors(s_ct.withColumnRenamed("s_ct", "v"), F.col("v"), names)
+    model = model.join(s_t, "term_id")
+    if model.count() * len(names) <= MAX_BROADCAST_MODEL_VALUES:
+        model = F.broadcast(model)
+    test_x = vectors.join(test_docs.select("doc_id"), "doc_id")
+    sums_per_doc = (
+        test_x.join(model, "term_id")
+        .groupBy("doc_id")
+        .agg(
+            _sum_vectors(F.collect_list(F.transform("vec", lambda v: v * F.col("x"))), len(names)).alias("h"),
+            F.sum(F.col("x") * F.col("s_t")).alias("g"),
+        )
+    )
+    params = F.arrays_zip(
+        F.lit(names).alias("category"), F.lit(alpha).alias("alpha"), F.lit(beta).alias("beta"), F.lit(thetas).alias("theta")
+    )
+    scored = test_docs.select("doc_id", "categories").join(sums_per_doc, "doc_id", "left")
+    zero = F.array_repeat(F.lit(0.0), len(names))
+    predicted = F.transform(
+        F.filter(
+            F.zip_with(
+                params,
+                F.coalesce("h", zero),
+                lambda p, h: F.struct(
+                    p["category"].alias("c"),
+                    (p["alpha"] * h - F.coalesce(F.col("g"), F.lit(0.0)) * p["beta"] > p["theta"]).alias("yes"),
+                ),
+            ),
+            lambda s: s["yes"],
+        ),
+        lambda s: s["c"],
+    )
+    truth = F.coalesce(F.col("categories"), F.array().cast("array<string>"))
+    outcome = scored.select(predicted.alias("pred"), truth.alias("truth"))
+    events = outcome.select(
+        F.explode(
+            F.concat(
+                F.transform(F.array_intersect("pred", "truth"), lambda c: F.struct(c.alias("category"), F.lit("tp").alias("kind"))),
+                F.transform(F.array_except("pred", "truth"), lambda c: F.struct(c.alias("category"), F.lit("fp").alias("kind"))),
+                F.transform(F.array_except("truth", "pred"), lambda c: F.struct(c.alias("category"), F.lit("fn").alias("kind"))),
+            )
+        ).alias("e")
+    )
+    counts = events.groupBy(F.col("e.category").alias("category")).agg(
+        F.count_if(F.col("e.kind") == "tp").alias("true_positives"),
+        F.count_if(F.col("e.kind") == "fp").alias("false_positives"),
+        F.count_if(F.col("e.kind") == "fn").alias("false_negatives"),
+    )
+    return counts.select(
+        "category",
+        (F.col("true_positives") + F.col("false_negatives")).alias("support"),
+        (F.col("true_positives") + F.col("false_positives")).alias("predicted"),
+        "true_positives",
+        _share(F.col("true_positives"), F.col("true_positives") + F.col("false_positives")).alias("precision"),
+        _share(F.col("true_positives"), F.col("true_positives") + F.col("false_negatives")).alias("recall"),
+    )
+
+
+def category_linear_classifier_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_linear_classifier(vector_lines(spark, tables_dir), doc_categories(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Clusters of categories by term profile.
+# ---------------------------------------------------------------------------------------
+
+
+def category_profiles(doc_category: DataFrame, doc_term: DataFrame) -> DataFrame:
+    """``(category, term_id, p)``: the share of the category's documents containing the term,
+    scaled so that each category's profile has unit length."""
+    counts = category_term_counts(doc_category, doc_term)
+    raw = counts.select("category", "term_id", (F.col("n_ct") / F.col("n_c")).alias("p"))
+    norms = raw.groupBy("category").agg(F.sqrt(F.sum(F.col("p") * F.col("p"))).alias("norm"))
+    return raw.join(norms, "category").select("category", "term_id", (F.col("p") / F.col("norm")).alias("p"))
+
+
+def category_term_clusters(
+    doc_category: DataFrame, doc_term: DataFrame, k: int = 8, max_rounds: int = 20
+) -> DataFrame:
+    """Spherical k-means of categories by their unit-length term profiles (cosine similarity).
+
+    The k categories with the most documents (ties by code) seed the centroids. Each round
+    joins profiles and centroids on term to get every (category, cluster) similarity -
+    work bounded by categories x clusters x vocabulary, not by documents - assigns each
+    category to its most similar cluster (ties to the lower cluster), and recomputes the
+    centroids as normalised mean profiles. Profiles and centroids are checkpointed, so each
+    round's lineage is short. Stops when no assignment changes. Returns
+    ``(category, cluster, similarity, cluster_size)`` with clusters numbered from 0.
+    """
+    profiles = category_profiles(doc_category, doc_term).checkpoint(eager=True)
+    sizes = doc_category.groupBy("category").agg(F.count_distinct("doc_id").alias("docs"))
+    seeds = [r["category"] for r in sizes.orderBy(F.desc("docs"), F.asc("category")).limit(k).collect()]
+    spark = doc_category.sparkSession
+    seed_df = spark.createDataFrame(list(enumerate(seeds)), "cluster int, category string")
+    centroids = profiles.join(seed_df, "category").select("cluster", "term_id", F.col("p").alias("m")).checkpoint(eager=True)
+    assignment = None
+    for _ in range(max_rounds):
+        sims = (
+            profiles.join(centroids, "term_id")
+            .groupBy("category", "cluster")
+            .agg(F.sum(F.col("p") * F.col("m")).alias("similarity"))
+        )
+        best = sims.groupBy("category").agg(
+            F.max(F.struct("similarity", (-F.col("cluster")).alias("neg"))).alias("b")
+        ).select("category", (-F.col("b.neg")).cast("int").alias("cluster"), F.col("b.similarity").alias("similarity"))
+        # Categories sharing no term with any centroid join the first cluster.
+        labels = profiles.select("category").distinct().join(best, "category", "left").select(
+            "category", F.coalesce("cluster", F.lit(0)).alias("cluster"), F.coalesce("similarity", F.lit(0.0)).alias("similarity")
+        ).checkpoint(eager=True)
+        if assignment is not None:
+            before = assignment.select("category", F.col("cluster").alias("previous"))
+            moved = labels.join(before, "category").where(F.col("cluster") != F.col("previous")).limit(1).count()
+            if moved == 0:
+                assignment = labels
+                break
+        assignment = labels
+        sums = profiles.join(assignment.select("category", "cluster"), "category").groupBy("cluster", "term_id").agg(
+            F.sum("p").alias("s")
+        )
+        norms = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("norm"))
+        centroids = sums.join(norms, "cluster").select("cluster", "term_id", (F.col("s") / F.col("norm")).alias("m")).checkpoint(
+            eager=True
+        )
+    cluster_sizes = assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return assignment.join(cluster_sizes, "cluster").select("category", "cluster", "similarity", "cluster_size")
+
+
+def category_term_clusters_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_term_clusters(doc_categories(spark, tables_dir), doc_terms(spark, tables_dir))

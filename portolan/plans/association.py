@@ -132,23 +132,14 @@ def category_stem_jaccard(
 
 
 def _line_counts(doc_category: DataFrame) -> DataFrame:
-    """``(doc_id, category, a)``: assignment lines per pair, partitioned by document."""
-    return (
-        doc_category.select("doc_id", "category")
-        .repartition("doc_id")
-        .groupBy("doc_id", "category")
-        .agg(F.count(F.lit(1)).alias("a"))
-    )
+    """``(doc_id, category, a)``: assignment lines per pair. Repeats are combined per task
+    before the shuffle, so a document written on very many lines does not load one task."""
+    return doc_category.groupBy("doc_id", "category").agg(F.count(F.lit(1)).alias("a"))
 
 
 def _entry_counts(doc_term: DataFrame) -> DataFrame:
-    """``(doc_id, term_id, b)``: vector entries per pair, partitioned by document."""
-    return (
-        doc_term.select("doc_id", "term_id")
-        .repartition("doc_id")
-        .groupBy("doc_id", "term_id")
-        .agg(F.count(F.lit(1)).alias("b"))
-    )
+    """``(doc_id, term_id, b)``: vector entries per pair, repeats combined per task."""
+    return doc_term.groupBy("doc_id", "term_id").agg(F.count(F.lit(1)).alias("b"))
 
 
 def keep_duplicates_jaccard(doc_category: DataFrame, doc_term: DataFrame) -> DataFrame:

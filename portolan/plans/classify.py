@@ -31,9 +31,11 @@ MAX_CATEGORIES = 100_000
 def document_splits(lines: DataFrame, doc_category: DataFrame, training_file: str = TRAINING_VECTOR_FILE) -> DataFrame:
     """Per vector document: its distinct term ids over all lines, whether it has a line in the
     training file and in any other file, and its distinct categories (NULL when none)."""
-    per_line = vector_line_terms(lines)
-    docs = per_line.groupBy("doc_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("term_ids"))).alias("terms"),
+    # One row per entry (NULL for an id-only line, which still marks its document): the
+    # per-document state is then a set of distinct terms, whatever the number of lines.
+    entries = vector_line_terms(lines).select("doc_id", "file", F.explode_outer("term_ids").alias("term_id"))
+    docs = entries.groupBy("doc_id").agg(
+        F.collect_set("term_id").alias("terms"),
         F.max(F.col("file") == training_file).alias("in_training"),
         F.max(F.col("file") != training_file).alias("in_test"),
     )

@@ -32,13 +32,20 @@ LATITUDE_NA = 91.0
 MMSI_MIN, MMSI_MAX = 100_000_000, 999_999_999
 
 
-def ingest_position_log(raw: DataFrame, target: str) -> int:
+def ingest_position_log(raw: DataFrame, target: str, files_per_day: int | None = None) -> int:
     """Write the typed log to ``target`` as Parquet partitioned by ``day`` (NULL days in their
     own partition), replacing earlier output, and return the number of undated rows.
 
-    The count is read from the written partition, so the log is scanned once.
+    By default every task writes its own rows of each day, with no shuffle. With
+    ``files_per_day`` the rows are first redistributed by day and a hash of the whole row,
+    so each day folder gets at most that many files however many tasks read the log; the
+    hash is deterministic, so a retried task writes the same rows. The count is read from
+    the written NULL-day partition, so the log is scanned once.
     """
     typed = with_day(raw)
+    if files_per_day:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(files_per_day))
+        typed = with_day(raw.withColumn("_spread", spread)).repartition("day", "_spread").drop("_spread")
     write_table(typed, target, partition_by=["day"])
     written = typed.sparkSession.read.parquet(target)
     return written.where(F.col("day").isNull()).count()

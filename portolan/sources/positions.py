@@ -61,8 +61,10 @@ def read_raw_log(spark: SparkSession, path: str | list[str], fmt: str = "auto")
 
 
 def with_day(raw: DataFrame) -> DataFrame:
-    """The typed log: ``day`` plus the eight measure columns, one row per raw row."""
-    return raw.select(written_day("timestamp").alias("day"), *MEASURE_COLUMNS)
+    """The typed log: ``day`` plus the eight measure columns (and any further columns of
+    ``raw``), one row per raw row."""
+    extra = [c for c in raw.columns if c not in RAW_LOG_SCHEMA.fieldNames()]
+    return raw.select(written_day("timestamp").alias("day"), *MEASURE_COLUMNS, *extra)
 
 
 def raw_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

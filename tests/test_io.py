@@ -70,3 +70,18 @@ def test_text_job_from_files(spark, scratch_dir):
         f"({c},{t},{j})" for c, t, j in result.scores.select("category", "term_id", F.col("jaccard").cast("string")).collect()
     )
     assert len(written) == 5
+
+
+def test_ingest_partitions_by_day(spark, scratch_dir):
+    from portolan.plans.feed_quality import ingest_position_log, read_ingested_log
+
+    path = os.path.join(scratch_dir, "log3.csv")
+    with open(path, "w") as f:
+        f.write(CSV)
+    target = os.path.join(scratch_dir, "typed")
+    raw = read_raw_log(spark, path)
+    for files in (None, 2, 2):
+        assert ingest_position_log(raw, target, files_per_day=files) == 1
+    days = sorted(n for n in os.listdir(target) if n.startswith("day="))
+    assert days == ["day=2024-01-01", "day=__HIVE_DEFAULT_PARTITION__"]
+    assert read_ingested_log(spark, target).count() == 4

@@ -16,7 +16,7 @@ aggregation in the same stage. The per-category and per-term totals come from th
 tables (Spark reuses their exchanges) and are attached to the aggregated pairs, where
 adaptive execution broadcasts the small category totals at run time.
 
-``duplicates='keep'`` reproduces the original program's counting, where repeated lines and
+``duplicates='keep'`` reproduces the legacy counting, where repeated lines and
 entries inflate ``n_c`` and ``n_ct`` (scores can exceed 1, be negative or infinite).
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.ratios import jaccard_ratio
-from portolan.operators.joins import broadcast_if_bounded
+from portolan.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from portolan.operators.ranking import top_k, top_k_per_group
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
@@ -56,10 +56,14 @@ def document_frequency(sets: DataFrame, name: str, feature: str, count_name: str
     return sets.select(F.explode(name).alias(feature)).groupBy(feature).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def dictionary_pairs(term_dict: DataFrame) -> DataFrame:
-    """Distinct ``(term_id, stem)`` pairs of the dictionary, broadcast when their number is
-    within the checked bound (the dictionary is a fixed-size reference table)."""
-    return broadcast_if_bounded(term_dict.select("term_id", "stem").distinct())
+def dictionary_pairs(term_dict: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Distinct ``(term_id, stem)`` pairs of the dictionary, broadcast when the number of
+    dictionary rows - an upper bound on the distinct pairs, counted without a shuffle - is
+    within ``max_rows`` (the dictionary is a fixed-size reference table)."""
+    pairs = term_dict.select("term_id", "stem")
+    if pairs.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(pairs.distinct())
+    return pairs.distinct()
 
 
 def stem_entries(doc_term: DataFrame, term_dict: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def category_term_jaccard(doc_category: DataFrame, doc_term: DataFrame, duplicat
     """``(category, term_id, jaccard)`` for every category and term sharing a document.
 
     ``duplicates='drop'`` gives the set Jaccard index (0 < jaccard <= 1, repeats change
-    nothing); ``'keep'`` gives the original counting (see :func:`keep_duplicates_jaccard`).
+    nothing); ``'keep'`` gives the legacy counting (see :func:`keep_duplicates_jaccard`).
     """
     if duplicates == "keep":
         return keep_duplicates_jaccard(doc_category, doc_term)
@@ -143,7 +147,7 @@ def _entry_counts(doc_term: DataFrame) -> DataFrame:
 
 
 def keep_duplicates_jaccard(doc_category: DataFrame, doc_term: DataFrame) -> DataFrame:
-    """The original program's score: ``n_c`` counts assignment lines, ``n_t`` distinct
+    """The legacy score: ``n_c`` counts assignment lines, ``n_t`` distinct
     documents, and ``n_ct`` every (assignment line, vector entry) pair of a document, so
     ``n_ct = sum over documents of lines(c, d) * entries(t, d)``; computed from per-document
     multiplicities instead of materialising the repeated pairs. +Infinity for a zero union."""
@@ -157,7 +161,7 @@ def keep_duplicates_jaccard(doc_category: DataFrame, doc_term: DataFrame) -> Dat
 
 
 def keep_duplicates_stem_jaccard(doc_category: DataFrame, doc_term: DataFrame, term_dict: DataFrame) -> DataFrame:
-    """Dictionary form of the original counting: a stem row is a pair (vector entry of t in
+    """Dictionary form of the legacy counting: a stem row is a pair (vector entry of t in
     d, dictionary line pairing t with s), all repeats counted; ``n_s`` counts stem rows and
     ``n_cs`` pairs (assignment line of c for d, stem row of d with s)."""
     lc = _line_counts(doc_category)

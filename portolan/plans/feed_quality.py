@@ -2,7 +2,7 @@
 
 AIS encodes "not available" with out-of-range codes: heading 511, speed 102.3 knots, course
 360.0 degrees, longitude 181 and latitude 91. These plans report and separate them; the
-traffic questions keep them as values, as the original program did.
+traffic questions keep them as values, as the legacy report defines them.
 """
 
 from __future__ import annotations

@@ -173,7 +173,7 @@ def run_category_term_jaccard_files(
     spark: SparkSession, assignment_paths: str | list[str], vector_paths: list[str], output: str
 ) -> TextJobResult:
     """Entry point over text files: the assignment file(s), the vector files and the output
-    folder, as the original program took them."""
+    folder."""
     return category_term_jaccard_job(
         read_text_lines(spark, assignment_paths), read_text_lines(spark, vector_paths), output
     )

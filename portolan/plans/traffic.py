@@ -46,7 +46,7 @@ ORDER BY positions_count DESC, mmsi ASC NULLS LAST LIMIT 1
 def heading_deviation_by_station(log: DataFrame) -> DataFrame:
     """Mean of ``abs(heading - courseoverground)`` per station over rows having both.
 
-    This is the plain difference, as the original program computed it: no wrap-around (350
+    This is the plain difference of the legacy report: no wrap-around (350
     against 10 gives 340) and the not-available codes 511 and 360.0 are averaged as values.
     :func:`heading_deviation_valid_only` is the navigational reading.
     """

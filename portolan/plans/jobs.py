@@ -81,6 +81,22 @@ def vessel_log_report(
     return read_vessel_report(spark, folders)
 
 
+def run_vessel_log_report(
+    spark: SparkSession,
+    log_path: str | list[str],
+    daily_station_counts_out: str,
+    most_tracked_vessel_out: str,
+    avg_speed_out: str,
+    heading_deviation_out: str,
+    top_statuses_out: str,
+) -> DataFrame:
+    """Entry point of the vessel program: the log location and the five output folders."""
+    folders = VesselReportFolders(
+        daily_station_counts_out, most_tracked_vessel_out, avg_speed_out, heading_deviation_out, top_statuses_out
+    )
+    return vessel_log_report(spark, log_path, folders)
+
+
 def _all_parquet(path: str | list[str]) -> bool:
     paths = [path] if isinstance(path, str) else path
     return all(p.rstrip("/").endswith(".parquet") for p in paths)

@@ -8,9 +8,11 @@ exact distinct counts or exact percentiles.
   about 1.04 / sqrt(2^lgK) (0.8% at lgK 14).
 * Speed percentiles use Spark's Greenwald-Khanna summaries (``percentile_approx``) with a
   rank error of 1/accuracy.
-* Heavy hitters and the thresholded similarity searches use exact partial-aggregated counts:
-  their key spaces (vessels; category-term pairs sharing a document) are already reduced per
-  task, so an exact count costs no more than a sketch, and exact values meet every bound.
+* Heavy hitters and category-pair similarity use exact partial-aggregated counts: their key
+  spaces (vessels; category pairs) are small and reduced per task, so an exact count costs no
+  more than a sketch, and exact values meet every bound.
+* Strong category-term pairs prune the categories x terms fan-out with the Jaccard size
+  bound before aggregating, and then score the surviving pairs exactly.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.plans.association import category_term_jaccard
+from portolan.functions.ratios import jaccard_ratio
+from portolan.plans.association import document_frequency, document_sets
 from portolan.plans.collection_audit import category_pair_jaccard
 from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, positions
 from portolan.sources.text_lines import doc_categories, doc_terms
@@ -75,11 +78,34 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM dated)
 
 
 def approx_category_term_jaccard(doc_category: DataFrame, doc_term: DataFrame, t: float = 0.2) -> DataFrame:
-    """Category-term pairs with Jaccard index at least ``t`` (every such pair, no other)."""
-    scores = category_term_jaccard(doc_category, doc_term)
-    return scores.where(F.col("jaccard") >= t).select(
-        "category", "term_id", F.col("jaccard").alias("jaccard_estimate")
+    """Every category-term pair with Jaccard index at least ``t``, and no other.
+
+    Since ``J <= min(n_c, n_t) / max(n_c, n_t)``, a pair can only reach ``t`` when the two
+    document counts are within a factor ``1/t`` of each other (the size filter of
+    set-similarity joins). Per-term and per-category counts are computed first; the
+    document-level fan-out of categories x terms is then filtered on that bound before it
+    is aggregated, so the aggregation state and the shuffle hold only pairs that can
+    qualify. The per-term counts come out of a shuffle stage, so adaptive execution sees
+    their materialised size and broadcasts them when under its threshold; the term sets'
+    exchange is shared with the fan-out. Scores are exact, so the estimate error is 0.
+    """
+    cats = document_sets(doc_category, "category", "categories")
+    terms = document_sets(doc_term, "term_id", "terms")
+    n_c = document_frequency(cats, "categories", "category", "n_c")
+    n_t = document_frequency(terms, "terms", "term_id", "n_t")
+    pairs = (
+        cats.join(terms, "doc_id")
+        .select(F.explode("categories").alias("category"), "terms")
+        .join(F.broadcast(n_c), "category")
+        .select("category", "n_c", F.explode("terms").alias("term_id"))
+        .join(n_t, "term_id")
+        .where((F.col("n_t") >= F.lit(t) * F.col("n_c")) & (F.col("n_c") >= F.lit(t) * F.col("n_t")))
     )
+    counted = pairs.groupBy("category", "term_id", "n_c", "n_t").agg(F.count(F.lit(1)).alias("n_ct"))
+    scored = counted.select(
+        "category", "term_id", jaccard_ratio(F.col("n_ct"), F.col("n_c"), F.col("n_t")).alias("jaccard_estimate")
+    )
+    return scored.where(F.col("jaccard_estimate") >= t)
 
 
 def approx_category_pair_similarity(doc_category: DataFrame, t: float = 0.3) -> DataFrame:

@@ -18,3 +18,15 @@ def broadcast_if_bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+def broadcast_if_source_bounded(
+    derived: DataFrame, source: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """``derived`` marked for broadcast when ``source`` - the table it is computed from by
+    projection, filtering, de-duplication or aggregation, so with at least as many rows -
+    has at most ``max_rows`` rows. Counting the source needs no shuffle, unlike counting a
+    de-duplicated or aggregated result."""
+    if source.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(derived)
+    return derived

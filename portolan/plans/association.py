@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.ratios import jaccard_ratio
-from portolan.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
+from portolan.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_source_bounded
 from portolan.operators.ranking import top_k, top_k_per_group
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
@@ -61,9 +61,7 @@ def dictionary_pairs(term_dict: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW
     dictionary rows - an upper bound on the distinct pairs, counted without a shuffle - is
     within ``max_rows`` (the dictionary is a fixed-size reference table)."""
     pairs = term_dict.select("term_id", "stem")
-    if pairs.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(pairs.distinct())
-    return pairs.distinct()
+    return broadcast_if_source_bounded(pairs.distinct(), pairs, max_rows)
 
 
 def stem_entries(doc_term: DataFrame, term_dict: DataFrame) -> DataFrame:
@@ -166,7 +164,8 @@ def keep_duplicates_stem_jaccard(doc_category: DataFrame, doc_term: DataFrame, t
     ``n_cs`` pairs (assignment line of c for d, stem row of d with s)."""
     lc = _line_counts(doc_category)
     et = _entry_counts(doc_term)
-    dl = broadcast_if_bounded(term_dict.groupBy("term_id", "stem").agg(F.count(F.lit(1)).alias("m")))
+    lines_per_pair = term_dict.groupBy("term_id", "stem").agg(F.count(F.lit(1)).alias("m"))
+    dl = broadcast_if_source_bounded(lines_per_pair, term_dict)
     ds = et.join(dl, "term_id").groupBy("doc_id", "stem").agg(F.sum(F.col("b") * F.col("m")).alias("r"))
     n_c = doc_category.groupBy("category").agg(F.count(F.lit(1)).alias("n_c"))
     n_s = ds.groupBy("stem").agg(F.sum("r").alias("n_s"))

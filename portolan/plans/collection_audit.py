@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions.ratios import jaccard_ratio
 from portolan.functions.tokens import line_tokens, token_at
-from portolan.operators.joins import broadcast_if_bounded
+from portolan.operators.joins import broadcast_if_source_bounded
 from portolan.plans.association import document_frequency, document_sets, term_doc_frequency
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
@@ -75,7 +75,8 @@ def document_length_by_category(doc_category: DataFrame, doc_term: DataFrame) ->
 
 def unknown_vector_terms(doc_term: DataFrame, term_dict: DataFrame) -> DataFrame:
     """Term ids used in vectors without a dictionary pair, with their document frequency."""
-    known = broadcast_if_bounded(term_dict.select("term_id").distinct())
+    ids = term_dict.select("term_id")
+    known = broadcast_if_source_bounded(ids.distinct(), ids)
     return term_doc_frequency(doc_term).join(known, "term_id", "left_anti")
 
 

@@ -40,6 +40,13 @@ GROUP BY mmsi, day HAVING count(DISTINCT station) = 2
 """
 
 
+def reports_of_vessel_days(log: DataFrame, days: DataFrame) -> DataFrame:
+    """The log's rows whose (mmsi, day) is one of ``days`` (a semi-join: each row at most
+    once, NULL keys never match). Adaptive execution broadcasts ``days`` when it is small
+    and splits a busy vessel-day's partition when it has to shuffle the log."""
+    return log.join(days.select("mmsi", "day").distinct(), ["mmsi", "day"], "left_semi")
+
+
 def _speed_over_covered_days(log: DataFrame, stations) -> DataFrame:
     """Per dated vessel-day: whether every station reported it, and the sum and count of its
     non-NULL speeds over all its rows (from any station).

@@ -104,3 +104,21 @@ def test_station_sets_and_pairs(log):
     assert sets[(3, "None")] == ([8006, 10003], 2)
     pairs = {(a, b): n for a, b, n in vessel_days.station_pair_overlap(log).collect()}
     assert pairs == {(2001, 8006): 1, (2001, 10003): 1, (8006, 10003): 1, (10003, 18006): 1}
+
+
+def test_reports_of_covered_days_give_the_same_mean(log):
+    from pyspark.sql import functions as F
+
+    days = vessel_days.vessel_days_at_stations(log)
+    rows = vessel_days.reports_of_vessel_days(log, days)
+    assert rows.count() == 3
+    assert rows.agg(F.avg("speedoverground")).first()[0] == pytest.approx(14.0)
+
+
+def test_preview_is_bounded_and_ordered(log):
+    from pyspark.sql import functions as F
+
+    from portolan.operators.ranking import preview
+
+    got = preview(log, 3, [F.asc_nulls_last("mmsi"), F.asc("station"), F.asc_nulls_last("day")]).collect()
+    assert [(r.mmsi, r.station) for r in got] == [(1, 2001), (1, 8006), (1, 10003)]

@@ -119,3 +119,23 @@ def test_merges_are_idempotent(spark):
     for name in ["a", "b", "a"]:
         result = merge_term_doc_frequency(f"{base}/terms", spark.createDataFrame(files[name], "file string, line string"), name)
     assert dict(result.collect()) == {"10": 3, "20": 1, "30": 1}
+
+
+def test_vessel_days_not_emitted_again_after_restart(spark):
+    base = tempfile.mkdtemp()
+    write_batches(spark, f"{base}/in", BATCHES[:2])
+    # Vessel 2 on 1 January is only heard by 8006 so far; vessel 1 needs the last file.
+    extra = [("2024-01-01 05:00:00", 10003, 2, 1.0, 1.0, 3.0, 1.0, 1, 5)]
+    spark.createDataFrame(extra, RAW_LOG_SCHEMA).coalesce(1).write.parquet(f"{base}/in/b001x")
+    for _ in range(2):
+        q = stream.start_vessel_days_at_stations(
+            stream.read_log_stream(spark, f"{base}/in/*", max_files_per_trigger=1), f"{base}/out", f"{base}/ck", available_now=True
+        )
+        q.awaitTermination()
+    write_more(spark, base)
+    q = stream.start_vessel_days_at_stations(
+        stream.read_log_stream(spark, f"{base}/in/*", max_files_per_trigger=1), f"{base}/out", f"{base}/ck", available_now=True
+    )
+    q.awaitTermination()
+    got = sorted((r.mmsi, str(r.day)) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == [(1, "2024-01-01"), (2, "2024-01-01"), (2, "2024-01-02")]

@@ -23,18 +23,18 @@ def haversine_nm(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column)
     return F.lit(2 * EARTH_RADIUS_NM) * F.asin(clamped)
 
 
-def vessel_daily_track_length(raw: DataFrame) -> DataFrame:
-    """Per dated vessel-day: the number of distinct fixes and the distance sailed, in nautical
-    miles, along its fixes in event-time order.
-
-    A fix is a report with a readable report time, a non-NULL vessel id and an available
-    position (latitude in [-90, 90], longitude in [-180, 180]; the not-available codes 91 and
-    181 and the bogus 0,0 fix are left out). Reports of the same vessel at the same second are
-    one fix (their mean position), so copies heard by several stations and resends collapse
-    before ordering, and each vessel-day's window holds at most one row per second.
+def vessel_fixes(raw: DataFrame) -> DataFrame:
+    """``(mmsi, day, at, lat, lon)``: one fix per vessel and second of report time.
+
+    A fix is a report with a readable report time, a non-NULL vessel id, a dated day and an
+    available position (latitude in [-90, 90], longitude in [-180, 180]; the not-available
+    codes 91 and 181 and the bogus 0,0 fix are left out). Reports of the same vessel at the
+    same second become one fix at their mean position, so copies heard by several stations
+    and resends collapse (combined per task) before any ordering, and a vessel-day holds at
+    most one row per second.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
-    fixes = (
+    return (
         raw.select(
             "mmsi",
             written_day("timestamp").alias("day"),
@@ -53,16 +53,47 @@ def vessel_daily_track_length(raw: DataFrame) -> DataFrame:
         .groupBy("mmsi", "day", "at")
         .agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))
     )
+
+
+def vessel_legs(raw: DataFrame) -> DataFrame:
+    """``(mmsi, day, prev_at, at, leg_nm)``: each fix with the great-circle distance from the
+    vessel's previous fix of the same day (NULL for the day's first fix)."""
     w = Window.partitionBy("mmsi", "day").orderBy("at")
-    legs = fixes.select(
+    return vessel_fixes(raw).select(
         "mmsi",
         "day",
-        haversine_nm(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("leg"),
+        F.lag("at").over(w).alias("prev_at"),
+        "at",
+        haversine_nm(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("leg_nm"),
+    )
+
+
+def vessel_daily_track_length(raw: DataFrame) -> DataFrame:
+    """Per dated vessel-day: the number of distinct fixes (see :func:`vessel_fixes`) and the
+    distance sailed, in nautical miles, along them in event-time order."""
+    return vessel_legs(raw).groupBy("mmsi", "day").agg(
+        F.count(F.lit(1)).alias("fixes"), F.coalesce(F.sum("leg_nm"), F.lit(0.0)).alias("distance_nm")
     )
-    return legs.groupBy("mmsi", "day").agg(
-        F.count(F.lit(1)).alias("fixes"), F.coalesce(F.sum("leg"), F.lit(0.0)).alias("distance_nm")
+
+
+# Faster than any merchant or fishing vessel sails; a leg implying more is a bad fix or spoofing.
+MAX_PLAUSIBLE_KNOTS = 60.0
+
+
+def implausible_position_jumps(raw: DataFrame, max_knots: float = MAX_PLAUSIBLE_KNOTS) -> DataFrame:
+    """Legs between consecutive fixes of a vessel-day whose implied speed (distance over
+    elapsed time) exceeds ``max_knots``: ``(mmsi, day, prev_at, at, leg_nm, implied_knots)``.
+    Fixes are at least a second apart, so the implied speed is always defined."""
+    legs = vessel_legs(raw).where(F.col("prev_at").isNotNull())
+    hours = (F.col("at").cast("long") - F.col("prev_at").cast("long")) / 3600.0
+    return legs.select("mmsi", "day", "prev_at", "at", "leg_nm", (F.col("leg_nm") / hours).alias("implied_knots")).where(
+        F.col("implied_knots") > max_knots
     )
 
 
 def vessel_daily_track_length_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vessel_daily_track_length(raw_positions(spark, tables_dir))
+
+
+def implausible_position_jumps_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return implausible_position_jumps(raw_positions(spark, tables_dir))

@@ -170,6 +170,29 @@ SELECT stations, count(*) AS vessel_days FROM (
 """
 
 
+def daily_multi_station_share(log: DataFrame) -> DataFrame:
+    """Per day: dated vessel-days, those heard by two or more distinct stations, and their
+    share - how much of the traffic has receiver redundancy."""
+    per_day = (
+        log.where(F.col("mmsi").isNotNull() & F.col("day").isNotNull())
+        .groupBy("mmsi", "day")
+        .agg(F.count_distinct("station").alias("m"))
+    )
+    return per_day.groupBy("day").agg(
+        F.count(F.lit(1)).alias("vessel_days"),
+        F.count_if(F.col("m") >= 2).alias("multi_station"),
+    ).select("day", "vessel_days", "multi_station", (F.col("multi_station") / F.col("vessel_days")).alias("share"))
+
+
+DAILY_MULTI_STATION_SHARE_SQL = TYPED_POSITIONS_CTE_SQL + """
+SELECT day, count(*) AS vessel_days, count(*) FILTER (WHERE m >= 2) AS multi_station,
+       count(*) FILTER (WHERE m >= 2) / count(*) AS share
+FROM (SELECT mmsi, day, count(DISTINCT station) AS m FROM positions
+      WHERE mmsi IS NOT NULL AND day IS NOT NULL GROUP BY mmsi, day)
+GROUP BY day
+"""
+
+
 def station_coverage_components(log: DataFrame, min_shared: int = 1) -> DataFrame:
     """Coverage clusters: stations linked when at least ``min_shared`` dated vessel-days were
     reported by both, closed transitively. Every non-NULL station of the log gets a row with
@@ -213,3 +236,7 @@ def stations_per_vessel_day_histogram_from_tables(spark: SparkSession, tables_di
 
 def station_coverage_components_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_coverage_components(positions(spark, tables_dir))
+
+
+def daily_multi_station_share_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_multi_station_share(positions(spark, tables_dir))

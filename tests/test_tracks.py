@@ -65,3 +65,17 @@ def test_matches_brute_force(spark):
     assert got.keys() == expected.keys()
     for k, (n, d) in expected.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(d, rel=1e-9, abs=1e-9)
+
+
+def test_implausible_jumps(spark):
+    from portolan.plans.tracks import implausible_position_jumps
+
+    # Made-up fixes: 30 nautical miles in one hour is fine, then 60 more in one minute is not.
+    reports = [
+        ("2024-01-01 00:00:00", 1, 5, 20.0, 35.0, 1.0, 1.0, 1, 0),
+        ("2024-01-01 01:00:00", 1, 5, 20.0, 35.5, 1.0, 1.0, 1, 0),
+        ("2024-01-01 01:01:00", 1, 5, 20.0, 36.5, 1.0, 1.0, 1, 0),
+    ]
+    got = implausible_position_jumps(spark.createDataFrame(reports, RAW_LOG_SCHEMA)).collect()
+    assert len(got) == 1 and str(got[0].at) == "2024-01-01 01:01:00"
+    assert got[0].implied_knots == pytest.approx(got[0].leg_nm * 60)

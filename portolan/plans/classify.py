@@ -110,7 +110,8 @@ def category_naive_bayes(lines: DataFrame, doc_category: DataFrame, training_fil
     vectors = _term_vectors(n_ct, F.ln(F.col("n_ct") + 1), names)
     v = vectors.count()
     priors = [math.log(n_c / n_docs) for _, n_c, _ in constants]
-    log_lengths = [math.log((l_c or 0) + v) for _, _, l_c in constants]
+    # With an empty training vocabulary every m_d is 0 and the length term drops out.
+    log_lengths = [math.log(max((l_c or 0) + v, 1)) for _, _, l_c in constants]
     if v * len(names) <= MAX_BROADCAST_MODEL_VALUES:
         vectors = F.broadcast(vectors)
 

@@ -18,15 +18,12 @@ from portolan.plans.association import category_stem_jaccard, category_term_jacc
 from portolan.session import shared_folder
 from portolan.sources.positions import POSITION_TABLE, TYPED_COLUMNS, TYPED_POSITIONS_CTE_SQL, read_raw_log, with_day
 from portolan.sources.sinks import write_headerless_csv, write_single_value_csv, write_table, write_tuple_lines
+from portolan.sources import text_lines as line_tables
 from portolan.sources.text_lines import (
-    CATEGORY_TABLE,
-    DICTIONARY_TABLE,
-    VECTOR_TABLE,
     parse_dictionary_lines,
     parse_vector_lines,
     read_text_lines,
     split_category_lines,
-    spread_lines,
 )
 
 
@@ -210,23 +207,19 @@ def run_category_stem_jaccard_files(
     )
 
 
-def _line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread_lines(spark.read.parquet(f"{tables_dir}/{name}.parquet"))
-
-
 def category_term_jaccard_job_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = shared_folder(spark, "category-term-jaccard")
     return category_term_jaccard_job(
-        _line_table(spark, tables_dir, CATEGORY_TABLE), _line_table(spark, tables_dir, VECTOR_TABLE), out
+        line_tables.category_lines(spark, tables_dir), line_tables.vector_lines(spark, tables_dir), out
     ).scores
 
 
 def category_stem_jaccard_job_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = shared_folder(spark, "category-stem-jaccard")
     return category_stem_jaccard_job(
-        _line_table(spark, tables_dir, CATEGORY_TABLE),
-        _line_table(spark, tables_dir, VECTOR_TABLE),
-        _line_table(spark, tables_dir, DICTIONARY_TABLE),
+        line_tables.category_lines(spark, tables_dir),
+        line_tables.vector_lines(spark, tables_dir),
+        line_tables.dictionary_lines(spark, tables_dir),
         out,
     ).scores.withColumnRenamed("term_id", "stem")
 

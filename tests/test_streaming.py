@@ -139,3 +139,25 @@ def test_vessel_days_not_emitted_again_after_restart(spark):
     q.awaitTermination()
     got = sorted((r.mmsi, str(r.day)) for r in spark.read.parquet(f"{base}/out").collect())
     assert got == [(1, "2024-01-01"), (2, "2024-01-01"), (2, "2024-01-02")]
+
+
+def test_jaccard_stream_resumes(spark):
+    base = tempfile.mkdtemp()
+    cats = parse_category_lines(spark.createDataFrame([("A 1 1",), ("A 2 1",), ("B 2 1",), ("B 3 1",)], "line string"))
+    parts = [[("f1", "1 10:1 20:0")], [("f2", "2 10:1 30:1"), ("f2", "1 10:1")], [("f3", "3 30:1"), ("f3", "4 10:1")]]
+
+    def run():
+        q = start_category_term_jaccard_stream(
+            read_vector_line_stream(spark, f"{base}/in/*", max_files_per_trigger=1), cats, f"{base}/out", f"{base}/counts", f"{base}/ck", available_now=True
+        )
+        q.awaitTermination()
+
+    for i, rows in enumerate(parts[:2]):
+        spark.createDataFrame(rows, "file string, line string").coalesce(1).write.parquet(f"{base}/in/p{i}")
+    run()
+    run()  # nothing new: the result must not change
+    spark.createDataFrame(parts[2], "file string, line string").coalesce(1).write.parquet(f"{base}/in/p2")
+    run()
+    lines = spark.createDataFrame([r for p in parts for r in p], "file string, line string")
+    expected = category_term_jaccard(cats, parse_vector_lines(lines))
+    assert as_set(spark.read.parquet(f"{base}/out").select("category", "term_id", "jaccard")) == as_set(expected)

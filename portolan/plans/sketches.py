@@ -64,10 +64,11 @@ def approx_top_vessels(log: DataFrame, phi: float = 0.01) -> DataFrame:
     """Vessels holding at least ``phi`` of the reports with non-NULL day and mmsi, with their
     counts. Counts are exact (partial aggregation per task), so the error is 0 <= eps."""
     dated = log.where(F.col("day").isNotNull() & F.col("mmsi").isNotNull())
-    counts = dated.groupBy("mmsi").agg(F.count(F.lit(1)).alias("est_count"))
-    total = dated.agg(F.count(F.lit(1)).alias("n"))
-    # One-row total attached to every vessel count: a broadcast of a single row.
-    return counts.join(F.broadcast(total), F.col("est_count") >= F.lit(phi) * F.col("n")).select("mmsi", "est_count")
+    # The per-vessel counts (one row per vessel) are materialised once in the checkpoint
+    # folder; the total is their sum, so the log is scanned a single time.
+    counts = dated.groupBy("mmsi").agg(F.count(F.lit(1)).alias("est_count")).checkpoint(eager=True)
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    return counts.where(F.col("est_count") >= F.lit(phi * total))
 
 
 APPROX_TOP_VESSELS_SQL = TYPED_POSITIONS_CTE_SQL + """

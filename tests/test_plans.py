@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from portolan.plans import association, classify, collection_audit, traffic, vessel_days
+from portolan.plans import association, classify, collection_audit, sketches, traffic, vessel_days
 
 from .conftest import data_root
 
@@ -41,6 +41,8 @@ def tables():
         association.category_term_jaccard_keep_duplicates_from_tables,
         collection_audit.category_pair_jaccard_from_tables,
         classify.category_naive_bayes_from_tables,
+        sketches.approx_top_vessels_from_tables,
+        sketches.approx_category_term_jaccard_from_tables,
     ],
 )
 def test_no_python_rows_or_cross_products(spark, tables, query):

@@ -190,6 +190,10 @@ def weighted_document_vectors(lines: DataFrame) -> DataFrame:
     )
 
 
+# Group key for sums over all training documents; contains a space, so never a category.
+ALL_DOCUMENTS = " all documents"
+
+
 def _share(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part / whole)
 
@@ -217,13 +221,18 @@ def category_linear_classifier(lines: DataFrame, doc_category: DataFrame, traini
     train_docs = docs.where(F.col("in_training") & F.col("categories").isNotNull())
     test_docs = docs.where(~F.col("in_training") & F.col("in_test"))
 
+    # Per-category and overall weight sums in one aggregation: every training entry also
+    # counts for a group named by a key with a space, which no category token can equal.
+    # The result (categories x vocabulary) is materialised once for the model jobs below.
     train_x = vectors.join(train_docs.select("doc_id", "categories"), "doc_id")
-    s_t = train_x.groupBy("term_id").agg(F.sum("x").alias("s_t"))
-    s_ct = (
-        train_x.select(F.explode("categories").alias("category"), "term_id", "x")
+    sums_by_group = (
+        train_x.select(F.explode(F.array_union("categories", F.array(F.lit(ALL_DOCUMENTS)))).alias("category"), "term_id", "x")
         .groupBy("category", "term_id")
-        .agg(F.sum("x").alias("s_ct"))
+        .agg(F.sum("x").alias("s"))
+        .checkpoint(eager=True)
     )
+    s_t = sums_by_group.where(F.col("category") == ALL_DOCUMENTS).select("term_id", F.col("s").alias("s_t"))
+    s_ct = sums_by_group.where(F.col("category") != ALL_DOCUMENTS).select("category", "term_id", F.col("s").alias("s_ct"))
     n = train_docs.count()
     per_cat = sorted(
         _checked_category_constants(

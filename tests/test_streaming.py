@@ -1,10 +1,8 @@
 """Streaming queries: batch sizes and restarts do not change the final answer."""
 
-import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from portolan.plans import traffic, vessel_days
 from portolan.sources.positions import RAW_LOG_SCHEMA, with_day

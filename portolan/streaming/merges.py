@@ -74,8 +74,12 @@ def merge_term_doc_frequency(store: str, file_lines: DataFrame, file_id: str) ->
     """Add one vector file to the stored term document frequencies.
 
     Documents may appear in several files, so the store also keeps, per merged file, the
-    (document, term) pairs that file added; a new file counts only pairs no earlier file
-    had. Merging a file twice changes nothing. Returns ``(term_id, n_t)`` after the merge.
+    (document, term) pairs that file added and its document ids; a new file counts only
+    pairs no earlier file had. Documents seen before are found first on the document ids
+    (one row per document); only their pairs are checked against the stored pairs, which
+    are read through a semi-join on those documents - broadcast by adaptive execution when
+    few - instead of shuffling every stored pair. Merging a file twice changes nothing.
+    Returns ``(term_id, n_t)`` after the merge.
     """
     spark = file_lines.sparkSession
     version = _latest_version(spark, store)
@@ -84,12 +88,18 @@ def merge_term_doc_frequency(store: str, file_lines: DataFrame, file_id: str) ->
     pairs = parse_vector_lines(file_lines).where(F.col("doc_id").isNotNull() & F.col("term_id").isNotNull())
     fresh = pairs.select("doc_id", "term_id").distinct()
     try:
-        seen = spark.read.parquet(f"{store}/pairs").where(F.col("file_id") != file_id).select("doc_id", "term_id")
-        fresh = fresh.join(seen, ["doc_id", "term_id"], "left_anti")
+        seen_docs = spark.read.parquet(f"{store}/docs").where(F.col("file_id") != file_id).select("doc_id")
+        seen_pairs = spark.read.parquet(f"{store}/pairs").where(F.col("file_id") != file_id).select("doc_id", "term_id")
+        again = fresh.select("doc_id").distinct().join(seen_docs, "doc_id", "left_semi")
+        known = seen_pairs.join(again, "doc_id", "left_semi")
+        fresh = fresh.join(known, ["doc_id", "term_id"], "left_anti")
     except AnalysisException:  # the first file
         pass
     fresh.write.mode("overwrite").parquet(f"{store}/pairs/file_id={file_id}")
     added = spark.read.parquet(f"{store}/pairs/file_id={file_id}")
+    parse_vector_lines(file_lines).select("doc_id").where(F.col("doc_id").isNotNull()).distinct().write.mode(
+        "overwrite"
+    ).parquet(f"{store}/docs/file_id={file_id}")
 
     def delta() -> DataFrame:
         return added.groupBy("term_id").agg(F.count(F.lit(1)).alias("n_t"))

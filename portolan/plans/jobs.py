@@ -183,7 +183,7 @@ def category_stem_jaccard_job(
 
 
 def run_category_term_jaccard_files(
-    spark: SparkSession, assignment_paths: str | list[str], vector_paths: list[str], output: str
+    spark: SparkSession, assignment_paths: str | list[str], vector_paths: str | list[str], output: str
 ) -> TextJobResult:
     """Entry point over text files: the assignment file(s), the vector files and the output
     folder."""
@@ -195,7 +195,7 @@ def run_category_term_jaccard_files(
 def run_category_stem_jaccard_files(
     spark: SparkSession,
     assignment_paths: str | list[str],
-    vector_paths: list[str],
+    vector_paths: str | list[str],
     dictionary_paths: str | list[str],
     output: str,
 ) -> TextJobResult:

@@ -39,9 +39,11 @@ class MalformedLinesError(ValueError):
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One ``line`` row per line of one or more text files (an implicit union of the files).
 
-    A file name column ``file`` is added so that per-file checks remain possible.
+    ``paths`` is a list, or one string that may join several paths with commas as Hadoop's
+    text input does. A file name column ``file`` is added so that per-file checks remain
+    possible.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    paths = [p for p in paths.split(",") if p] if isinstance(paths, str) else list(paths)
     lines = spark.read.text(paths).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"), F.col("value").alias("line")
     )

@@ -63,7 +63,9 @@ def test_text_job_from_files(spark, scratch_dir):
             f.write(body)
         vecs.append(p)
     out = os.path.join(scratch_dir, "jaccard")
+    joined = run_category_term_jaccard_files(spark, cats, ",".join(vecs), out + "-joined").scores
     result = run_category_term_jaccard_files(spark, cats, vecs, out)
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, result.scores.collect()))
     assert result.malformed_assignment_lines == 1
     written = sorted(r.value for r in spark.read.text(out).collect())
     assert written == sorted(

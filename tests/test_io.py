@@ -87,3 +87,16 @@ def test_ingest_partitions_by_day(spark, scratch_dir):
     days = sorted(n for n in os.listdir(target) if n.startswith("day="))
     assert days == ["day=2024-01-01", "day=__HIVE_DEFAULT_PARTITION__"]
     assert read_ingested_log(spark, target).count() == 4
+
+
+def test_command_line(spark, scratch_dir, capsys):
+    from portolan.__main__ import main
+
+    path = os.path.join(scratch_dir, "log4.csv")
+    with open(path, "w") as f:
+        f.write(CSV)
+    outs = [os.path.join(scratch_dir, "cli", f"q{i}") for i in range(1, 6)]
+    assert main(["vessel-report", path, *outs]) == 0
+    assert spark.read.schema("value double").csv(outs[2]).collect()[0].value == 11.0
+    assert main(["ingest", path, os.path.join(scratch_dir, "cli-typed")]) == 0
+    assert "rows with no report day: 1" in capsys.readouterr().out

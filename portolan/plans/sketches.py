@@ -86,9 +86,10 @@ def approx_category_term_jaccard(doc_category: DataFrame, doc_term: DataFrame, t
     set-similarity joins). Per-term and per-category counts are computed first; the
     document-level fan-out of categories x terms is then filtered on that bound before it
     is aggregated, so the aggregation state and the shuffle hold only pairs that can
-    qualify. The per-term counts come out of a shuffle stage, so adaptive execution sees
-    their materialised size and broadcasts them when under its threshold; the term sets'
-    exchange is shared with the fan-out. Scores are exact, so the estimate error is 0.
+    qualify. The per-category and per-term counts come out of shuffle stages, so adaptive
+    execution sees their materialised sizes and broadcasts them when under its threshold;
+    the set exchanges are shared with the fan-out. Scores are exact, so the estimate error
+    is 0.
     """
     cats = document_sets(doc_category, "category", "categories")
     terms = document_sets(doc_term, "term_id", "terms")
@@ -97,7 +98,7 @@ def approx_category_term_jaccard(doc_category: DataFrame, doc_term: DataFrame, t
     pairs = (
         cats.join(terms, "doc_id")
         .select(F.explode("categories").alias("category"), "terms")
-        .join(F.broadcast(n_c), "category")
+        .join(n_c, "category")
         .select("category", "n_c", F.explode("terms").alias("term_id"))
         .join(n_t, "term_id")
         .where((F.col("n_t") >= F.lit(t) * F.col("n_c")) & (F.col("n_c") >= F.lit(t) * F.col("n_t")))

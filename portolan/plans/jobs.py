@@ -6,6 +6,7 @@ complete result per folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,11 +71,18 @@ def vessel_log_report(
     else:
         log = with_day(raw)
 
-    write_headerless_csv(traffic.daily_station_counts(log), folders.daily_station_counts)
-    write_headerless_csv(traffic.most_tracked_vessel(log), folders.most_tracked_vessel)
-    write_single_value_csv(vessel_days.avg_speed_at_stations(log), folders.avg_speed_at_both_stations)
-    write_headerless_csv(traffic.heading_deviation_by_station(log), folders.heading_deviation_by_station)
-    write_headerless_csv(traffic.top_statuses(log), folders.top_statuses)
+    writes = [
+        lambda: write_headerless_csv(traffic.daily_station_counts(log), folders.daily_station_counts),
+        lambda: write_headerless_csv(traffic.most_tracked_vessel(log), folders.most_tracked_vessel),
+        lambda: write_single_value_csv(vessel_days.avg_speed_at_stations(log), folders.avg_speed_at_both_stations),
+        lambda: write_headerless_csv(traffic.heading_deviation_by_station(log), folders.heading_deviation_by_station),
+        lambda: write_headerless_csv(traffic.top_statuses(log), folders.top_statuses),
+    ]
+    # The five answers are independent jobs: submitted together, Spark runs their tasks side
+    # by side, so a small answer never waits for a large one to finish.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     return read_vessel_report(spark, folders)
 
 

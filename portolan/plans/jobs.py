@@ -161,6 +161,14 @@ class TextJobResult:
     malformed_assignment_lines: int
 
 
+def _run_text_job(scores: DataFrame, malformed: DataFrame, output: str) -> TextJobResult:
+    """Score and write, counting the malformed assignment lines in a job submitted alongside."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        bad = pool.submit(malformed.count)
+        saved = _score_and_write(scores, output)
+        return TextJobResult(saved, bad.result())
+
+
 def category_term_jaccard_job(
     category_lines: DataFrame, vector_lines: DataFrame, output: str, duplicates: str = "drop"
 ) -> TextJobResult:
@@ -168,9 +176,8 @@ def category_term_jaccard_job(
     counted) and vectors (all files as one input), score every co-occurring category and
     term, and write ``(category,term_id,jaccard)`` lines to ``output``, replacing it."""
     kept, malformed = split_category_lines(category_lines)
-    bad = malformed.count()
     scores = category_term_jaccard(kept, parse_vector_lines(vector_lines), duplicates=duplicates)
-    return TextJobResult(_score_and_write(scores, output), bad)
+    return _run_text_job(scores, malformed, output)
 
 
 def category_stem_jaccard_job(
@@ -183,11 +190,10 @@ def category_stem_jaccard_job(
     """The text program in its dictionary form: term ids replaced by stems before counting;
     writes ``(category,stem,jaccard)`` lines to ``output``, replacing it."""
     kept, malformed = split_category_lines(category_lines)
-    bad = malformed.count()
     scores = category_stem_jaccard(
         kept, parse_vector_lines(vector_lines), parse_dictionary_lines(dictionary_lines), duplicates=duplicates
     )
-    return TextJobResult(_score_and_write(scores, output), bad)
+    return _run_text_job(scores, malformed, output)
 
 
 def run_category_term_jaccard_files(

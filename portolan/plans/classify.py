@@ -13,13 +13,14 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.functions.tokens import line_tokens, token_at, token_tail
+from portolan.functions.tokens import token_at, token_tail
 from portolan.plans.association import category_term_counts, document_sets
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
     TRAINING_VECTOR_FILE,
     doc_categories,
     doc_terms,
+    tokenized,
     vector_line_terms,
     vector_lines,
 )
@@ -180,7 +181,7 @@ def weighted_document_vectors(lines: DataFrame) -> DataFrame:
     """``(doc_id, term_id, x)``: each document's term weights, the weight of a term repeated
     in a document's lines being the largest one written. Entries without a readable weight
     count as 0."""
-    t = lines.select("file", line_tokens("line").alias("t")).where(F.size("t") > 1)
+    t = tokenized(lines, "file").where(F.size("t") > 1)
     entries = t.select(token_at("t", 0).alias("doc_id"), F.explode(token_tail("t")).alias("e"))
     parts = F.split(F.col("e"), ":", 2)
     return (

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.functions.ratios import jaccard_ratio
-from portolan.functions.tokens import line_tokens, token_at
+from portolan.functions.tokens import token_at
 from portolan.operators.joins import broadcast_if_source_bounded
 from portolan.plans.association import document_frequency, document_sets, term_doc_frequency
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
-
     doc_categories,
     doc_terms,
     term_dictionary,
+    tokenized,
     vector_line_terms,
     vector_lines,
 )
@@ -114,7 +114,7 @@ def shared_stems(term_dict: DataFrame) -> DataFrame:
 
 def vector_file_summary(lines: DataFrame) -> DataFrame:
     """Per vector file: lines, blank lines, id-only lines, distinct documents and entries."""
-    t = lines.select("file", line_tokens("line").alias("t"))
+    t = tokenized(lines, "file")
     n = F.size("t")
     return t.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),

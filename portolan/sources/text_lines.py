@@ -77,9 +77,19 @@ def dictionary_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _line_table(spark, tables_dir, DICTIONARY_TABLE)
 
 
+def tokenized(lines: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns plus ``t``, each line's tokens, computed once per line.
+
+    Filters on ``t`` would otherwise be pushed below the projection that computes it, with
+    the tokenising expression copied into each of them (and into the scan stage, before any
+    spreading of the lines). A one-row generator is a boundary they cannot cross.
+    """
+    return lines.select(*keep, F.inline(F.array(F.struct(line_tokens("line").alias("t")))))
+
+
 def _two_token_pairs(lines: DataFrame, first: str, second: str) -> DataFrame:
     """Non-blank lines as ``(first, second, n_tokens)`` from their first two tokens."""
-    toks = lines.select(line_tokens("line").alias("t"))
+    toks = tokenized(lines)
     return toks.where(F.size("t") > 0).select(
         token_at("t", 0).alias(first), token_at("t", 1).alias(second), F.size("t").alias("n_tokens")
     )
@@ -111,7 +121,7 @@ def parse_category_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 def vector_line_terms(lines: DataFrame) -> DataFrame:
     """Per non-blank vector line: ``(file, doc_id, term_ids)``, the term ids of its entries in
     line order (weights dropped, repeats kept). Lines with only an id have an empty array."""
-    toks = lines.select("file", line_tokens("line").alias("t")).where(F.size("t") > 0)
+    toks = tokenized(lines, "file").where(F.size("t") > 0)
     return toks.select(
         "file",
         token_at("t", 0).alias("doc_id"),
@@ -122,7 +132,10 @@ def vector_line_terms(lines: DataFrame) -> DataFrame:
 def parse_vector_lines(lines: DataFrame) -> DataFrame:
     """``(doc_id, term_id)`` per vector entry of all files; weights are never read, so a
     ``0`` weight still counts. Repeated lines and entries give repeated rows."""
-    return vector_line_terms(lines).select("doc_id", F.explode("term_ids").alias("term_id"))
+    # explode_outer and a NULL filter instead of explode: the filters Spark infers for an
+    # inner explode would recompute the term ids below this projection.
+    entries = vector_line_terms(lines).select("doc_id", F.explode_outer("term_ids").alias("term_id"))
+    return entries.where(F.col("term_id").isNotNull())
 
 
 def parse_dictionary_lines(lines: DataFrame) -> DataFrame:

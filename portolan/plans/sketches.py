@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from portolan.functions.ratios import jaccard_ratio
 from portolan.plans.association import document_frequency, document_sets
 from portolan.plans.collection_audit import category_pair_jaccard
-from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, positions
+from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, dated, positions
 from portolan.sources.text_lines import doc_categories, doc_terms
 
 # log2 of the HyperLogLog register count: 0.8% standard error keeps estimates inside 5%.
@@ -63,10 +63,10 @@ def approx_speed_quantiles_by_station(log: DataFrame, accuracy: int = PERCENTILE
 def approx_top_vessels(log: DataFrame, phi: float = 0.01) -> DataFrame:
     """Vessels holding at least ``phi`` of the reports with non-NULL day and mmsi, with their
     counts. Counts are exact (partial aggregation per task), so the error is 0 <= eps."""
-    dated = log.where(F.col("day").isNotNull() & F.col("mmsi").isNotNull())
+    dated_rows = dated(log).where(F.col("mmsi").isNotNull())
     # The per-vessel counts (one row per vessel) are materialised once in the checkpoint
     # folder; the total is their sum, so the log is scanned a single time.
-    counts = dated.groupBy("mmsi").agg(F.count(F.lit(1)).alias("est_count")).checkpoint(eager=True)
+    counts = dated_rows.groupBy("mmsi").agg(F.count(F.lit(1)).alias("est_count")).checkpoint(eager=True)
     total = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.where(F.col("est_count") >= F.lit(phi * total))
 

@@ -34,14 +34,13 @@ def vessel_fixes(raw: DataFrame) -> DataFrame:
     most one row per second.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
+    # Day and report time come out of a one-row generator, so the filters below cannot copy
+    # their parsing expressions into the scan; the position filters still reach it.
+    times = F.struct(
+        written_day("timestamp").alias("day"), F.date_trunc("second", event_time(F.col("timestamp"))).alias("at")
+    )
     return (
-        raw.select(
-            "mmsi",
-            written_day("timestamp").alias("day"),
-            F.date_trunc("second", event_time(F.col("timestamp"))).alias("at"),
-            lat,
-            lon,
-        )
+        raw.select("mmsi", lat, lon, F.inline(F.array(times)))
         .where(
             F.col("mmsi").isNotNull()
             & F.col("day").isNotNull()

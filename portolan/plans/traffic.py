@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.operators.ranking import top_k, top_k_per_group
-from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, positions
+from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, dated, positions
 
 # ---------------------------------------------------------------------------------------
 # The five questions of the vessel program.
@@ -93,7 +93,7 @@ FROM positions GROUP BY day, station
 def daily_active_vessels(log: DataFrame) -> DataFrame:
     """Per dated day: distinct vessels heard by any station, and reports."""
     return (
-        log.where(F.col("day").isNotNull())
+        dated(log)
         .groupBy("day")
         .agg(F.count_distinct("mmsi").alias("vessels"), F.count(F.lit(1)).alias("reports"))
     )
@@ -108,7 +108,8 @@ FROM positions WHERE day IS NOT NULL GROUP BY day
 def top_vessels_per_day(log: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most reported vessels of each day, ties by mmsi ascending."""
     counts = (
-        log.where(F.col("day").isNotNull() & F.col("mmsi").isNotNull())
+        dated(log)
+        .where(F.col("mmsi").isNotNull())
         .groupBy("day", "mmsi")
         .agg(F.count(F.lit(1)).alias("reports"))
     )
@@ -199,7 +200,8 @@ def vessel_daily_summary(log: DataFrame) -> DataFrame:
     as a value, NULL speeds skipped)."""
     sog = F.col("speedoverground")
     return (
-        log.where(F.col("mmsi").isNotNull() & F.col("day").isNotNull())
+        dated(log)
+        .where(F.col("mmsi").isNotNull())
         .groupBy("mmsi", "day")
         .agg(
             F.count(F.lit(1)).alias("reports"),
@@ -222,7 +224,8 @@ FROM positions WHERE mmsi IS NOT NULL AND day IS NOT NULL GROUP BY mmsi, day
 def vessel_activity_span(log: DataFrame) -> DataFrame:
     """Per vessel: first and last written day, active days and dated reports."""
     return (
-        log.where(F.col("mmsi").isNotNull() & F.col("day").isNotNull())
+        dated(log)
+        .where(F.col("mmsi").isNotNull())
         .groupBy("mmsi")
         .agg(
             F.min("day").alias("first_day"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from portolan.operators.components import connected_components
 from portolan.operators.coverage import covers_all
-from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, positions
+from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, dated, positions
 
 BOTH_STATIONS = (8006, 10003)
 THREE_STATIONS = (8006, 10003, 2001)
@@ -58,7 +58,8 @@ def _speed_over_covered_days(log: DataFrame, stations) -> DataFrame:
     stations = sorted(set(stations))
     sog = F.col("speedoverground")
     return (
-        log.where(F.col("mmsi").isNotNull() & F.col("day").isNotNull())
+        dated(log)
+        .where(F.col("mmsi").isNotNull())
         .groupBy("mmsi", "day")
         .agg(
             covers_all(F.col("station"), stations).alias("covered"),
@@ -126,7 +127,7 @@ SELECT mmsi, day, stations, CAST(len(stations) AS INTEGER) AS station_count FROM
 
 
 def _dated_station_sets(log: DataFrame) -> DataFrame:
-    return vessel_day_station_sets(log.where(F.col("mmsi").isNotNull() & F.col("day").isNotNull()))
+    return vessel_day_station_sets(dated(log).where(F.col("mmsi").isNotNull()))
 
 
 def station_pair_overlap(log: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ GROUP BY a.station, b.station
 def stations_per_vessel_day_histogram(log: DataFrame) -> DataFrame:
     """How many dated vessel-days were heard by m distinct stations, for each m present."""
     per_day = (
-        log.where(F.col("mmsi").isNotNull() & F.col("day").isNotNull())
+        dated(log)
+        .where(F.col("mmsi").isNotNull())
         .groupBy("mmsi", "day")
         .agg(F.count_distinct("station").cast("int").alias("stations"))
     )
@@ -174,7 +176,8 @@ def daily_multi_station_share(log: DataFrame) -> DataFrame:
     """Per day: dated vessel-days, those heard by two or more distinct stations, and their
     share - how much of the traffic has receiver redundancy."""
     per_day = (
-        log.where(F.col("mmsi").isNotNull() & F.col("day").isNotNull())
+        dated(log)
+        .where(F.col("mmsi").isNotNull())
         .groupBy("mmsi", "day")
         .agg(F.count_distinct("station").alias("m"))
     )

@@ -67,6 +67,19 @@ def with_day(raw: DataFrame) -> DataFrame:
     return raw.select(written_day("timestamp").alias("day"), *MEASURE_COLUMNS, *extra)
 
 
+def dated(log: DataFrame) -> DataFrame:
+    """The rows of the typed log that have a report day.
+
+    ``day`` is passed through a one-row generator before the filter, so the optimizer
+    cannot copy the day expression (a pattern match and a date parse) into the pushed-down
+    filter and evaluate it twice per row. The other columns pass through unchanged, so
+    filters on them still reach the Parquet scan.
+    """
+    others = [c for c in log.columns if c != "day"]
+    once = log.select(*others, F.inline(F.array(F.struct(F.col("day").alias("day")))))
+    return once.where(F.col("day").isNotNull()).select(*log.columns)
+
+
 def raw_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw log stored as the ``ais_reports`` table under ``tables_dir``."""
     return read_raw_log(spark, os.path.join(tables_dir, f"{POSITION_TABLE}.parquet"), "parquet")

@@ -74,3 +74,17 @@ def test_columns_pruned(spark, tables):
 def test_mean_speed_needs_no_join(spark, tables):
     plan = plan_of(vessel_days.avg_speed_at_both_stations_from_tables(spark, tables))
     assert "Join" not in plan
+
+
+def test_expensive_expressions_computed_once(spark, tables):
+    from portolan.sources.text_lines import doc_terms
+
+    def physical(df) -> str:
+        """The physical plan before running, which lists each expression where evaluated."""
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    assert physical(doc_terms(spark, tables)).count("regexp_extract_all(") == 1
+    assert physical(traffic.vessel_daily_summary_from_tables(spark, tables)).upper().count("RLIKE") == 1

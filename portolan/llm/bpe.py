@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from portolan.llm.words import spans
+
 LEXICON_WORDS = 100_000
 LEXICON_WORD_BYTES = 64
 #: Words longer than this are merged one by one, in time that grows little faster than their length.
@@ -54,12 +56,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The places of all elements of the stretches that begin at ``starts``, one after another."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
-
-
 def cut(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     """The stretches of 32-bit ids between consecutive bounds."""
     data, bounds = ids.tobytes(), (bounds * 4).tolist()

@@ -25,11 +25,11 @@ from portolan.llm.words import LOWER, hash_spans, mix, text_bytes, word_spans
 
 CLASSES = 32
 OWN_CLASSES = 12
-ENDING_BYTES = 3
-FEATURES = 1 << 15
+ENDING_BYTES = 2
+FEATURES = 1 << 15  # at most 1 << 16: places are 16-bit numbers, which sort fastest
 ROUNDS = 4
 BATCH_TOKENS = 8192
-STEP = 0.5
+STEP = 0.2
 BLOCK_FEATURES = 1024
 #: Words whose counts travel with the tasks; those of rarer words are joined.
 FREQUENT_WORDS = 200_000
@@ -74,7 +74,7 @@ def features_of(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         before[place < k] = k
         back.append(before)
     keys = [back[0] + np.uint64(1), mix(back[0]) + back[1] + np.uint64(2), back[1] + np.uint64(3), back[2] + np.uint64(4)]
-    return np.stack([(mix(k) % np.uint64(FEATURES)).astype(np.int32) for k in keys], 1)
+    return np.stack([(mix(k) % np.uint64(FEATURES)).astype(np.uint16) for k in keys], 1)
 
 
 def class_log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -93,7 +93,7 @@ def improve(weights: np.ndarray, steps: np.ndarray, seen: np.ndarray, features:
         flat = now.ravel()
         order = np.argsort(flat, kind="stable")
         found, first = np.unique(flat[order], return_index=True)
-        gradient = np.add.reduceat(error[order // 4], first)
+        gradient = np.add.reduceat(error.take(order // 4, 0), first)
         steps[found] += np.square(gradient).mean(1)
         seen[found] += np.diff(np.append(first, len(flat)))
         weights[found] -= STEP * gradient / np.sqrt(steps[found])[:, None]

@@ -36,9 +36,9 @@ LEXICON_WORD_BYTES = 64
 #: Words longer than this are merged one by one, in time that grows little faster than their length.
 LONG_WORD = 128
 #: Words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 #: Texts that are coded together.
-SLICE_ROWS = 4000
+SLICE_ROWS = 1000
 NO_RANK = np.int32(2**31 - 1)
 
 #: A space before a visible character always begins a new piece of the split pattern.

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.storage import stored
-from portolan.llm.words import LOWER, hash_spans, mix, text_bytes, word_spans
+from portolan.llm.words import LOWER, SLICE_ROWS, hash_spans, mix, text_bytes, word_spans
 
 CLASSES = 32
 OWN_CLASSES = 12
@@ -34,7 +34,7 @@ BLOCK_FEATURES = 1024
 #: Words whose counts travel with the tasks; those of rarer words are joined.
 FREQUENT_WORDS = 200_000
 #: Distinct words that a task counts before it hands its counts on.
-COUNTED_WORDS = 1_000_000
+COUNTED_WORDS = 500_000
 END = np.uint64(0x5E0D5E0D5E0D5E0D)
 SMOOTHING = 0.5
 
@@ -109,8 +109,8 @@ def train(texts: DataFrame, classes: Classes) -> np.ndarray:
             before = shared.value
             mine, steps, seen = before.copy(), np.ones(FEATURES, np.float32), np.zeros(FEATURES, np.int64)
             for whole in batches:
-                for start in range(0, len(whole), 500):
-                    words, endings, bounds = tokens_of(whole.slice(start, 500)["text"])
+                for start in range(0, len(whole), SLICE_ROWS):
+                    words, endings, bounds = tokens_of(whole.slice(start, SLICE_ROWS)["text"])
                     improve(mine, steps, seen, features_of(words, bounds), classes.of(words, endings))
             changed = (mine - before) * seen[:, None]
             for b in range(0, FEATURES, BLOCK_FEATURES):
@@ -149,8 +149,8 @@ def count_words(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending.view(np.int64)), pa.array(n)], ["word", "ending", "n"])
 
         for whole in batches:
-            for start in range(0, len(whole), 1000):
-                words, endings, _ = tokens_of(whole.slice(start, 1000)["text"])
+            for start in range(0, len(whole), SLICE_ROWS):
+                words, endings, _ = tokens_of(whole.slice(start, SLICE_ROWS)["text"])
                 held.append([words, endings, np.ones(len(words), np.int64)])
                 size += len(words)
                 if size > 4 * COUNTED_WORDS:
@@ -199,8 +199,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, len(whole), 500):
-                batch = whole.slice(start, 500)
+            for start in range(0, len(whole), SLICE_ROWS):
+                batch = whole.slice(start, SLICE_ROWS)
                 words, endings, bounds = tokens_of(batch[1])
                 of, features, logs = classes.of(words, endings), features_of(words, bounds), np.zeros(len(words))
                 for s in range(0, len(words), BATCH_TOKENS):

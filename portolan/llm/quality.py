@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portolan.llm.storage import stored
-from portolan.llm.words import hash_spans, mix, text_bytes, word_spans
+from portolan.llm.words import SLICE_ROWS, hash_spans, mix, text_bytes, word_spans
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -102,8 +102,8 @@ def with_measures(docs: DataFrame, text: str = "text", keep: list[str] | None =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, len(whole), SLICE_ROWS):
+                batch = whole.slice(start, SLICE_ROWS)
                 found = [pa.array(np.asarray(x, np.int64)) for x in measure_texts(batch[text])]
                 yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *found], [*kept, *MEASURES])
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm.skew import join_groups
 from portolan.llm.storage import stored
-from portolan.llm.words import mix, spans, word_hashes
+from portolan.llm.words import SLICE_ROWS, mix, spans, word_hashes
 from portolan.operators.components import connected_components
 from portolan.operators.joins import broadcast_if_bounded
 
@@ -36,8 +36,8 @@ MIN_PERCENT = 80
 #: Low fingerprints read beyond the fewest that suffice, as a percentage of a set's size. More of
 #: them leave fewer documents for the exact comparison.
 EVIDENCE_PERCENT = 5
-#: N-grams in a block, each document counting as DOCUMENT_COST more: some 20 MB in a task.
-BLOCK_NGRAMS = 1_000_000
+#: N-grams in a block, each document counting as DOCUMENT_COST more: some 60 MB in a task for two blocks.
+BLOCK_NGRAMS = 500_000
 DOCUMENT_COST = 200
 
 
@@ -74,8 +74,8 @@ def with_sets(docs: DataFrame, doc_id: str, text: str, words: int, low_only: boo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, len(whole), SLICE_ROWS):
+                batch = whole.slice(start, SLICE_ROWS)
                 grams, bounds = ngram_sets(batch[1], words)
                 sizes, ids = np.diff(bounds), set_ids(grams, bounds)
                 taken = sizes

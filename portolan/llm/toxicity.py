@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm.words import LOWER, hash_spans, mix, text_bytes, word_spans
+from portolan.llm.words import LOWER, SLICE_ROWS, hash_spans, mix, text_bytes, word_spans
 
 #: Terms of each list can stand in for each other in a sentence.
 IDENTITY_TERMS = [
@@ -165,8 +165,8 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, len(whole), SLICE_ROWS):
+                batch = whole.slice(start, SLICE_ROWS)
                 of_text, at = present(batch[1], model.features)
                 sums = np.bincount(of_text, model.weights[at], len(batch)) + model.bias
                 yield pa.RecordBatch.from_arrays([batch[0], pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], ["doc_id", "score"])

@@ -1,7 +1,7 @@
 """Words of whole Arrow text columns as 64-bit fingerprints, computed with numpy.
 
 A word is a run of bytes other than space and the ASCII controls tab to carriage return.
-Texts are read straight from the Arrow buffer and hashed in slices of about a megabyte, so the
+Texts are read straight from the Arrow buffer and hashed in slices of a quarter of a megabyte, so the
 memory needed beside the texts does not depend on how long a single text is.
 """
 
@@ -10,7 +10,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+#: Texts that a task works on at a time, whatever the size of the batches it gets.
+SLICE_ROWS = 200
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, *range(9, 14)]] = True
 LOWER = np.arange(256, dtype=np.uint8)

@@ -7,10 +7,10 @@ block by block. Bounds that follow from the sizes of the sets keep most of the m
    some of their lowest fingerprints, and documents for which too few of those occur in any other
    set have no partner. Most documents end here.
 2. Of the shared low fingerprints the rarest are enough to bring each pair together. They are the
-   non-zero pattern by which documents are put into blocks, and by which pairs of blocks that
-   share nothing are skipped.
-3. For each pair of blocks that remains one task multiplies the whole sets and drops pairs below
-   the threshold. It returns what is connected, never the pairs themselves.
+   non-zero pattern by which documents are put into blocks, and by which a block meets only those
+   documents of another that it shares something with.
+3. For each block, and each pair of blocks that meet, one task multiplies the whole sets and drops
+   pairs below the threshold. It returns what is connected, never the pairs themselves.
 
 Equal sets count as one throughout. Nothing is capped or sampled; sets are compared by 64-bit
 fingerprints.
@@ -169,12 +169,13 @@ def linked_sets(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, words:
     """``(set_id, leader, n_links)`` for sets with a partner; following leaders connects all links."""
     points = stored(meeting_points(sets, min_percent), "meeting-points")
     blocks = stored(blocks_of(points), "blocks")
-    places = points.join(blocks, "set_id").select("gram", "block").distinct()
-    other = places.select("gram", F.col("block").alias("other"))
-    crossing = places.join(other, "gram").where("block < other").select("block", "other").distinct()
-    pairs = blocks.select("block", F.col("block").alias("other")).distinct().unionByName(crossing)
-    pairs = pairs.withColumn("pair", F.xxhash64("block", "other"))
-    tasks = stored(pairs.select("pair", F.explode(F.array_distinct(F.array("block", "other"))).alias("block")), "block-pairs")
+    # A set is compared within its block, and with each block that shares a meeting point with it.
+    placed = points.select("set_id", "gram").join(blocks, "set_id")
+    other = placed.select("gram", F.col("block").alias("other")).distinct()
+    crossing = placed.join(other, "gram").where("block != other").select("set_id", "block", "other").distinct()
+    within = blocks.select("set_id", "block", F.col("block").alias("other"))
+    pair = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+    tasks = stored(within.unionByName(crossing).select("set_id", "block", pair.alias("pair")), "block-pairs")
 
     # The whole sets are computed anew, from one text for each set.
     members = sets.join(blocks.select("set_id"), "set_id").groupBy("set_id")
@@ -182,10 +183,9 @@ def linked_sets(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, words:
     wanted = broadcast_if_bounded(members.select(F.col("doc_id").alias("_id")).distinct())
     texts = docs.join(wanted, docs[doc_id].eqNullSafe(wanted["_id"]), "left_semi")
     whole = with_sets(texts, doc_id, text, words, False, min_percent).dropDuplicates(["set_id"])
-    placed = whole.join(members.select("set_id", "copies"), "set_id").join(blocks, "set_id")
+    placed = whole.join(members.select("set_id", "copies"), "set_id").join(tasks, "set_id")
     return (
-        placed.join(tasks, "block")
-        .select("pair", "block", "set_id", "copies", "grams")
+        placed.select("pair", "block", "set_id", "copies", "grams")
         .groupBy("pair")
         .applyInArrow(lambda t: multiply(t, min_percent), "set_id long, leader long, n_links long")
     )

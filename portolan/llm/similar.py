@@ -171,8 +171,10 @@ def linked_sets(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, words:
     blocks = stored(blocks_of(points), "blocks")
     # A set is compared within its block, and with each block that shares a meeting point with it.
     placed = points.select("set_id", "gram").join(blocks, "set_id")
-    other = placed.select("gram", F.col("block").alias("other")).distinct()
-    crossing = placed.join(other, "gram").where("block != other").select("set_id", "block", "other").distinct()
+    reach = placed.groupBy("gram").agg(F.collect_set("block").alias("blocks")).where(F.size("blocks") > 1)
+    met = placed.join(reach, "gram").groupBy("set_id", "block").agg(F.collect_set("blocks").alias("met"))
+    others = F.explode(F.array_distinct(F.flatten("met"))).alias("other")
+    crossing = met.select("set_id", "block", others).where("block != other")
     within = blocks.select("set_id", "block", F.col("block").alias("other"))
     pair = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
     tasks = stored(within.unionByName(crossing).select("set_id", "block", pair.alias("pair")), "block-pairs")

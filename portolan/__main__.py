@@ -27,6 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
     v = sub.add_parser("vessel-report", help="answer the five traffic questions, one CSV folder each")
     v.add_argument("log")
     v.add_argument("outputs", nargs=5, metavar="OUT")
+    v.add_argument("--format", choices=["csv", "parquet"], default="csv", help="format of LOG")
     t = sub.add_parser("term-jaccard", help="score categories against terms; (category,term_id,jaccard) lines")
     t.add_argument("topics")
     t.add_argument("output")
@@ -40,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     i.add_argument("log")
     i.add_argument("target")
     i.add_argument("--files-per-day", type=int, default=None)
+    i.add_argument("--format", choices=["csv", "parquet"], default="csv", help="format of LOG")
     return parser
 
 
@@ -47,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"portolan {args.command}").getOrCreate()
     if args.command == "vessel-report":
-        rows = run_vessel_log_report(spark, args.log, *args.outputs).count()
+        rows = run_vessel_log_report(spark, args.log, *args.outputs, fmt=args.format).count()
         print(f"wrote {rows} answer rows")
     elif args.command == "term-jaccard":
         result = run_category_term_jaccard_files(spark, args.topics, args.vectors, args.output)
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         result = run_category_stem_jaccard_files(spark, args.topics, args.vectors, args.dictionary, args.output)
         print(f"malformed assignment lines dropped: {result.malformed_assignment_lines}")
     elif args.command == "ingest":
-        undated = ingest_position_log(read_raw_log(spark, args.log), args.target, args.files_per_day)
+        undated = ingest_position_log(read_raw_log(spark, args.log, args.format), args.target, args.files_per_day)
         print(f"rows with no report day: {undated}")
     return 0
 

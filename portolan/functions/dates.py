@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A timestamp counts as dated when it starts with yyyy-MM-dd followed by nothing, a space or 'T'.
-DATED_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)"
+DATED_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|\z)"
 
 
 def written_day(timestamp: Column | str) -> Column:

@@ -4,7 +4,8 @@ Minimum-label propagation: every vertex starts with its own id as label and repe
 the smallest label among itself and its neighbours until no label changes. Each round is a
 join of the edges with the labels and a group-by, and the labels are checkpointed to the
 session's shared checkpoint folder so that lineage stays one round long and a lost executor
-only recomputes the last round. The number of rounds is bounded by the graph's diameter.
+only recomputes the last round. The edges are saved once, so no round computes them anew. The
+number of rounds is bounded by the graph's diameter.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` where component is the smallest vertex id of the id's component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either direction).
@@ -21,9 +22,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
+    ).checkpoint()
     labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both.src == labels.id).select(
             F.col("dst").alias("id"), F.col("component").alias("offer")
         )
@@ -40,4 +41,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = updated.select("id", "component")
         if updated.where("changed").limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

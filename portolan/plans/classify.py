@@ -346,7 +346,7 @@ def category_profiles(doc_category: DataFrame, doc_term: DataFrame) -> DataFrame
 
 
 def category_term_clusters(
-    doc_category: DataFrame, doc_term: DataFrame, k: int = 8, max_rounds: int = 20
+    doc_category: DataFrame, doc_term: DataFrame, k: int = 8
 ) -> DataFrame:
     """Spherical k-means of categories by their unit-length term profiles (cosine similarity).
 
@@ -365,7 +365,7 @@ def category_term_clusters(
     seed_df = spark.createDataFrame(list(enumerate(seeds)), "cluster int, category string")
     centroids = profiles.join(seed_df, "category").select("cluster", "term_id", F.col("p").alias("m")).checkpoint(eager=True)
     assignment = None
-    for _ in range(max_rounds):
+    while True:
         sims = (
             profiles.join(centroids, "term_id")
             .groupBy("category", "cluster")

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from portolan.functions.dates import written_day
 from portolan.session import shared_folder
 from portolan.sources.positions import (
     MEASURE_COLUMNS,
     TYPED_COLUMNS,
+    TYPED_LOG_SCHEMA,
     TYPED_POSITIONS_CTE_SQL,
     positions,
     raw_positions,
@@ -47,13 +49,13 @@ def ingest_position_log(raw: DataFrame, target: str, files_per_day: int | None =
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(files_per_day))
         typed = with_day(raw.withColumn("_spread", spread)).repartition("day", "_spread").drop("_spread")
     write_table(typed, target, partition_by=["day"])
-    written = typed.sparkSession.read.parquet(target)
+    written = typed.sparkSession.read.schema(typed.schema).parquet(target)
     return written.where(F.col("day").isNull()).count()
 
 
 def read_ingested_log(spark: SparkSession, target: str) -> DataFrame:
     """The typed log written by :func:`ingest_position_log`, in its declared column order."""
-    return spark.read.parquet(target).select(*TYPED_COLUMNS)
+    return spark.read.schema(TYPED_LOG_SCHEMA).parquet(target).select(*TYPED_COLUMNS)
 
 
 def sentinel_value_report(log: DataFrame) -> DataFrame:
@@ -148,7 +150,8 @@ def quarantine_invalid_reports(log: DataFrame, clean_path: str, quarantine_path:
     write_table(tagged.where(F.col("reason").isNull()).drop("reason"), clean_path)
     write_table(tagged.where(F.col("reason").isNotNull()), quarantine_path, partition_by=["reason"])
     spark = log.sparkSession
-    return spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    written = spark.read.schema(tagged.schema).parquet(quarantine_path)
+    return written.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 REPORT_FIELDS = [
@@ -219,8 +222,9 @@ def quarantine_invalid_reports_from_tables(spark: SparkSession, tables_dir: str)
     clean = shared_folder(spark, "clean-reports")
     quarantine = shared_folder(spark, "quarantined-reports")
     quarantine_invalid_reports(positions(spark, tables_dir), clean, quarantine)
-    clean_rows = spark.read.parquet(clean).select(*TYPED_COLUMNS, F.lit(None).cast("string").alias("reason"))
-    bad_rows = spark.read.parquet(quarantine).select(*TYPED_COLUMNS, "reason")
+    clean_rows = spark.read.schema(TYPED_LOG_SCHEMA).parquet(clean).select(*TYPED_COLUMNS, F.lit(None).cast("string").alias("reason"))
+    tagged = T.StructType([*TYPED_LOG_SCHEMA, T.StructField("reason", T.StringType())])
+    bad_rows = spark.read.schema(tagged).parquet(quarantine).select(*TYPED_COLUMNS, "reason")
     return clean_rows.unionByName(bad_rows)
 
 

@@ -53,7 +53,7 @@ def vessel_log_report(
     log_path: str | list[str],
     folders: VesselReportFolders,
     staging: str | None = None,
-    fmt: str = "auto",
+    fmt: str = "csv",
 ) -> DataFrame:
     """Answer the five traffic questions over the raw log at ``log_path`` and write each as
     headerless CSV to its folder. Returns the answers, read back from the written folders,
@@ -64,7 +64,7 @@ def vessel_log_report(
     of parsing the text log five times.
     """
     raw = read_raw_log(spark, log_path, fmt)
-    if fmt == "csv" or (fmt == "auto" and not _all_parquet(log_path)):
+    if fmt == "csv":
         staging = staging or shared_folder(spark, "typed-log")
         write_table(with_day(raw), staging)
         log = spark.read.parquet(staging).select(*TYPED_COLUMNS)
@@ -94,17 +94,13 @@ def run_vessel_log_report(
     avg_speed_out: str,
     heading_deviation_out: str,
     top_statuses_out: str,
+    fmt: str = "csv",
 ) -> DataFrame:
     """Entry point of the vessel program: the log location and the five output folders."""
     folders = VesselReportFolders(
         daily_station_counts_out, most_tracked_vessel_out, avg_speed_out, heading_deviation_out, top_statuses_out
     )
-    return vessel_log_report(spark, log_path, folders)
-
-
-def _all_parquet(path: str | list[str]) -> bool:
-    paths = [path] if isinstance(path, str) else path
-    return all(p.rstrip("/").endswith(".parquet") for p in paths)
+    return vessel_log_report(spark, log_path, folders, fmt=fmt)
 
 
 def read_vessel_report(spark: SparkSession, folders: VesselReportFolders) -> DataFrame:
@@ -135,7 +131,7 @@ def vessel_log_report_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     """Run the vessel program over the stored log, writing under the checkpoint folder."""
     base = shared_folder(spark, "vessel-report")
     folders = VesselReportFolders(*[f"{base}/{q}" for q in _ANSWER_SCHEMAS])
-    return vessel_log_report(spark, f"{tables_dir}/{POSITION_TABLE}.parquet", folders)
+    return vessel_log_report(spark, f"{tables_dir}/{POSITION_TABLE}.parquet", folders, fmt="parquet")
 
 
 SCORE_SCHEMA = T.StructType(

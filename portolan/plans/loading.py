@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portolan.session import shared_folder
 from portolan.sources.sinks import write_table
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
@@ -28,7 +29,9 @@ def load_category_assignments(lines: DataFrame, malformed_path: str | None = Non
 
 
 def load_category_assignments_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept, _ = split_category_lines(category_lines(spark, tables_dir))
+    """The stored assignments; malformed lines are set aside under the checkpoint folder."""
+    aside = shared_folder(spark, "malformed-assignments")
+    kept, _ = load_category_assignments(category_lines(spark, tables_dir), aside)
     return kept
 
 

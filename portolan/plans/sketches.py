@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.functions.ratios import jaccard_ratio
-from portolan.plans.association import document_frequency, document_sets
+from portolan.plans.association import co_occurrence, document_frequency, document_sets
 from portolan.plans.collection_audit import category_pair_jaccard
 from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, dated, positions
 from portolan.sources.text_lines import doc_categories, doc_terms
@@ -83,27 +83,18 @@ def approx_category_term_jaccard(doc_category: DataFrame, doc_term: DataFrame, t
 
     Since ``J <= min(n_c, n_t) / max(n_c, n_t)``, a pair can only reach ``t`` when the two
     document counts are within a factor ``1/t`` of each other (the size filter of
-    set-similarity joins). Per-term and per-category counts are computed first; the
-    document-level fan-out of categories x terms is then filtered on that bound before it
-    is aggregated, so the aggregation state and the shuffle hold only pairs that can
-    qualify. The per-category and per-term counts come out of shuffle stages, so adaptive
-    execution sees their materialised sizes and broadcasts them when under its threshold;
-    the set exchanges are shared with the fan-out. Scores are exact, so the estimate error
-    is 0.
+    set-similarity joins). The documents of each pair are counted first, combined in each task
+    before the shuffle, so a category that covers half of the collection is no burden on one
+    task; then the totals are joined to the counted pairs and the bound drops most of them.
+    Scores are exact, so the estimate error is 0.
     """
     cats = document_sets(doc_category, "category", "categories")
     terms = document_sets(doc_term, "term_id", "terms")
     n_c = document_frequency(cats, "categories", "category", "n_c")
     n_t = document_frequency(terms, "terms", "term_id", "n_t")
-    pairs = (
-        cats.join(terms, "doc_id")
-        .select(F.explode("categories").alias("category"), "terms")
-        .join(n_c, "category")
-        .select("category", "n_c", F.explode("terms").alias("term_id"))
-        .join(n_t, "term_id")
-        .where((F.col("n_t") >= F.lit(t) * F.col("n_c")) & (F.col("n_c") >= F.lit(t) * F.col("n_t")))
-    )
-    counted = pairs.groupBy("category", "term_id", "n_c", "n_t").agg(F.count(F.lit(1)).alias("n_ct"))
+    within = (F.col("n_t") >= F.lit(t) * F.col("n_c")) & (F.col("n_c") >= F.lit(t) * F.col("n_t"))
+    pairs = co_occurrence(cats, terms, "terms", "term_id", "n_ct")
+    counted = pairs.join(n_c, "category").join(n_t, "term_id").where(within)
     scored = counted.select(
         "category", "term_id", jaccard_ratio(F.col("n_ct"), F.col("n_c"), F.col("n_t")).alias("jaccard_estimate")
     )

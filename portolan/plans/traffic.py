@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.operators.ranking import top_k, top_k_per_group
+from portolan.session import shared_folder
 from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, dated, positions
+from portolan.sources.sinks import answer_as_csv
 
 # ---------------------------------------------------------------------------------------
 # The five questions of the vessel program.
@@ -301,19 +303,19 @@ SELECT station, count(v) AS n, quantile_cont(v, 0.5) AS median_sog FROM (
 
 
 def daily_station_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_station_counts(positions(spark, tables_dir))
+    return answer_as_csv(daily_station_counts(positions(spark, tables_dir)), shared_folder(spark, "station-counts"))
 
 
 def most_tracked_vessel_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return most_tracked_vessel(positions(spark, tables_dir))
+    return answer_as_csv(most_tracked_vessel(positions(spark, tables_dir)), shared_folder(spark, "most-tracked-vessel"))
 
 
 def heading_deviation_by_station_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return heading_deviation_by_station(positions(spark, tables_dir))
+    return answer_as_csv(heading_deviation_by_station(positions(spark, tables_dir)), shared_folder(spark, "heading-deviation"))
 
 
 def top_statuses_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_statuses(positions(spark, tables_dir))
+    return answer_as_csv(top_statuses(positions(spark, tables_dir)), shared_folder(spark, "top-statuses"))
 
 
 def daily_distinct_vessels_by_station_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from portolan.operators.components import connected_components
 from portolan.operators.coverage import covers_all
+from portolan.session import shared_folder
 from portolan.sources.positions import TYPED_POSITIONS_CTE_SQL, dated, positions
+from portolan.sources.sinks import answer_as_csv
 
 BOTH_STATIONS = (8006, 10003)
 THREE_STATIONS = (8006, 10003, 2001)
@@ -218,7 +220,7 @@ def vessel_days_at_both_stations_from_tables(spark: SparkSession, tables_dir: st
 
 
 def avg_speed_at_both_stations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return avg_speed_at_stations(positions(spark, tables_dir))
+    return answer_as_csv(avg_speed_at_stations(positions(spark, tables_dir)), shared_folder(spark, "avg-speed"))
 
 
 def avg_speed_at_station_set_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,21 +34,20 @@ RAW_LOG_SCHEMA = T.StructType(
 
 MEASURE_COLUMNS = [f.name for f in RAW_LOG_SCHEMA.fields[1:]]
 TYPED_COLUMNS = ["day", *MEASURE_COLUMNS]
+TYPED_LOG_SCHEMA = T.StructType([T.StructField("day", T.DateType()), *RAW_LOG_SCHEMA.fields[1:]])
 
 POSITION_TABLE = "ais_reports"
 
 
-def read_raw_log(spark: SparkSession, path: str | list[str], fmt: str = "auto") -> DataFrame:
+def read_raw_log(spark: SparkSession, path: str | list[str], fmt: str = "csv") -> DataFrame:
     """Read a raw position log under the declared nine-field schema.
 
     ``fmt='csv'`` reads headed CSV permissively: a field that does not parse (``12.0`` in an
     integer column, a missing field) becomes NULL and the row stays. ``fmt='parquet'`` reads
-    a decoded log and casts its columns to the declared types. ``'auto'`` picks Parquet for
-    paths ending in ``.parquet``.
+    a decoded log and casts its columns to the declared types; a value that does not fit
+    becomes NULL there too.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    if fmt == "auto":
-        fmt = "parquet" if all(p.rstrip("/").endswith(".parquet") for p in paths) else "csv"
     if fmt == "csv":
         return (
             spark.read.schema(RAW_LOG_SCHEMA)
@@ -57,7 +56,7 @@ def read_raw_log(spark: SparkSession, path: str | list[str], fmt: str = "auto")
             .csv(paths)
         )
     df = spark.read.parquet(*paths)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_LOG_SCHEMA.fields])
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_LOG_SCHEMA.fields])
 
 
 def with_day(raw: DataFrame) -> DataFrame:

@@ -17,6 +17,20 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", "false").csv(path)
 
 
+def answer_as_csv(answer: DataFrame, path: str) -> DataFrame:
+    """Write ``answer`` as headerless CSV, replacing earlier output, and return the written rows.
+
+    A one-column answer has one row, which stands as an empty line if it is NULL.
+    """
+    stored = answer.sparkSession.read.schema(answer.schema)
+    if len(answer.columns) > 1:
+        write_headerless_csv(answer, path)
+        return stored.csv(path)
+    write_single_value_csv(answer, path)
+    (col,) = answer.columns
+    return stored.csv(path).agg(F.max(col).alias(col))
+
+
 def tuple_line(*cols: str) -> F.Column:
     """``(a,b,c)`` text of the given columns; doubles print as Spark renders them."""
     return F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in cols]), F.lit(")"))

@@ -44,25 +44,13 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     possible.
     """
     paths = [p for p in paths.split(",") if p] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(paths).select(
+    return spark.read.text(paths).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"), F.col("value").alias("line")
     )
-    return spread_lines(lines)
-
-
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread the lines round-robin over the cluster's cores when the scan yields fewer
-    splits than that (one small file or a single row group), so that tokenising runs in
-    parallel. A large input already has at least that many splits and is left as it is."""
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
 
 
 def _line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread_lines(spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")))
+    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def category_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from portolan.plans import association, classify, collection_audit, sketches, traffic, vessel_days
+from portolan.sources.positions import positions
 
 from .conftest import data_root
 
@@ -52,8 +53,8 @@ def test_no_python_rows_or_cross_products(spark, tables, query):
 
 
 def test_top_k_is_take_ordered(spark, tables):
-    assert "TakeOrderedAndProject" in plan_of(traffic.top_statuses_from_tables(spark, tables))
-    assert "TakeOrderedAndProject" in plan_of(traffic.most_tracked_vessel_from_tables(spark, tables))
+    assert "TakeOrderedAndProject" in plan_of(traffic.top_statuses(positions(spark, tables)))
+    assert "TakeOrderedAndProject" in plan_of(traffic.most_tracked_vessel(positions(spark, tables)))
 
 
 def test_group_limit_before_window(spark, tables):
@@ -67,7 +68,7 @@ def test_station_filter_reaches_the_scan(spark, tables):
 
 
 def test_columns_pruned(spark, tables):
-    plan = plan_of(traffic.top_statuses_from_tables(spark, tables))
+    plan = plan_of(traffic.top_statuses(positions(spark, tables)))
     assert "ReadSchema: struct<status:int>" in plan
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.skew import join_groups
@@ -39,6 +39,11 @@ def append_new(spark: SparkSession, table: str, texts: DataFrame) -> None:
     new.sortWithinPartitions("digest").write.insertInto(table)
 
 
+def text_digest(text: str) -> Column:
+    """SHA-256 of the unchanged text; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+
+
 def deduplicate(docs: DataFrame, table: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add the texts of ``docs`` to the index ``table`` and tell for each row which one stays.
 
@@ -49,8 +54,7 @@ def deduplicate(docs: DataFrame, table: str, doc_id: str = "doc_id", text: str =
     has no other.
     """
     spark = docs.sparkSession
-    digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), digest.alias("digest")), "text-digests")
+    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("digest")), "text-digests")
     groups = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = stored(groups, "text-groups")
     append_new(spark, table, groups)
@@ -78,6 +82,10 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents of which no other with the same text stays, with all their columns."""
-    dropped = deduplicate_afresh(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents of which no other with the same text stays, with all their columns.
+
+    Dropped rows are known by id and text, so another text under the same id stays.
+    """
+    dropped = deduplicate_afresh(docs).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    dropped = stored(dropped, "dropped-copies")  # its size on disk decides whether it is broadcast
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & (text_digest("text") == F.col("_digest")), "left_anti")

@@ -172,7 +172,8 @@ def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and the verdict of every document, hosts being the documents' sources."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     measured = stored(with_measures(docs, keep=["doc_id", "source"]), "quality-measures")
-    return judge(measured, host_verdicts(measured, "source"), "source").select(
+    verdicts = stored(host_verdicts(measured, "source"), "host-verdicts")
+    return judge(measured, verdicts, "source").select(
         "doc_id", *MEASURES, "base_failed", "kept", "source", "failure_rate"
     )
 
@@ -181,7 +182,8 @@ def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that the quality rules keep, with all their columns.
 
     The texts are measured twice, for the hosts and for the documents, so that they are never
-    shuffled or stored in between.
+    stored in between. The hosts' verdicts are stored: by their size on disk Spark decides whether
+    to broadcast them, and then no text is shuffled.
     """
-    verdicts = host_verdicts(with_measures(docs, keep=[host]), host)
+    verdicts = stored(host_verdicts(with_measures(docs, keep=[host]), host), "host-verdicts")
     return judge(with_measures(docs), verdicts, host).where("kept").select(*docs.columns)

@@ -231,6 +231,11 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id, with all columns."""
-    dropped = similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each group of near copies, that with the smallest id, with all columns.
+
+    A document is known by its id and text, so another text under the same id is judged on its own.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = similar_documents(docs.select(key.alias("key"), "text"), "key")
+    dropped = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("_key")), "dropped-near-copies")
+    return docs.join(dropped, key == F.col("_key"), "left_anti")

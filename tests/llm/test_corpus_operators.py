@@ -256,3 +256,13 @@ def test_token_digests_of_the_stored_documents(spark, sf001):
     row = bpe.token_digests(spark, sf001).orderBy("doc_id").first()
     text = spark.read.parquet(f"{sf001}/documents.parquet").where(f"doc_id = {row.doc_id}").first().text
     assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_dropping_copies_spares_other_texts_under_the_same_id(spark):
+    long = " ".join(f"made{i} up{i}" for i in range(40))
+    rows = [(5, long), (5, "another text"), (9, long), (3, long + " end"), (None, "of no id"), (None, long), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = [tuple(r) for r in dedup.drop_exact_duplicates(docs).collect()]
+    assert sorted(exact, key=repr) == sorted([r for r in rows if r not in [(5, long), (None, long)]], key=repr)
+    near = [tuple(r) for r in similar.drop_near_duplicates(docs.where("doc_id IS NOT NULL")).collect()]
+    assert sorted(near, key=repr) == sorted([(5, "another text"), (3, long + " end"), (7, None)], key=repr)

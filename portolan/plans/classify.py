@@ -1,19 +1,16 @@
 """Category models over term vectors: naive Bayes, a one-versus-rest linear scorer, and
 k-means clusters of category term profiles.
 
-Everything is computed with joins and aggregations. Per-category model constants (a few
-numbers per category) are the only data collected to the driver, and only after checking
-that the number of categories is within a bound; per-term model rows stay distributed.
+Everything is computed with joins and aggregations; the models stay tables.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.functions.tokens import token_at, token_tail
+from portolan.operators.joins import broadcast_if_bounded
 from portolan.plans.association import category_term_counts, document_sets
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
@@ -25,10 +22,6 @@ from portolan.sources.text_lines import (
     vector_lines,
 )
 
-# Per-category constants are shipped to every task as literals up to this many categories.
-MAX_CATEGORIES = 100_000
-
-
 def document_splits(lines: DataFrame, doc_category: DataFrame, training_file: str = TRAINING_VECTOR_FILE) -> DataFrame:
     """Per vector document: its distinct term ids over all lines, whether it has a line in the
     training file and in any other file, and its distinct categories (NULL when none)."""
@@ -44,33 +37,36 @@ def document_splits(lines: DataFrame, doc_category: DataFrame, training_file: st
     return docs.join(cats, "doc_id", "left")
 
 
-def _checked_category_constants(df: DataFrame, cols: list[str]) -> list:
-    """Collect per-category constants, after checking that there are at most
-    MAX_CATEGORIES of them (a bounded, small result)."""
-    rows = df.limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories")
-    return [tuple(r[c] for c in cols) for r in rows]
-
+# Key of a model row that counts for every category; contains a space, so never a category.
+ALL_DOCUMENTS = " all documents"
 
-# Per-term model vectors are broadcast while their total number of values stays within this.
-MAX_BROADCAST_MODEL_VALUES = 20_000_000
 
+def category_sums(entries: DataFrame, model: DataFrame) -> DataFrame:
+    """``(doc_id, sums)``: per document and category the sum of ``x * w`` over the document's terms.
 
-def _term_vectors(pairs: DataFrame, value: Column, names: list[str]) -> DataFrame:
-    """``(term_id, vec)``: per term a dense array over the sorted category list ``names`` of
-    ``value`` for its (category, term) rows, 0 where a category lacks the term."""
-    per_term = pairs.groupBy("term_id").agg(F.map_from_entries(F.collect_list(F.struct("category", value))).alias("w"))
-    return per_term.select(
-        "term_id",
-        F.transform(F.lit(names), lambda c: F.coalesce(F.element_at(F.col("w"), c), F.lit(0.0)).cast("double")).alias("vec"),
+    ``entries`` has ``(doc_id, term_id, x)`` and ``model`` ``(category, term_id, w)``, which is
+    broadcast while it is small. Products are added up before the shuffle, so that one number per
+    document and category travels. ``sums`` is a map without categories that share no term.
+    """
+    return (
+        entries.join(broadcast_if_bounded(model), "term_id")
+        .groupBy("doc_id", "category")
+        .agg(F.sum(F.col("x") * F.col("w")).alias("s"))
+        .groupBy("doc_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("category", "s"))).alias("sums"))
     )
 
 
-def _sum_vectors(vectors: Column, width: int) -> Column:
-    """Element-wise sum of an array of equal-length numeric arrays."""
-    zero = F.array_repeat(F.lit(0.0), width)
-    return F.aggregate(vectors, zero, lambda acc, v: F.zip_with(acc, v, lambda x, y: x + y))
+def sum_of(category: Column | str) -> Column:
+    key = F.lit(category) if isinstance(category, str) else category
+    return F.coalesce(F.try_element_at("sums", key), F.lit(0.0))
+
+
+def with_categories(docs: DataFrame, constants: DataFrame) -> DataFrame:
+    """``docs`` with all rows of ``constants`` (one per category) as array ``model``, in order of category."""
+    others = [c for c in constants.columns if c != "category"]
+    model = constants.agg(F.sort_array(F.collect_list(F.struct("category", *others))).alias("model"))
+    return docs.join(F.broadcast(model))  # one row
 
 
 def category_naive_bayes(lines: DataFrame, doc_category: DataFrame, training_file: str = TRAINING_VECTOR_FILE) -> DataFrame:
@@ -83,12 +79,9 @@ def category_naive_bayes(lines: DataFrame, doc_category: DataFrame, training_fil
         score(d, c) = ln(N_c / N) + sum_{t in d, t in V} ln((n_ct + 1) / (L_c + |V|))
                     = A_c - m_d * B_c + sum_{t in d ∩ V} ln(n_ct + 1)
 
-    with ``A_c = ln(N_c/N)``, ``B_c = ln(L_c + |V|)`` and ``m_d = |d ∩ V|``. The model is one
-    dense vector per vocabulary term holding ``ln(n_ct + 1)`` for every category; it is
-    broadcast when its size (terms x categories, both bounded by the vocabulary and the
-    category codes, not by the number of documents) is within a checked bound. Each test
-    document then sums its terms' vectors inside its own task - the documents are already
-    partitioned by id - and takes the best category, ties to the lower code.
+    with ``A_c = ln(N_c/N)``, ``B_c = ln(L_c + |V|)`` and ``m_d = |d ∩ V|``. Only categories with
+    ``n_ct > 0`` add to the last sum, so the model is sparse. Ties go to the lower code; without
+    training documents category and score are NULL.
     """
     # Read by several small model jobs and by the scoring: materialised once in the
     # checkpoint folder instead of re-shuffling every vector line for each use.
@@ -97,44 +90,28 @@ def category_naive_bayes(lines: DataFrame, doc_category: DataFrame, training_fil
     test = docs.where(~F.col("in_training") & F.col("in_test")).select("doc_id", "terms")
 
     train_pairs = train.select(F.explode("categories").alias("category"), "terms")
-    n_ct = train_pairs.select("category", F.explode("terms").alias("term_id")).groupBy("category", "term_id").agg(
-        F.count(F.lit(1)).alias("n_ct")
-    )
-    n_docs = train.count()
-    per_cat = train_pairs.groupBy("category").agg(F.count(F.lit(1)).alias("n_c")).join(
-        n_ct.groupBy("category").agg(F.sum("n_ct").alias("l_c"), F.count(F.lit(1)).alias("terms")), "category", "left"
-    )
-    constants = sorted(_checked_category_constants(per_cat, ["category", "n_c", "l_c"]))
-    if not constants:
-        return test.select("doc_id", F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("score"))
-    names = [c for c, _, _ in constants]
-    vectors = _term_vectors(n_ct, F.ln(F.col("n_ct") + 1), names)
-    v = vectors.count()
-    priors = [math.log(n_c / n_docs) for _, n_c, _ in constants]
-    # With an empty training vocabulary every m_d is 0 and the length term drops out.
-    log_lengths = [math.log(max((l_c or 0) + v, 1)) for _, _, l_c in constants]
-    if v * len(names) <= MAX_BROADCAST_MODEL_VALUES:
-        vectors = F.broadcast(vectors)
+    n_ct = train_pairs.select("category", F.explode("terms").alias("term_id")).groupBy("category", "term_id")
+    n_ct = n_ct.agg(F.count(F.lit(1)).alias("n_ct")).checkpoint(eager=True)
+    vocabulary = n_ct.select(F.lit(ALL_DOCUMENTS).alias("category"), "term_id", F.lit(1.0).alias("w")).distinct()
+    model = n_ct.select("category", "term_id", F.ln(F.col("n_ct") + 1).alias("w")).unionByName(vocabulary)
+    n_docs, v = train.count(), vocabulary.count()
 
-    test_terms = test.select("doc_id", F.explode("terms").alias("term_id"))
-    evidence = (
-        test_terms.join(vectors, "term_id")
-        .groupBy("doc_id")
-        .agg(F.count(F.lit(1)).alias("m"), _sum_vectors(F.collect_list("vec"), len(names)).alias("s"))
-    )
-    scores = F.zip_with(
-        F.arrays_zip(F.lit(priors).alias("a"), F.lit(log_lengths).alias("b")),
-        F.coalesce(F.col("s"), F.array_repeat(F.lit(0.0), len(names))),
-        lambda k, s: k["a"] - F.coalesce(F.col("m"), F.lit(0)).cast("double") * k["b"] + s,
-    )
-    scored = test.select("doc_id").join(evidence, "doc_id", "left").select("doc_id", scores.alias("scores"))
-    # Categories are sorted, so the first position of the maximum is the lowest tied code.
-    best = F.array_position(F.col("scores"), F.array_max("scores"))
-    return scored.select(
-        "doc_id",
-        F.element_at(F.lit(names), best.cast("int")).alias("category"),
-        F.array_max("scores").alias("score"),
+    # With an empty training vocabulary every m_d is 0 and the length term drops out.
+    length = F.greatest(F.coalesce("l_c", F.lit(0)) + v, F.lit(1))
+    constants = (
+        train_pairs.groupBy("category").agg(F.count(F.lit(1)).alias("n_c"))
+        .join(n_ct.groupBy("category").agg(F.sum("n_ct").alias("l_c")), "category", "left")
+        .select("category", F.ln(F.col("n_c") / F.lit(float(max(n_docs, 1)))).alias("a"), F.ln(length).alias("b"))
     )
+    evidence = category_sums(test.select("doc_id", F.explode("terms").alias("term_id"), F.lit(1.0).alias("x")), model)
+    scored = with_categories(test.select("doc_id").join(evidence, "doc_id", "left"), constants)
+
+    def score(c: Column, place: Column) -> Column:
+        value = c["a"] - sum_of(ALL_DOCUMENTS) * c["b"] + sum_of(c["category"])
+        return F.struct(value.alias("score"), (-place).alias("order"), c["category"].alias("category"))
+
+    best = F.array_max(F.transform("model", score))
+    return scored.select("doc_id", best.alias("best")).select("doc_id", "best.category", "best.score")
 
 
 CATEGORY_NAIVE_BAYES_SQL = TEXT_RELATIONS_CTE_SQL + """,
@@ -191,10 +168,6 @@ def weighted_document_vectors(lines: DataFrame) -> DataFrame:
     )
 
 
-# Group key for sums over all training documents; contains a space, so never a category.
-ALL_DOCUMENTS = " all documents"
-
-
 def _share(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part / whole)
 
@@ -205,16 +178,15 @@ def category_linear_classifier(lines: DataFrame, doc_category: DataFrame, traini
 
     The classifier of category c is the centroid difference (Rocchio) ``w_c = P_c - Q_c``,
     where ``P_c`` is the mean weight vector of the training documents in c and ``Q_c`` that
-    of the others; a document is predicted in c when ``w_c . x > theta_c``, with ``theta_c``
-    half way between the mean scores of the two training groups. In closed form::
+    of the others; a document is predicted in c when ``w_c . x > theta_c``. In closed form::
 
-        w_ct = S_ct * (1/N_c + 1/(N - N_c)) - S_t / (N - N_c)
         w_c . x = (1/N_c + 1/(N - N_c)) * sum_t x_t S_ct - G(x) / (N - N_c),  G(x) = sum_t x_t S_t
 
     with ``S_ct`` the summed weights of t in c's training documents and ``S_t`` over all of
-    them. Like naive Bayes, the model is one dense vector per term over the categories,
-    broadcast behind a size check, so each document is scored by every classifier inside its
-    own task. Only predicted and true categories of a document are emitted for counting.
+    them. ``theta_c`` lies half way between the mean scores of the two training groups, each
+    document being left out of the mean of its own group when it is scored: otherwise small
+    categories would have too high a threshold. Only predicted and true categories of a document
+    are emitted for counting.
     """
     docs = document_splits(lines, doc_category, training_file).select("doc_id", "in_training", "in_test", "categories")
     docs = docs.checkpoint(eager=True)
@@ -223,84 +195,39 @@ def category_linear_classifier(lines: DataFrame, doc_category: DataFrame, traini
     test_docs = docs.where(~F.col("in_training") & F.col("in_test"))
 
     # Per-category and overall weight sums in one aggregation: every training entry also
-    # counts for a group named by a key with a space, which no category token can equal.
-    # The result (categories x vocabulary) is materialised once for the model jobs below.
+    # counts for ALL_DOCUMENTS. The result (categories x vocabulary) is materialised once.
     train_x = vectors.join(train_docs.select("doc_id", "categories"), "doc_id")
-    sums_by_group = (
+    sums = (
         train_x.select(F.explode(F.array_union("categories", F.array(F.lit(ALL_DOCUMENTS)))).alias("category"), "term_id", "x")
         .groupBy("category", "term_id")
-        .agg(F.sum("x").alias("s"))
+        .agg(F.sum("x").alias("w"), F.sum(F.col("x") * F.col("x")).alias("squares"))
         .checkpoint(eager=True)
     )
-    s_t = sums_by_group.where(F.col("category") == ALL_DOCUMENTS).select("term_id", F.col("s").alias("s_t"))
-    s_ct = sums_by_group.where(F.col("category") != ALL_DOCUMENTS).select("category", "term_id", F.col("s").alias("s_ct"))
-    n = train_docs.count()
-    per_cat = sorted(
-        _checked_category_constants(
-            train_docs.select(F.explode("categories").alias("category")).groupBy("category").agg(F.count(F.lit(1)).alias("n_c")),
-            ["category", "n_c"],
-        )
-    )
-    if not per_cat or n == 0:
-        return doc_category.sparkSession.createDataFrame(
-            [], "category string, support long, predicted long, true_positives long, precision double, recall double"
-        )
-    names = [c for c, _ in per_cat]
-    n_c = dict(per_cat)
-    rest = {c: max(n - n_c[c], 1) for c in names}
-    alpha = [1.0 / n_c[c] + 1.0 / rest[c] for c in names]
-    beta = [1.0 / rest[c] for c in names]
-
-    # Mean scores of each category's positive and negative training documents, from the
-    # model alone: w_c.P_c and w_c.Q_c expand into sums over (category, term) of S_ct, S_t.
-    joined = s_ct.join(s_t, "term_id")
-    per_cat_sums = joined.groupBy("category").agg(
-        F.sum(F.col("s_ct") * F.col("s_ct")).alias("cc"), F.sum(F.col("s_ct") * F.col("s_t")).alias("ct")
-    )
-    sums = {c: (cc, ct) for c, cc, ct in _checked_category_constants(per_cat_sums, ["category", "cc", "ct"])}
-    tt = s_t.agg(F.sum(F.col("s_t") * F.col("s_t"))).first()[0] or 0.0
-    thetas = []
-    for c in names:
-        cc, ct = sums.get(c, (0.0, 0.0))
-        nc, nr = n_c[c], rest[c]
-        # P.P, P.Q, Q.Q with P = S_c / N_c and Q = (S - S_c) / (N - N_c).
-        pp = cc / nc**2
-        pq = (ct - cc) / (nc * nr)
-        qq = (tt - 2 * ct + cc) / nr**2
-        thetas.append(((pp - pq) + (pq - qq)) / 2.0)
-
-    model = _term_vectors(s_ct.withColumnRenamed("s_ct", "v"), F.col("v"), names)
-    model = model.join(s_t, "term_id")
-    if model.count() * len(names) <= MAX_BROADCAST_MODEL_VALUES:
-        model = F.broadcast(model)
-    test_x = vectors.join(test_docs.select("doc_id"), "doc_id")
-    sums_per_doc = (
-        test_x.join(model, "term_id")
-        .groupBy("doc_id")
-        .agg(
-            _sum_vectors(F.collect_list(F.transform("vec", lambda v: v * F.col("x"))), len(names)).alias("h"),
-            F.sum(F.col("x") * F.col("s_t")).alias("g"),
-        )
-    )
-    params = F.arrays_zip(
-        F.lit(names).alias("category"), F.lit(alpha).alias("alpha"), F.lit(beta).alias("beta"), F.lit(thetas).alias("theta")
-    )
-    scored = test_docs.select("doc_id", "categories").join(sums_per_doc, "doc_id", "left")
-    zero = F.array_repeat(F.lit(0.0), len(names))
-    predicted = F.transform(
-        F.filter(
-            F.zip_with(
-                params,
-                F.coalesce("h", zero),
-                lambda p, h: F.struct(
-                    p["category"].alias("c"),
-                    (p["alpha"] * h - F.coalesce(F.col("g"), F.lit(0.0)) * p["beta"] > p["theta"]).alias("yes"),
-                ),
-            ),
-            lambda s: s["yes"],
-        ),
-        lambda s: s["c"],
+    whole = sums.where(F.col("category") == ALL_DOCUMENTS).select("term_id", F.col("w").alias("all_w"))
+    products = sums.join(whole, "term_id").groupBy("category").agg(
+        F.sum(F.col("w") * F.col("w")).alias("cc"), F.sum(F.col("w") * F.col("all_w")).alias("ct"), F.sum("squares").alias("own")
+    ).checkpoint(eager=True)
+    total = products.where(F.col("category") == ALL_DOCUMENTS).first()
+    tt, all_own = (total.cc, total.own) if total else (0.0, 0.0)
+
+    n_c, cc, ct, own = F.col("n_c"), *(F.coalesce(c, F.lit(0.0)) for c in ("cc", "ct", "own"))
+    rest = F.greatest(F.lit(train_docs.count()) - n_c, F.lit(1))
+
+    def mean_product(square: Column, own: Column, n: Column) -> Column:
+        """Mean over a group's documents of their product with the mean of the group's others."""
+        return F.when(n > 1, (square - own) / (n * (n - 1))).otherwise(square)
+
+    # The products of either group with the other one's mean cancel out half way.
+    theta = (mean_product(cc, own, n_c) - mean_product(tt - 2 * ct + cc, all_own - own, rest)) / 2
+    constants = (
+        train_docs.select(F.explode("categories").alias("category")).groupBy("category").agg(F.count(F.lit(1)).alias("n_c"))
+        .join(products, "category", "left")
+        .select("category", (1 / n_c + 1 / rest).alias("alpha"), (1 / rest).alias("beta"), theta.alias("theta"))
     )
+    evidence = category_sums(vectors.join(test_docs.select("doc_id"), "doc_id"), sums.select("category", "term_id", "w"))
+    scored = with_categories(test_docs.select("doc_id", "categories").join(evidence, "doc_id", "left"), constants)
+    above = F.filter("model", lambda c: c["alpha"] * sum_of(c["category"]) - c["beta"] * sum_of(ALL_DOCUMENTS) > c["theta"])
+    predicted = above["category"]
     truth = F.coalesce(F.col("categories"), F.array().cast("array<string>"))
     outcome = scored.select(predicted.alias("pred"), truth.alias("truth"))
     events = outcome.select(

@@ -1,5 +1,7 @@
 """Category models and graph components on small made-up collections and logs."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,23 @@ def test_naive_bayes_separable(collection):
     assert got == {"10": "A", "11": "B", "12": "A"}
 
 
+def test_naive_bayes_scores_by_hand(collection):
+    lines, cats = collection
+    got = {r.doc_id: r.score for r in classify.category_naive_bayes(lines, cats).collect()}
+    # 3 of 5 documents are in A, each with terms 1 and 2; the vocabulary has 4 terms.
+    assert got["10"] == pytest.approx(math.log(3 / 5) + 2 * math.log((3 + 1) / (6 + 4)))
+    # 2 of 5 are in B, each with terms 3 and 4.
+    assert got["11"] == pytest.approx(math.log(2 / 5) + math.log((2 + 1) / (4 + 4)))
+
+
+def test_models_without_training_documents(collection):
+    lines, cats = collection
+    test_only = lines.where("file != 'vectors_train.dat'")
+    assert {tuple(r) for r in classify.category_naive_bayes(test_only, cats).collect()} == {(d, None, None) for d in ("10", "11", "12")}
+    rows = {r.category: (r.support, r.predicted) for r in classify.category_linear_classifier(test_only, cats).collect()}
+    assert rows == {"A": (2, 0), "B": (1, 0)}
+
+
 def test_linear_classifier_separable(collection):
     lines, cats = collection
     got = {r.category: (r.support, r.predicted, r.true_positives, r.precision, r.recall) for r in classify.category_linear_classifier(lines, cats).collect()}

@@ -2,36 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Above this many values the bit mask no longer fits a signed 64-bit integer.
-MAX_MASK_VALUES = 62
-
-
-def coverage_mask(value: Column, values: list) -> Column:
-    """Per-row bit mask: bit i is set when ``value`` equals ``values[i]``. Aggregated with
-    ``bit_or`` it tells which of the values a group holds, in a fixed 8-byte state per group."""
-    if len(values) > MAX_MASK_VALUES:
-        raise ValueError(f"at most {MAX_MASK_VALUES} values per coverage set")
-    expr = F.lit(0).cast("long")
-    for i, v in enumerate(values):
-        expr = F.when(value == F.lit(v), F.lit(1 << i).cast("long")).otherwise(expr)
-    return expr
-
-
-def full_mask(values: list) -> int:
-    return (1 << len(values)) - 1
+#: Bits that a signed 64-bit mask holds besides its sign.
+MASK_BITS = 63
 
 
 def covers_all(value: Column, values: list) -> Column:
     """Aggregate expression: true when the group holds every one of ``values``.
 
-    Uses a bit mask for up to 62 values; larger sets count their distinct matching values,
-    which is bounded by the set size.
+    A group's state is one bit per value, in as many 64-bit masks as the set needs. ``bit_or``
+    combines them before the shuffle, and also works on streams.
     """
     values = sorted(set(values))
-    if len(values) <= MAX_MASK_VALUES:
-        return F.coalesce(F.bit_or(coverage_mask(value, values)), F.lit(0)) == F.lit(full_mask(values))
-    matched = F.when(value.isin(values), value)
-    return F.count_distinct(matched) == F.lit(len(values))
+
+    def covers(part: list) -> Column:
+        bits = reduce(lambda other, i: F.when(value == F.lit(part[i]), F.lit(1 << i)).otherwise(other), range(len(part)), F.lit(0))
+        return F.coalesce(F.bit_or(bits.cast("long")), F.lit(0)) == F.lit((1 << len(part)) - 1)
+
+    parts = [values[i : i + MASK_BITS] for i in range(0, len(values), MASK_BITS)]
+    return reduce(Column.__and__, map(covers, parts), F.lit(True))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portolan.functions.dates import written_day
+from portolan.functions.dates import event_time, written_day
 from portolan.sources.positions import raw_positions
-from portolan.streaming.positions import event_time
 
 # Mean Earth radius in nautical miles, for great-circle distances.
 EARTH_RADIUS_NM = 3440.065
@@ -26,7 +25,7 @@ def haversine_nm(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column)
 def vessel_fixes(raw: DataFrame) -> DataFrame:
     """``(mmsi, day, at, lat, lon)``: one fix per vessel and second of report time.
 
-    A fix is a report with a readable report time, a non-NULL vessel id, a dated day and an
+    A fix is a report with a readable time of day, a non-NULL vessel id, a dated day and an
     available position (latitude in [-90, 90], longitude in [-180, 180]; the not-available
     codes 91 and 181 and the bogus 0,0 fix are left out). Reports of the same vessel at the
     same second become one fix at their mean position, so copies heard by several stations

@@ -6,35 +6,38 @@ source folder is a unit of arrival, and ``max_files_per_trigger`` bounds a micro
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from portolan.operators.coverage import coverage_mask, full_mask
+from portolan.functions.dates import event_time
+from portolan.operators.coverage import covers_all
 from portolan.operators.ranking import top_k
 from portolan.plans.traffic import daily_station_counts
 from portolan.plans.vessel_days import BOTH_STATIONS
 from portolan.sources.positions import RAW_LOG_SCHEMA, with_day
-from portolan.streaming.versions import previous_version, write_version
 
+VESSEL_DAY_SCHEMA = "mmsi long, day date"
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, reports long"
 
-def read_log_stream(
+
+def read_raw_log_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The typed log (``day`` derived) as a stream over the files arriving under ``source``."""
+    """The log as written, as a stream over the files arriving under ``source``."""
     reader = spark.readStream.schema(RAW_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        raw = reader.option("header", "true").option("mode", "PERMISSIVE").csv(source)
-    else:
-        raw = reader.parquet(source)
-    return with_day(raw)
+        return reader.option("header", "true").option("mode", "PERMISSIVE").csv(source)
+    return reader.parquet(source)
+
+
+def read_log_stream(
+    spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The typed log (``day`` derived) as a stream over the files arriving under ``source``."""
+    return with_day(read_raw_log_stream(spark, source, fmt, max_files_per_trigger))
 
 
 def _overwrite_each_batch(path: str):
@@ -83,134 +86,90 @@ def start_top_statuses(
     return writer.start()
 
 
-def _emit_when_covered(full: int):
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        mask, emitted = state.get if state.exists else (0, False)
-        for pdf in batches:
-            mask |= int(np.bitwise_or.reduce(pdf["bit"].to_numpy(dtype=np.int64), initial=0))
-        covered = mask == full
-        state.update((mask, emitted or covered))
-        if covered and not emitted:
-            yield pd.DataFrame({"mmsi": [key[0]], "day": [key[1]]})
-
-    return emit
-
-
 def vessel_days_covered_stream(log_stream: DataFrame, stations=BOTH_STATIONS) -> DataFrame:
-    """Stream of ``(mmsi, day)``, each emitted once, in the micro-batch in which every station
-    of ``stations`` has reported the vessel-day (late rows included).
+    """Stream of ``(mmsi, day, covered)``: whether every station of ``stations`` has reported the
+    vessel-day so far, late rows included.
 
-    Only rows of the given stations with non-NULL mmsi and day take part. The per-row station
-    bit is computed by Spark; the state per vessel-day is its bit mask and an emitted flag,
-    kept by ``applyInPandasWithState`` in the state store and restored after a restart.
+    Only rows of the given stations with non-NULL mmsi and day take part. The state store keeps
+    one bit per station for each vessel-day, combined before the shuffle.
     """
     stations = sorted(set(stations))
-    rows = log_stream.where(
-        F.col("station").isin(stations) & F.col("mmsi").isNotNull() & F.col("day").isNotNull()
-    ).select("mmsi", "day", coverage_mask(F.col("station"), stations).alias("bit"))
-    return rows.groupBy("mmsi", "day").applyInPandasWithState(
-        _emit_when_covered(full_mask(stations)),
-        "mmsi long, day date",
-        "mask long, emitted boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    rows = log_stream.where(F.col("station").isin(stations) & F.col("mmsi").isNotNull() & F.col("day").isNotNull())
+    return rows.groupBy("mmsi", "day").agg(covers_all(F.col("station"), stations).alias("covered"))
 
 
 def start_vessel_days_at_stations(
     log_stream: DataFrame, output_path: str, checkpoint: str, stations=BOTH_STATIONS, available_now: bool = False
 ) -> StreamingQuery:
-    """Append each qualifying vessel-day once to a Parquet table (the file sink's commit log
-    makes the append exactly-once across restarts)."""
+    """Append each qualifying vessel-day once to a Parquet table.
+
+    Vessel-days that the table already holds are left out of an append, so neither later reports
+    nor a micro-batch replayed after a restart write one again.
+    """
+    spark = log_stream.sparkSession
+    spark.createDataFrame([], VESSEL_DAY_SCHEMA).write.mode("append").parquet(output_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        written = batch.sparkSession.read.schema(VESSEL_DAY_SCHEMA).parquet(output_path)
+        covered = batch.where("covered").select("mmsi", "day")
+        covered.join(written, ["mmsi", "day"], "left_anti").write.mode("append").parquet(output_path)
+
     writer = (
         vessel_days_covered_stream(log_stream, stations)
-        .writeStream.format("parquet")
-        .option("path", output_path)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(write)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def event_time(timestamp: F.Column) -> F.Column:
-    """The report instant from its text: ISO and ``yyyy-MM-dd HH:mm:ss`` forms (offsets
-    applied), ``dd/MM/yyyy HH:mm:ss`` and epoch seconds; NULL for anything else."""
-    return F.coalesce(
-        timestamp.try_cast("timestamp"),
-        F.try_to_timestamp(timestamp, F.lit("dd/MM/yyyy HH:mm:ss")),
-        F.when(timestamp.rlike(r"^[0-9]{9,10}$"), F.timestamp_seconds(timestamp.try_cast("long"))),
-    )
-
-
-def run_windowed_report_counts(
-    spark: SparkSession,
-    source: str,
+def start_windowed_report_counts(
+    raw_stream: DataFrame,
     output_path: str,
-    state_path: str,
     checkpoint: str,
     window_seconds: int = 3600,
     delay_seconds: int = 7200,
-    max_files_per_trigger: int | None = None,
-) -> int:
-    """Report counts per event-time window under a watermark, counting the reports dropped
-    for arriving too late; processes the files under ``source`` available now.
-
-    As in Spark's event-time aggregation, the watermark used for a micro-batch is the
-    latest event time of the earlier batches minus ``delay_seconds``: a report older than it
-    is dropped (and counted), and a window is emitted - appended to ``output_path`` - once the
-    watermark reaches its end. Open windows, the latest event time and the dropped count are
-    small state tables versioned per batch (see :mod:`portolan.streaming.versions`), so a
-    replayed batch gives the same result. Reports without a readable time are left out.
-    Returns the total number of dropped reports.
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append the report count of each event-time window to a Parquet table once it is closed.
+
+    The micro-batch that follows the watermark's (latest event time less ``delay_seconds``) reaching
+    a window's end is the last to count reports for it; those that arrive later are dropped.
+    Reports without a readable time are left out.
     """
-    reader = spark.readStream.schema(RAW_LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    timed = reader.parquet(source).select(event_time(F.col("timestamp")).alias("event_time"))
-    timed = timed.where(F.col("event_time").isNotNull())
-    open_path, meta_path = f"{state_path}/open", f"{state_path}/meta"
-    window_schema = "window_start timestamp, window_end timestamp, reports long"
-    meta_schema = "max_time timestamp, dropped long"
-    delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        meta = previous_version(spark, meta_path, batch_id, meta_schema).first()
-        max_time, dropped = (meta.max_time, meta.dropped) if meta else (None, 0)
-        late = F.col("event_time") < (F.lit(max_time) - delay) if max_time else F.lit(False)
-        # Read three times below: materialised once in the checkpoint folder.
-        rows = batch.select("event_time", late.alias("late")).checkpoint(eager=True)
-        stats = rows.agg(F.max("event_time").alias("m"), F.count_if("late").alias("late")).first()
-        seen = [t for t in (max_time, stats.m) if t is not None]
-        new_max = max(seen) if seen else None
-        on_time = rows.where(~F.col("late")).groupBy(F.window("event_time", f"{int(window_seconds)} seconds"))
-        merged = (
-            previous_version(spark, open_path, batch_id, window_schema)
-            .unionByName(
-                on_time.agg(F.count(F.lit(1)).alias("reports")).select(
-                    F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "reports"
-                )
-            )
-            .groupBy("window_start", "window_end")
-            .agg(F.sum("reports").alias("reports"))
-        )
-        if new_max is not None:
-            closes = F.col("window_end") <= (F.lit(new_max) - delay)
-            write_version(merged.where(closes), output_path, batch_id)
-            write_version(merged.where(~closes), open_path, batch_id)
-        else:
-            write_version(merged.limit(0), output_path, batch_id)
-            write_version(merged, open_path, batch_id)
-        write_version(spark.createDataFrame([(new_max, dropped + stats.late)], meta_schema), meta_path, batch_id)
-
-    query = (
-        timed.writeStream.outputMode("append")
+    timed = raw_stream.select(event_time(F.col("timestamp")).alias("event_time")).where("event_time IS NOT NULL")
+    window = F.window("event_time", f"{int(window_seconds)} seconds")
+    writer = (
+        timed.withWatermark("event_time", f"{int(delay_seconds)} seconds")
+        .groupBy(window.alias("window"))
+        .agg(F.count("*").alias("reports"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "reports")
+        .writeStream.format("parquet")
+        .option("path", output_path)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
+        .outputMode("append")
     )
-    query.awaitTermination()
-    latest = previous_version(spark, meta_path, 1 << 62, meta_schema).first()
-    return latest.dropped if latest else 0
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def windowed_report_balance(raw: DataFrame, output_path: str, checkpoint: str) -> DataFrame:
+    """Where the reports went that a stopped :func:`start_windowed_report_counts` has read.
+
+    ``(kind, window_start, window_end, reports)`` with a row for each ``closed`` window, one for
+    each window still ``open`` in the query's state, and one for all reports ``dropped_late``.
+    ``raw`` is everything the stream has read; its reports with a readable time are the sum.
+    """
+    spark = raw.sparkSession
+    closed = spark.read.schema(WINDOW_SCHEMA).parquet(output_path).select(F.lit("closed").alias("kind"), "*")
+    state = spark.read.format("statestore").load(checkpoint)
+    still_open = state.select(F.lit("open").alias("kind"), "key.window.start", "key.window.end", F.col("value.count"))
+    windows = closed.union(still_open)
+    readable = raw.select(F.count(event_time(F.col("timestamp"))).alias("readable"))
+    counted = windows.agg(F.coalesce(F.sum("reports"), F.lit(0)).alias("counted"))
+    none = F.lit(None).cast("timestamp")
+    dropped = readable.join(F.broadcast(counted)).select(F.lit("dropped_late"), none, none, F.expr("readable - counted"))  # one row each
+    return windows.union(dropped)

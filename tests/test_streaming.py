@@ -82,14 +82,31 @@ def test_top_statuses_stream(spark):
 
 def test_windowed_counts_drop_late_rows(spark):
     base = tempfile.mkdtemp()
-    write_batches(spark, f"{base}/in", BATCHES)
-    dropped = stream.run_windowed_report_counts(
-        spark, f"{base}/in/*", f"{base}/out", f"{base}/state", f"{base}/ck", 3600, 3600, max_files_per_trigger=1
-    )
+    late = [("2024-01-01 23:30:00", 10003, 1, 1.0, 1.0, 12.0, 1.0, 1, 0)]
+    write_batches(spark, f"{base}/in", [*BATCHES, late])
+    log = stream.read_raw_log_stream(spark, f"{base}/in/*", max_files_per_trigger=1)
+    stream.start_windowed_report_counts(log, f"{base}/out", f"{base}/ck", 3600, 3600, available_now=True).awaitTermination()
     windows = {(str(r.window_start), r.reports) for r in spark.read.parquet(f"{base}/out").collect()}
-    # 2024-01-01 23:00 arrives after the watermark reached 2024-01-02 07:00.
-    assert dropped == 1
     assert ("2024-01-01 00:00:00", 2) in windows
+    balance = stream.windowed_report_balance(all_rows(spark).unionByName(spark.createDataFrame(late, RAW_LOG_SCHEMA)), f"{base}/out", f"{base}/ck").collect()
+    assert {(r.kind, str(r.window_start), r.reports) for r in balance} == {
+        ("closed", "2024-01-01 00:00:00", 2),
+        ("closed", "2024-01-01 23:00:00", 1),  # arrived in the batch that closes its window
+        ("open", "2024-01-02 08:00:00", 1),
+        ("open", "2024-01-02 09:00:00", 1),
+        ("dropped_late", "None", 1),
+    }
+
+
+def test_vessel_day_over_more_stations_than_a_mask_holds(spark):
+    base = tempfile.mkdtemp()
+    rows = [("2024-01-01 00:00:00", s, v, 1.0, 1.0, 1.0, 1.0, 1, 0) for v in (1, 2) for s in range(70 - (v == 2))]
+    write_batches(spark, f"{base}/in", [rows[:60], rows[60:]])
+    log = stream.read_log_stream(spark, f"{base}/in/*", max_files_per_trigger=1)
+    stream.start_vessel_days_at_stations(log, f"{base}/out", f"{base}/ck", range(70), available_now=True).awaitTermination()
+    assert [r.mmsi for r in spark.read.parquet(f"{base}/out").collect()] == [1]
+    batch = vessel_days.vessel_days_at_stations(with_day(spark.createDataFrame(rows, RAW_LOG_SCHEMA)), range(70))
+    assert [r.mmsi for r in batch.collect()] == [1]
 
 
 def test_jaccard_stream_equals_batch(spark):

@@ -49,8 +49,7 @@ def test_matches_brute_force(spark):
     raw = raw_positions(spark, os.path.join(data_root(), "sf0.01"))
     from pyspark.sql import functions as F
 
-    from portolan.functions.dates import written_day
-    from portolan.streaming.positions import event_time
+    from portolan.functions.dates import event_time, written_day
 
     fixes = raw.select(
         "mmsi", written_day("timestamp").alias("day"), F.date_trunc("second", event_time(F.col("timestamp"))).alias("at"),

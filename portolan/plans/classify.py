@@ -65,8 +65,8 @@ def sum_of(category: Column | str) -> Column:
 def with_categories(docs: DataFrame, constants: DataFrame) -> DataFrame:
     """``docs`` with all rows of ``constants`` (one per category) as array ``model``, in order of category."""
     others = [c for c in constants.columns if c != "category"]
-    model = constants.agg(F.sort_array(F.collect_list(F.struct("category", *others))).alias("model"))
-    return docs.join(F.broadcast(model))  # one row
+    model = constants.agg(F.sort_array(F.collect_list(F.struct("category", *others))))
+    return docs.withColumn("model", model.scalar())
 
 
 def category_naive_bayes(lines: DataFrame, doc_category: DataFrame, training_file: str = TRAINING_VECTOR_FILE) -> DataFrame:

@@ -12,22 +12,19 @@ merge interrupted before its commit marker is simply redone by the next merge.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.plans.traffic import daily_station_counts
 from portolan.session import shared_folder
 from portolan.sources.text_lines import VECTOR_FILES, parse_vector_lines, vector_lines
+from portolan.streaming.versions import read_if_stored
 
 VERSION = "v"
 
 
 def _latest_version(spark: SparkSession, store: str) -> int | None:
-    try:
-        merged = spark.read.parquet(f"{store}/merged")
-    except AnalysisException:  # an empty store
-        return None
+    merged = read_if_stored(spark, f"{store}/merged", f"slice_id string, {VERSION} int")
     return merged.agg(F.max(VERSION)).first()[0]
 
 
@@ -87,14 +84,12 @@ def merge_term_doc_frequency(store: str, file_lines: DataFrame, file_id: str) ->
         return read_store(spark, store)
     pairs = parse_vector_lines(file_lines).where(F.col("doc_id").isNotNull() & F.col("term_id").isNotNull())
     fresh = pairs.select("doc_id", "term_id").distinct()
-    try:
-        seen_docs = spark.read.parquet(f"{store}/docs").where(F.col("file_id") != file_id).select("doc_id")
-        seen_pairs = spark.read.parquet(f"{store}/pairs").where(F.col("file_id") != file_id).select("doc_id", "term_id")
-        again = fresh.select("doc_id").distinct().join(seen_docs, "doc_id", "left_semi")
-        known = seen_pairs.join(again, "doc_id", "left_semi")
-        fresh = fresh.join(known, ["doc_id", "term_id"], "left_anti")
-    except AnalysisException:  # the first file
-        pass
+    others = F.col("file_id") != file_id
+    seen_docs = read_if_stored(spark, f"{store}/docs", "doc_id string, file_id string").where(others).select("doc_id")
+    seen_pairs = read_if_stored(spark, f"{store}/pairs", "doc_id string, term_id string, file_id string").where(others)
+    again = fresh.select("doc_id").distinct().join(seen_docs, "doc_id", "left_semi")
+    known = seen_pairs.select("doc_id", "term_id").join(again, "doc_id", "left_semi")
+    fresh = fresh.join(known, ["doc_id", "term_id"], "left_anti")
     fresh.write.mode("overwrite").parquet(f"{store}/pairs/file_id={file_id}")
     added = spark.read.parquet(f"{store}/pairs/file_id={file_id}")
     parse_vector_lines(file_lines).select("doc_id").where(F.col("doc_id").isNotNull()).distinct().write.mode(

@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 VERSION_COLUMN = "batch"
 
 
-def previous_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of the newest stored version older than ``batch_id`` (empty if none)."""
+def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing has been stored yet."""
     try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:  # nothing stored yet
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    older = stored.where(F.col(VERSION_COLUMN) < batch_id)
+
+
+def previous_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows of the newest stored version older than ``batch_id`` (empty if none)."""
+    older = read_if_stored(spark, path, f"{schema}, {VERSION_COLUMN} long").where(F.col(VERSION_COLUMN) < batch_id)
     latest = older.agg(F.max(VERSION_COLUMN)).first()[0]
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return older.where(F.col(VERSION_COLUMN) == latest).drop(VERSION_COLUMN)
+    return older.where(F.col(VERSION_COLUMN) == F.lit(latest)).drop(VERSION_COLUMN)
 
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> DataFrame:

@@ -186,7 +186,7 @@ def category_linear_classifier(lines: DataFrame, doc_category: DataFrame, traini
     them. ``theta_c`` lies half way between the mean scores of the two training groups, each
     document being left out of the mean of its own group when it is scored: otherwise small
     categories would have too high a threshold. Only predicted and true categories of a document
-    are emitted for counting.
+    are emitted for counting. Without training documents nothing is predicted.
     """
     docs = document_splits(lines, doc_category, training_file).select("doc_id", "in_training", "in_test", "categories")
     docs = docs.checkpoint(eager=True)

@@ -2,8 +2,8 @@
 
 Every document is measured by simple rules. Failures are counted per host, and each host's
 failure rate is shrunk towards a beta prior fitted to all hosts, so that a host with few pages
-is not condemned for one of them. The verdict goes back to the documents: those of a failing
-host are dropped as soon as they break any rule, not only a base rule.
+is not condemned for one of them. The rate goes back to the documents: on a host that fails more
+than others, the limits for symbols and repeated lines are tighter, and on a better one wider.
 """
 
 from __future__ import annotations
@@ -25,12 +25,14 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Softer limits, which count only against documents of a failing host.
+#: Limits on an ordinary host; others have them multiplied by their leniency.
 MAX_SYMBOL_SHARE = 0.1
 MAX_DUP_LINES = 2
 #: A host fails if even the lower bound of its shrunk failure rate lies above this.
 MAX_HOST_FAILURE_RATE = 0.5
 BOUND_DEVIATIONS = 2.0
+#: However good its host, a document over this many times a limit is dropped.
+MAX_LENIENCY = 2.0
 
 
 def repeats(values: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,18 +118,23 @@ def fails_base() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-def fails_any() -> Column:
-    """A base rule, too many symbols, or too many repeated lines."""
-    symbols = F.col("n_symbols") > MAX_SYMBOL_SHARE * F.col("word_chars")
-    return fails_base() | symbols | (F.col("n_dup_lines") > MAX_DUP_LINES)
+def fails_any(leniency: Column | None = None) -> Column:
+    """A base rule, too many symbols, or too many repeated lines, the last two by ``leniency`` (1 by default)."""
+    leniency = F.lit(1.0) if leniency is None else leniency
+    symbols = F.col("n_symbols") > MAX_SYMBOL_SHARE * leniency * F.col("word_chars")
+    return fails_base() | symbols | (F.col("n_dup_lines") > MAX_DUP_LINES * leniency)
 
 
 def host_verdicts(measured: DataFrame, host: str) -> DataFrame:
-    """``(host, n_docs, failure_rate, host_failed)`` for each host.
+    """``(host, n_docs, failure_rate, host_failed, leniency)`` for each host.
 
     The beta prior has the mean and spread of all hosts' failure rates (method of moments,
     hosts weighted by their documents); with a single host, or with hosts that all fail alike,
     the prior is as strong as a host's documents are on average.
+
+    The leniency is the usual failure rate over the host's own, of which the value within its bounds
+    is taken that lies nearest to the usual one: it is 1 unless the host clearly differs. Where most
+    documents fail, the largest rate that a host may have counts as usual.
     """
     hosts = measured.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("n_docs"), F.count_if(fails_any()).alias("n_failed")
@@ -144,27 +151,31 @@ def host_verdicts(measured: DataFrame, host: str) -> DataFrame:
     weight = F.col("n_docs") + F.col("strength")
     shrunk = (F.col("n_failed") + F.col("mean") * F.col("strength")) / weight
     deviation = F.sqrt(F.col("failure_rate") * (1 - F.col("failure_rate")) / (weight + 1))
+    lower, upper = (F.col("failure_rate") + x * BOUND_DEVIATIONS * deviation for x in (-1, 1))
+    usual = F.least("mean", F.lit(MAX_HOST_FAILURE_RATE))
+    leniency = F.coalesce(F.try_divide(usual, F.greatest(lower, F.least(upper, usual))), F.lit(1.0))
     return (
         hosts.join(F.broadcast(prior))  # one row
         .withColumn("failure_rate", shrunk)
-        .withColumn("host_failed", F.col("failure_rate") - BOUND_DEVIATIONS * deviation > MAX_HOST_FAILURE_RATE)
-        .select("host", "n_docs", "failure_rate", "host_failed")
+        .withColumn("host_failed", lower > MAX_HOST_FAILURE_RATE)
+        .withColumn("leniency", F.least(leniency, F.lit(MAX_LENIENCY)))
+        .select("host", "n_docs", "failure_rate", "host_failed", "leniency")
     )
 
 
 def judge(measured: DataFrame, verdicts: DataFrame, host: str) -> DataFrame:
     """Measured documents with ``base_failed``, their host's ``failure_rate`` and ``kept``.
 
-    A null host is a host of its own. A document is kept unless it fails a base rule, or breaks
-    any rule and its host fails. Columns that already have these names are replaced.
+    A null host is a host of its own. A document is kept unless it breaks a rule, by the limits
+    that hold for its host. Columns that already have these names are replaced.
     """
-    hosts = verdicts.select(F.col("host").alias("_host"), "failure_rate", "host_failed")
-    rows = measured.drop("failure_rate", "host_failed", "base_failed", "kept")
+    hosts = verdicts.select(F.col("host").alias("_host"), "failure_rate", F.col("leniency").alias("_leniency"))
+    rows = measured.drop("failure_rate", "base_failed", "kept")
     return (
         rows.join(hosts, rows[host].eqNullSafe(hosts["_host"]), "left")
         .withColumn("base_failed", fails_base())
-        .withColumn("kept", ~F.col("base_failed") & ~(F.col("host_failed") & fails_any()))
-        .drop("_host", "host_failed")
+        .withColumn("kept", ~fails_any(F.col("_leniency")))
+        .drop("_host", "_leniency")
     )
 
 

@@ -106,6 +106,17 @@ def test_failing_host_takes_its_doubtful_documents_along(spark):
     assert kept == {("bad", 0), ("good", 0), ("good", 90)}
 
 
+def test_broken_documents_fail_on_any_host(spark):
+    fine, some, many = (100, 500, 0, 0, 0), (100, 500, 60, 0, 0), (100, 500, 180, 0, 0)
+    hosts = {"good": [fine] * 990, "usual": [fine] * 900 + [many] * 100, "bad": [fine] * 700 + [many] * 300}
+    rows = [(host, *m) for host, own in hosts.items() for m in [*own, some, many, (100, 500, 0, 5, 0), (100, 500, 30, 0, 0)]]
+    measured = spark.createDataFrame(rows, "host string, " + ", ".join(f"{m} long" for m in quality.MEASURES))
+    verdicts = quality.host_verdicts(measured, "host")
+    assert verdicts.where("host_failed").count() == 0
+    kept = {(r.host, r.n_symbols, r.n_dup_lines) for r in quality.judge(measured, verdicts, "host").where("kept").collect()}
+    assert kept == {("good", 0, 0), ("good", 30, 0), ("good", 60, 0), ("usual", 0, 0), ("usual", 30, 0), ("bad", 0, 0)}
+
+
 def test_warc_records(spark):
     page = "<title>A &amp; B</title><script>x<p></script><p title='>'>One<br>two</p><a href=\"/l\">link</a><!-- no -->"
     message = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n{page}"

@@ -3,7 +3,8 @@
 A token budget is handed down the tree by weight. Where a branch has too little text even when it
 is repeated as often as allowed, its siblings take over what it lacks; only what a whole branch
 cannot use goes to the siblings of its parent. Each source then supplies whole passes over its
-documents and the beginning of one more, every pass in its own seeded order.
+documents and the beginning of one more, every pass in its own seeded order. What is too little for
+a source's next document goes on to the next source of the branch, so that small sources count too.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from portolan.llm.storage import stored
 
 LEVELS = ["domain", "lang", "source"]
-#: Target weights by path from the root. Children without one share what is left over by their size.
+#: Target weights by path from the root. Children without one get their share of the branch's tokens
+#: first; the weights divide the remainder.
 WEIGHTS = {
     ("crawl",): 0.3,
     ("curated",): 0.7,
@@ -66,9 +68,9 @@ def budgets(supply: dict[tuple, int], weights: dict[tuple, float], total: float,
         for leaf in leaves:
             children.setdefault(leaf[: depth + 1], []).append(leaf)
         sizes = [sum(supply[x] for x in below) for below in children.values()]
-        rest = [s for c, s in zip(children, sizes, strict=True) if c not in weights]
-        left = max(0.0, 1 - sum(weights.get(c, 0) for c in children)) if len(rest) < len(sizes) else 1.0
-        wanted = [weights[c] if c in weights else left * s / max(sum(rest), 1) for c, s in zip(children, sizes, strict=True)]
+        listed = sum(weights.get(c, 0) for c in children)
+        scale = sum(s for c, s in zip(children, sizes, strict=True) if c in weights) / sum(sizes) / (listed or 1)
+        wanted = [weights[c] * scale if c in weights else s / sum(sizes) for c, s in zip(children, sizes, strict=True)]
         for (child, below), part in zip(children.items(), fill(budget, wanted, [s * max_epochs for s in sizes]), strict=True):
             hand_down(child, below, part)
 
@@ -77,6 +79,25 @@ def budgets(supply: dict[tuple, int], weights: dict[tuple, float], total: float,
     return out
 
 
+def last_cuts(plan: list[tuple], stops: dict[tuple, tuple], max_epochs: float) -> list[tuple]:
+    """``(*leaf, passes, cut)`` for each ``(*leaf, passes, rest)``: the key at which its last pass ends, or None.
+
+    ``stops`` has for each leaf the last key within its rest and the tokens up to there, and the next
+    key and the tokens up to that. Tokens left over by a leaf go to the following ones of its branch.
+    """
+    out, branch, spare = [], None, 0
+    for *leaf, passes, rest in sorted(plan):
+        if leaf[:-1] != branch:
+            branch, spare = leaf[:-1], 0
+        cut, used, following, reached = stops[tuple(leaf)]
+        spare += rest - (used or 0)
+        if following is not None and passes < max_epochs and reached - (used or 0) <= spare + 1e-6:
+            spare -= reached - (used or 0)
+            cut = following
+        out.append((*leaf, passes, cut))
+    return out
+
+
 def word_count(text: str = "text") -> Column:
     return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
@@ -100,7 +121,7 @@ def mix(
 
     A document appears once for each pass that takes it. ``total_tokens`` is by default what the
     corpus has; tokens are words. The last pass over a source stops before the document that would
-    exceed its budget. A null level is a branch named ``''``. Texts without words are never taken.
+    exceed its budget and what the sources before it in the branch have left over. A null level is a branch named ``''``. Texts without words are never taken.
     Rows that repeat an id are taken together. The tree has one leaf for each combination of
     levels in the data; it is held by the calling process.
     """
@@ -109,22 +130,23 @@ def mix(
     rows = stored(docs.select(F.col(doc_id).alias("_id"), *keys, word_count(text).alias("n")).where("n > 0"), "mixing-tokens")
     supply = {tuple(r)[:-1]: r[-1] for r in rows.groupBy(*names).agg(F.sum("n")).collect()}
     total = sum(supply.values()) if total_tokens is None else total_tokens
-    plan = [(*leaf, int(b // supply[leaf]), int(b % supply[leaf])) for leaf, b in budgets(supply, weights, total, max_epochs).items()]
-    schema = ", ".join([*(f"{n} string" for n in names), "passes int", "rest long"])
-    plan = F.broadcast(docs.sparkSession.createDataFrame(plan, schema))
+    plan = [(*leaf, int(b // supply[leaf]), round(float(b % supply[leaf]), 6)) for leaf, b in budgets(supply, weights, total, max_epochs).items()]
+    schema = ", ".join([*(f"{n} string" for n in names), "passes int", "rest double"])
+    planned = F.broadcast(docs.sparkSession.createDataFrame(plan, schema))
 
     # Where the last pass stops: running sums over parts of each order, then within the parts.
-    last = rows.join(plan, names).withColumn("key", order_key(F.col("passes"), "_id", seed))
+    last = rows.join(planned, names).withColumn("key", order_key(F.col("passes"), "_id", seed))
     last = last.withColumn("part", F.shiftright("key", PART_SHIFT))
     earlier = Window.partitionBy(*names).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = last.groupBy(*names, "part").agg(F.sum("n").alias("sum"))
     parts = parts.select(*names, "part", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
     within = F.sum("n").over(Window.partitionBy(*names, "part").orderBy("key"))
     sums = last.withColumn("within", within).join(parts, [*names, "part"])
-    cuts = sums.where("before + within <= rest").groupBy(*names).agg(F.max("key").alias("cut"))
-    cuts = {tuple(r)[:-1]: r[-1] for r in cuts.collect()}
-    taken = [(*leaf, passes, cuts.get(tuple(leaf))) for *leaf, passes, _ in plan.collect()]
-    taken = docs.sparkSession.createDataFrame(taken, schema.replace("rest", "cut"))
+    reached = F.col("before") + F.col("within")
+    fits = reached <= F.col("rest")
+    stops = [f(F.when(c, x)) for f, c in ((F.max, fits), (F.min, ~fits)) for x in (F.col("key"), reached)]
+    stops = {tuple(r)[:-4]: tuple(r)[-4:] for r in sums.groupBy(*names).agg(*stops).collect()}
+    taken = docs.sparkSession.createDataFrame(last_cuts(plan, stops, max_epochs), schema.replace("rest double", "cut long"))
 
     kept = [c for c in docs.columns if c not in ("n_tokens", "epoch")]
     placed = docs.select(*kept, word_count(text).alias("n_tokens"), *keys).where("n_tokens > 0").join(F.broadcast(taken), names)

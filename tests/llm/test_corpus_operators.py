@@ -196,6 +196,19 @@ def test_mixing_fills_from_siblings_first():
     assert mixing.budgets({}, weights, 10, 1) == {}
 
 
+def test_mixing_gives_unlisted_languages_their_share(spark):
+    supply = {("curated", lang, "a"): 100 for lang in ("", "en", "de", "fr", "es", "it")}
+    found = mixing.budgets(supply, mixing.WEIGHTS, 300, 3)
+    assert [found["curated", lang, "a"] for lang in ("", "it", "en", "de")] == pytest.approx([50, 50, 120, 30])
+    rows = [(i, lang, source, "some words") for i, (lang, source) in enumerate([(x, y) for x in (None, "it", "en", "de") for y in ("src0", "src1")] * 50)]
+    taken = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string"))
+    assert {(r.lang, r.source) for r in taken.collect()} == {(r[1], r[2]) for r in rows}
+    rows = [(i, lang, f"src{i % 20 + 1}", "some words") for i, lang in enumerate([None] * 20 + ["en"] * 400 + ["de"] * 400)]
+    rows += [(1000 + i, "en", "src0", "some words") for i in range(300)]
+    taken = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string"))
+    assert taken.where("lang IS NULL").count() == 19  # 20 of 820 curated documents, whose budget is 784
+
+
 def test_mixing_takes_passes_within_budget(docs, no_docs, rows):
     found = mixing.mix(docs, ["lang", "source"], {("en",): 0.8, ("de",): 0.1, ("",): 0.1}, total_tokens=4000).collect()
     taken = Counter()

@@ -49,9 +49,8 @@ def deduplicate(docs: DataFrame, table: str, doc_id: str = "doc_id", text: str =
 
     Returns ``doc_id``, ``digest`` (SHA-256 of the unchanged text; null counts as empty),
     ``keep_id``, ``group_size`` (rows of ``docs`` with this text) and ``kept``. Of equal texts the
-    one already in the index stays, or else the one with the largest id. Repeated rows with the
-    same id and text are one document and stay or go together; null ids stay only where a text
-    has no other.
+    one already in the index stays, or else the one with the largest id; of rows that repeat both
+    id and text, one. Null ids stay only where a text has no other.
     """
     spark = docs.sparkSession
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("digest")), "text-digests")
@@ -59,9 +58,14 @@ def deduplicate(docs: DataFrame, table: str, doc_id: str = "doc_id", text: str =
     groups = stored(groups, "text-groups")
     append_new(spark, table, groups)
     verdicts = stored(groups.drop("keep_id").hint("merge").join(spark.table(table), "digest"), "text-verdicts")
-    return join_groups(rows, verdicts, "digest", "group_size").withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    )
+    found = join_groups(rows, verdicts, "digest", "group_size")
+    found = stored(found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))), "row-verdicts")
+
+    # Rows that repeat id and text are alike here, so they are counted and written out again.
+    several = F.col("kept") & (F.col("group_size") > 1)
+    alike = found.where(several).groupBy(*found.columns).agg(F.count("*").alias("n"))
+    alike = alike.withColumn("n", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).withColumn("kept", F.col("n") == 1)
+    return found.where(~several).unionByName(alike.drop("n"))
 
 
 def deduplicate_afresh(docs: DataFrame) -> DataFrame:
@@ -82,10 +86,18 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents of which no other with the same text stays, with all their columns.
+    """One document of each text, with all its columns.
 
-    Dropped rows are known by id and text, so another text under the same id stays.
+    Dropped rows are known by id and text, so another text under the same id stays. Of rows that
+    repeat both, any one stays.
     """
-    dropped = deduplicate_afresh(docs).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    repeated = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_repeated")
+    dropped = deduplicate_afresh(docs).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), repeated)
     dropped = stored(dropped, "dropped-copies")  # its size on disk decides whether it is broadcast
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & (text_digest("text") == F.col("_digest")), "left_anti")
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_digest("text") == F.col("_digest"))
+    single = docs.join(dropped, same, "left_anti")
+    again = dropped.where("_repeated")
+    if again.isEmpty():
+        return single
+    copies = docs.join(again, same, "left_semi").withColumn("_digest", text_digest("text"))
+    return single.union(copies.dropDuplicates(["doc_id", "_digest"]).drop("_digest"))

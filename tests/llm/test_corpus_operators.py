@@ -290,3 +290,12 @@ def test_dropping_copies_spares_other_texts_under_the_same_id(spark):
     assert sorted(exact, key=repr) == sorted([r for r in rows if r not in [(5, long), (None, long)]], key=repr)
     near = [tuple(r) for r in similar.drop_near_duplicates(docs.where("doc_id IS NOT NULL")).collect()]
     assert sorted(near, key=repr) == sorted([(5, "another text"), (3, long + " end"), (7, None)], key=repr)
+
+
+def test_one_row_stays_of_a_document_delivered_twice(spark):
+    rows = [(5, "one text", "a"), (5, "one text", "b"), (5, "one text", "b"), (4, "one text", "a"), (5, "other", "a"), (None, "no id", "a"), (None, "no id", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    wanted = [(5, "one text"), (5, "other"), (None, "no id")]
+    assert sorted(((r.doc_id, r.text) for r in dedup.drop_exact_duplicates(docs).collect()), key=repr) == sorted(wanted, key=repr)
+    verdicts = dedup.deduplicate_afresh(docs).collect()
+    assert len(verdicts) == len(rows) and sum(r.kept for r in verdicts) == len(wanted)

@@ -7,8 +7,11 @@ memory needed beside the texts does not depend on how long a single text is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
 #: Texts that a task works on at a time, whatever the size of the batches it gets.
@@ -34,6 +37,17 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def byte_slices(batch: pa.RecordBatch, text: str, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in slices with at most so many bytes of text, or with a single row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        end = max(int(np.searchsorted(ends, before + most, "right")), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the offsets of its texts; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -47,11 +61,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last-plus-one byte of each word, and for each text the number of words before it."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last-plus-one byte of each word, and for each text the number of words before it.
+
+    ``between`` says for each of the 256 bytes whether it separates words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     edge[[0, -1]] = True

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portolan.llm.words import spans
+from portolan.llm.words import byte_slices, spans
 
 LEXICON_WORDS = 100_000
 LEXICON_WORD_BYTES = 64
@@ -375,8 +375,7 @@ def encode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary, Lexicon(SparkFiles.get(name), parts))
         for whole in batches:
-            for start in range(0, len(whole), SLICE_ROWS):
-                batch = whole.slice(start, SLICE_ROWS)
+            for batch in byte_slices(whole, text):
                 yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), encoder.encode(batch[text])], [*kept, ids])
 
     kept = [c for c in (docs.columns if keep is None else keep) if c != ids]

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.llm.filters import without
 from portolan.llm.skew import join_groups
 from portolan.llm.storage import stored
 from portolan.session import shared_folder
@@ -93,9 +94,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     repeated = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_repeated")
     dropped = deduplicate_afresh(docs).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), repeated)
-    dropped = stored(dropped, "dropped-copies")  # its size on disk decides whether it is broadcast
+    dropped = stored(dropped, "dropped-copies")
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_digest("text") == F.col("_digest"))
-    single = docs.join(dropped, same, "left_anti")
+    single = without(docs, dropped, F.col("doc_id"), "_id", same)
     again = dropped.where("_repeated")
     if again.isEmpty():
         return single

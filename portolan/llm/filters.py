@@ -52,3 +52,12 @@ def may_be_among(value: Column, keys: DataFrame, key: str) -> Column:
     asked = F.pmod(F.xxhash64(value), F.lit(bits))
     cell = F.get(row.select("cells.marks").scalar(), F.shiftright(asked, 6).cast("int"))
     return F.getbit(cell, F.pmod(asked, F.lit(64)).cast("int")) == 1
+
+
+def without(rows: DataFrame, dropped: DataFrame, value: Column, key: str, same: Column) -> DataFrame:
+    """``rows`` but for those that are the ``same`` as one of ``dropped``, a stored table.
+
+    Only rows whose ``value`` may be in column ``key`` of ``dropped`` are shuffled for the comparison.
+    """
+    asked = may_be_among(value, dropped, key)
+    return rows.where(~asked).union(rows.where(asked).join(dropped, same, "left_anti"))

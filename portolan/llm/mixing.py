@@ -155,8 +155,8 @@ def mix(
     return placed.where(passes > 0).select(*kept, "n_tokens", F.explode(F.sequence(F.lit(0), passes - 1)).alias("epoch"))
 
 
-def with_domain(docs: DataFrame) -> DataFrame:
-    domain = F.when(F.col("source").isin(CRAWL_SOURCES), "crawl").otherwise("curated")
+def with_domain(docs: DataFrame, source: str = "source") -> DataFrame:
+    domain = F.when(F.col(source).isin(CRAWL_SOURCES), "crawl").otherwise("curated")
     return docs.withColumn("domain", domain)
 
 
@@ -167,5 +167,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The training mix with the columns of ``docs``."""
-    return mix(with_domain(docs)).select(*docs.columns)
+    """The training mix with the columns of ``docs``, whatever their names."""
+    own = docs.toDF(*(f"_own_{c}" for c in docs.columns))
+    levels = ["domain", "_own_lang", "_own_source"]
+    mixed = mix(with_domain(own, "_own_source"), levels, doc_id="_own_doc_id", text="_own_text")
+    return mixed.select(*own.columns).toDF(*docs.columns)

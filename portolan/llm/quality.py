@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portolan.llm.storage import stored
-from portolan.llm.words import SLICE_ROWS, hash_spans, mix, text_bytes, word_spans
+from portolan.llm.words import byte_slices, hash_spans, mix, text_bytes, word_spans
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -104,8 +104,7 @@ def with_measures(docs: DataFrame, text: str = "text", keep: list[str] | None =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, len(whole), SLICE_ROWS):
-                batch = whole.slice(start, SLICE_ROWS)
+            for batch in byte_slices(whole, text):
                 found = [pa.array(np.asarray(x, np.int64)) for x in measure_texts(batch[text])]
                 yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *found], [*kept, *MEASURES])
 
@@ -194,7 +193,10 @@ def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
     The texts are measured twice, for the hosts and for the documents, so that they are never
     stored in between. The hosts' verdicts are stored: by their size on disk Spark decides whether
-    to broadcast them, and then no text is shuffled.
+    to broadcast them, and then no text is shuffled. Null and empty texts have too few words, rows that
+    repeat are judged alike, and columns may have any names besides the text's and the host's.
     """
-    verdicts = stored(host_verdicts(with_measures(docs, keep=[host]), host), "host-verdicts")
-    return judge(with_measures(docs), verdicts, host).where("kept").select(*docs.columns)
+    own = docs.toDF(*(f"_own_{c}" for c in docs.columns))  # else a measure could have the name of a column
+    text, host = "_own_text", f"_own_{host}"
+    verdicts = stored(host_verdicts(with_measures(own, text, keep=[host]), host), "host-verdicts")
+    return judge(with_measures(own, text), verdicts, host).where("kept").select(*own.columns).toDF(*docs.columns)

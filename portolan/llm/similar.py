@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.llm.filters import without
 from portolan.llm.skew import join_groups
 from portolan.llm.storage import stored
-from portolan.llm.words import SLICE_ROWS, mix, spans, word_hashes
+from portolan.llm.words import byte_slices, mix, spans, word_hashes
 from portolan.operators.components import connected_components
 from portolan.operators.joins import broadcast_if_bounded
 
@@ -74,8 +75,7 @@ def with_sets(docs: DataFrame, doc_id: str, text: str, words: int, low_only: boo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, len(whole), SLICE_ROWS):
-                batch = whole.slice(start, SLICE_ROWS)
+            for batch in byte_slices(whole, text):
                 grams, bounds = ngram_sets(batch[1], words)
                 sizes, ids = np.diff(bounds), set_ids(grams, bounds)
                 taken = sizes
@@ -238,4 +238,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     found = similar_documents(docs.select(key.alias("key"), "text"), "key")
     dropped = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("_key")), "dropped-near-copies")
-    return docs.join(dropped, key == F.col("_key"), "left_anti")
+    return without(docs, dropped, key, "_key", key == F.col("_key"))

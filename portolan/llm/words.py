@@ -37,7 +37,7 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
-def byte_slices(batch: pa.RecordBatch, text: str, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def byte_slices(batch: pa.RecordBatch, text: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in slices with at most so many bytes of text, or with a single row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0

@@ -122,7 +122,8 @@ def drop_shared_lines(
 
     loses = may_be_among(F.col("doc_id"), shared, "doc_id")  # the texts of all others stay where they are
     same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    changed = rows.where(loses).join(shared.withColumnRenamed("doc_id", "_id"), same, "left").drop("_id")
+    # What documents lose grows with them, so it is never broadcast.
+    changed = rows.where(loses).hint("merge").join(shared.withColumnRenamed("doc_id", "_id"), same, "left").drop("_id")
     unchanged = rows.where(~loses).withColumn("digests", F.lit(None).cast("array<binary>"))
     return changed.unionByName(unchanged).mapInArrow(run, f"{id_type}, text string, n_lines long, n_dropped long")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import event_time, written_day
+from portolan.functions.sphere import great_circle
 from portolan.sources.positions import raw_positions
 
 # Mean Earth radius in nautical miles, for great-circle distances.
@@ -14,12 +15,7 @@ EARTH_RADIUS_NM = 3440.065
 
 def haversine_nm(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column) -> F.Column:
     """Great-circle distance in nautical miles between two points given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
-    root = F.sqrt(F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2))
-    # Clamp rounding above 1; unlike least(), this keeps a NULL point NULL.
-    clamped = F.when(root > 1.0, F.lit(1.0)).otherwise(root)
-    return F.lit(2 * EARTH_RADIUS_NM) * F.asin(clamped)
+    return great_circle(lon1, lat1, lon2, lat2, EARTH_RADIUS_NM)
 
 
 def vessel_fixes(raw: DataFrame) -> DataFrame:

@@ -37,3 +37,11 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the checkpoint folder for one run of ``purpose``."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the checkpoint folder in which ``job`` keeps its output for ``source``.
+
+    It is the same on every run, so that a rerun replaces what an earlier run has written.
+    """
+    return f"{checkpoint_dir(spark)}/{job}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}"

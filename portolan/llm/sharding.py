@@ -5,9 +5,10 @@ The smallest capacity with which the ordered groups fit the shards is found by b
 each candidate is checked by filling shard after shard as far as it goes, and the shards are cut
 where the check of the smallest one cuts. A group larger than the capacity has a shard alone.
 
-The search runs on sums over fingerprint ranges. It starts with coarse ranges and splits only
-those in which a cut can fall, until these are single groups: the result is exact, and the
-calling process never holds more than some ten thousand sums, however many groups there are.
+The search runs on sums over fingerprint ranges. It starts with coarse ranges, splits those that hold
+far more than most until large groups stand alone, and then only those in which a cut can fall, until
+these are single groups. So the result is exact, and the calling process holds some ten thousand sums
+however many groups there are.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,23 +27,34 @@ SHARDS = 24
 #: Ranges at first are 2 ** FIRST_SHIFT fingerprints wide; each step splits them by 2 ** STEP.
 FIRST_SHIFT = 50
 STEP = 7
+#: A range is large if it holds more than one part in this many of what a shard holds on average.
+LARGE_PART = 128
 #: Parts of a shard that are numbered side by side.
 SLOT_PARTS = 1024
 
 
+class Range(NamedTuple):
+    """Groups whose fingerprints have all but the last ``shift`` bits in common."""
+
+    first: int
+    size: int
+    single: bool
+    shift: int
+
+
 class Ranges:
-    """Ordered fingerprint ranges: first fingerprint, size, and whether it is a single group."""
+    """Fingerprint ranges in order."""
 
-    def __init__(self, rows: list[tuple[int, int, bool]]):
+    def __init__(self, rows: list[Range]):
         self.rows = sorted(rows)
-        self.ends = [0, *accumulate(size for _, size, _ in self.rows)]
+        self.ends = [0, *accumulate(r.size for r in self.rows)]
 
     def fill(self, capacity: int, shards: int) -> tuple[list[int], bool]:
         """Where each shard ends if no range is split, and whether all ranges fit."""
         at, cuts = 0, []
         for _ in range(shards):
             reach = bisect_right(self.ends, self.ends[at] + capacity) - 1
-            if reach == at < len(self.rows) and self.rows[at][2]:
+            if reach == at < len(self.rows) and self.rows[at].single:
                 reach += 1
             at = reach
             cuts.append(at)
@@ -53,7 +66,7 @@ class Ranges:
         for _ in range(shards):
             reach = min(at + capacity, total)
             k = bisect_right(self.ends, reach) - 1
-            if k < len(self.rows) and self.rows[k][2]:
+            if k < len(self.rows) and self.rows[k].single:
                 reach = self.ends[k] if self.ends[k] > at else self.ends[k + 1]
             at = reach
             cuts.append(min(bisect_right(self.ends, at) - 1, len(self.rows)))
@@ -70,37 +83,32 @@ class Ranges:
         return low
 
     def open_ranges(self, shards: int) -> set[int]:
-        """Ranges of several groups in which a cut of the best partition can fall."""
+        """Ranges of several groups that are large, or else those in which a cut of the best partition can fall."""
+        large = {k for k, r in enumerate(self.rows) if not r.single and r.size * shards * LARGE_PART > self.ends[-1]}
+        if large:
+            return large
         least, most = self.smallest(self.pour, shards), self.smallest(self.fill, shards)
         windows = zip(self.fill(least, shards)[0], self.pour(most, shards)[0], strict=True)
-        return {k for a, b in windows for k in range(a, min(b + 1, len(self.rows))) if not self.rows[k][2]}
+        return {k for a, b in windows for k in range(a, min(b + 1, len(self.rows))) if not self.rows[k].single}
 
 
 def cut_keys(groups: DataFrame, shards: int) -> list[int]:
     """The fingerprints at which new shards begin. ``groups`` has ``key`` and ``size``."""
 
-    def sums(rows: DataFrame, shift: int) -> list[tuple[int, int, bool]]:
+    def sums(rows: DataFrame, shift: int) -> list[Range]:
         part = F.shiftright("key", shift)
         found = rows.groupBy(part.alias("part")).agg(F.min("key"), F.sum("size"), F.count("*")).collect()
-        return [(first, size, n == 1) for _, first, size, n in found]
+        return [Range(first, size, n == 1, shift) for _, first, size, n in found]
 
-    shift = FIRST_SHIFT
-    ranges = Ranges(sums(groups, shift))
+    ranges = Ranges(sums(groups, FIRST_SHIFT))
     while split := ranges.open_ranges(shards):
-        rows = ranges.rows
-        within = []
-        for k in sorted(split):  # neighbours become one condition
-            end = rows[k + 1][0] if k + 1 < len(rows) else None
-            if within and within[-1][1] == rows[k][0]:
-                within[-1][1] = end
-            else:
-                within.append([rows[k][0], end])
-        key = F.col("key")
-        where = reduce(Column.__or__, ((key >= a) & (F.lit(True) if b is None else key < b) for a, b in within))
-        shift = max(shift - STEP, 0)
-        ranges = Ranges([r for k, r in enumerate(rows) if k not in split] + sums(groups.where(where), shift))
+        rows = [r for k, r in enumerate(ranges.rows) if k not in split]
+        for shift in {ranges.rows[k].shift for k in split}:
+            parts = [ranges.rows[k].first >> shift for k in split if ranges.rows[k].shift == shift]
+            rows += sums(groups.where(F.shiftright("key", shift).isin(parts)), max(shift - STEP, 0))
+        ranges = Ranges(rows)
     cuts, _ = ranges.fill(ranges.smallest(ranges.fill, shards), shards)
-    return [ranges.rows[k][0] for k in cuts if k < len(ranges.rows)]
+    return [ranges.rows[k].first for k in cuts if k < len(ranges.rows)]
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm.filters import filter_array, filter_bits, is_marked, marked_cells
 from portolan.llm.storage import stored
-from portolan.llm.words import FACTOR, LOWER, byte_slices, hash_spans, mix, spans, text_bytes, word_spans
+from portolan.llm.words import FACTOR, LOWER, byte_slices, hash_spans, mix, text_bytes, word_spans
 
 MAX_WORDS = 5
 MIN_COUNT = 100
@@ -63,7 +63,7 @@ class Slice:
     def text(self) -> pa.DictionaryArray:
         lengths = self.ends - self.starts
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-        letters = self.data[spans(self.starts, lengths)]
+        letters = self.data[~SEPARATES[self.data]]
         words = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(letters))
         return words.cast(pa.string()).dictionary_encode()
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm.words import LOWER, SLICE_ROWS, hash_spans, mix, text_bytes, word_spans
+from portolan.llm.storage import stored
+from portolan.llm.words import LOWER, byte_slices, hash_spans, mix, text_bytes, word_spans
 
 #: Terms of each list can stand in for each other in a sentence.
 IDENTITY_TERMS = [
@@ -128,14 +129,18 @@ def fit(toxic: np.ndarray, inputs: np.ndarray, changes: np.ndarray) -> tuple[np.
     return weights[:-1], float(weights[-1])
 
 
-def train(labelled: DataFrame, terms: list[list[str]] = IDENTITY_TERMS, rows: int = TRAINING_ROWS) -> Model:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1), at most ``rows`` of its rows.
+def train(docs: DataFrame, labels: DataFrame, terms: list[list[str]] = IDENTITY_TERMS, rows: int = TRAINING_ROWS) -> Model:
+    """Learn from the texts of ``docs`` (``doc_id``, ``text``) that have ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Rows without a label are left out. Without any row every text gets the score one half.
+    At most ``rows`` labels are used. They are chosen by ids alone, so that no other text is moved.
+    Null labels are left out; of labels with the same id the highest counts. A repeated row is learned
+    from once. Without any row every text gets the score one half.
     """
-    usable = labelled.where("toxic IS NOT NULL")
-    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = usable.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    usable = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "chosen-labels")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
+    sample = stored(sample.select("text", "toxic"), "labelled-texts")
     features, swapper = telling_features(sample), Swapper(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +170,7 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, len(whole), SLICE_ROWS):
-                batch = whole.slice(start, SLICE_ROWS)
+            for batch in byte_slices(whole, text):
                 of_text, at = present(batch[1], model.features)
                 sums = np.bincount(of_text, model.weights[at], len(batch)) + model.bias
                 yield pa.RecordBatch.from_arrays([batch[0], pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], ["doc_id", "score"])
@@ -184,7 +188,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of those not held out."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = train(docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    model = train(docs, labels.where(~held_out(F.col("doc_id"))))
     return score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from portolan.llm import bpe, dedup, maxent, mixing, quality, reputation, sharding, similar, toxicity, warc
@@ -166,6 +167,31 @@ def test_smallest_capacity_against_dynamic_programming(spark):
     assert np.bincount(bins, sizes[order]).max() == best_capacity(sizes[order].tolist(), 6)
 
 
+def test_capacity_with_one_large_group(spark):
+    """A third of all rows in one group, beside many small groups."""
+    rng = np.random.default_rng(2)
+    keys = np.unique(rng.integers(-(2**63), 2**63 - 1, 60_000))
+    sizes = rng.integers(10, 5000, len(keys))
+    sizes[25_000] = sizes.sum() // 2
+    groups = spark.createDataFrame(pd.DataFrame({"key": keys, "size": sizes}))
+    bins = np.searchsorted(sharding.cut_keys(groups, 24), keys, "right")
+    filled = np.bincount(bins, sizes, minlength=24)
+    large = bins[25_000]
+    capacity = np.delete(filled, large).max()
+
+    def fits(capacity: int) -> bool:
+        used, room = 1, capacity
+        for size in sizes.tolist():
+            if size > room:
+                used, room = used + (room < capacity), capacity
+            room -= size
+            if room < 0:  # alone in its shard
+                used, room = used + 1, capacity
+        return used - (room == capacity) <= 24
+
+    assert filled[large] == sizes[25_000] and fits(capacity) and not fits(capacity - 1)
+
+
 def test_language_model(docs, no_docs, rows):
     training = quality.F.col("doc_id") % 5 != 1
     found = {r.doc_id: r for r in maxent.score_texts(docs, training).collect()}
@@ -229,14 +255,14 @@ def test_toxicity_is_indifferent_to_groups(spark):
         words = [*rng.choice([f"w{k}" for k in range(50)], 12), group, *(["blockhead"] if toxic and rng.random() < 0.8 else [])]
         rows.append((i, " ".join(rng.permutation(words)), toxic))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(labelled)
+    model = toxicity.train(labelled, labelled)
     asked = [(1, "w1 women w2"), (2, "w1 men w2"), (3, "w1 Blockhead! w2"), (4, None), (5, "")]
     score = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
     assert abs(score[1] - score[2]) < 0.05 and score[1] < 0.5 < score[3] and score[4] == score[5]
-    unfair = toxicity.train(labelled, terms=[])
+    unfair = toxicity.train(labelled, labelled, terms=[])
     free = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(asked, "doc_id long, text string"), unfair).collect()}
     assert free[1] - free[2] > 0.2
-    nothing = toxicity.train(labelled.limit(0))
+    nothing = toxicity.train(labelled, labelled.limit(0))
     assert {r.score for r in toxicity.score(labelled, nothing).collect()} == {0.5}
 
 

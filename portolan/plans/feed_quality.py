@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portolan.functions.dates import written_day
-from portolan.session import shared_folder
+from portolan.session import job_folder, shared_folder
 from portolan.sources.positions import (
     MEASURE_COLUMNS,
     TYPED_COLUMNS,
@@ -142,16 +142,18 @@ FROM positions
 """
 
 
-def quarantine_invalid_reports(log: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid rows to ``clean_path`` and invalid rows with their reason to
-    ``quarantine_path`` (both Parquet, replacing earlier output) and return the number of
-    rows per reason, read from the small quarantine output."""
+def quarantine_invalid_reports(log: DataFrame, clean_path: str, quarantine_path: str, counts_path: str) -> DataFrame:
+    """Write valid rows to ``clean_path``, invalid rows with their reason to ``quarantine_path``,
+    and the number of rows per reason to ``counts_path`` (all Parquet, replacing earlier output).
+    Returns the counts."""
     tagged = tag_invalid_reports(log)
     write_table(tagged.where(F.col("reason").isNull()).drop("reason"), clean_path)
     write_table(tagged.where(F.col("reason").isNotNull()), quarantine_path, partition_by=["reason"])
     spark = log.sparkSession
     written = spark.read.schema(tagged.schema).parquet(quarantine_path)
-    return written.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    counts = written.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    write_table(counts, counts_path)
+    return spark.read.schema(counts.schema).parquet(counts_path)
 
 
 REPORT_FIELDS = [
@@ -202,11 +204,12 @@ def write_dedup_reports(raw: DataFrame, target: str) -> None:
 
 
 def position_log_ingest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the stored log into a fresh folder under the checkpoint folder and return the
-    written table."""
-    target = shared_folder(spark, "position-log")
-    ingest_position_log(raw_positions(spark, tables_dir), target)
-    return read_ingested_log(spark, target)
+    """Ingest the stored log under the checkpoint folder and return the written table. The number
+    of rows without a day is written beside it, as the table ``undated``."""
+    folder = job_folder(spark, "position-log", tables_dir)
+    undated = ingest_position_log(raw_positions(spark, tables_dir), f"{folder}/log")
+    write_table(spark.createDataFrame([(undated,)], "rows long"), f"{folder}/undated")
+    return read_ingested_log(spark, f"{folder}/log")
 
 
 POSITION_LOG_INGEST_SQL = TYPED_POSITIONS_CTE_SQL + "SELECT * FROM positions"
@@ -217,11 +220,11 @@ def sentinel_value_report_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 
 def quarantine_invalid_reports_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine the stored log into fresh folders under the checkpoint folder and return
-    every row with its reason, read back from the two written tables."""
-    clean = shared_folder(spark, "clean-reports")
-    quarantine = shared_folder(spark, "quarantined-reports")
-    quarantine_invalid_reports(positions(spark, tables_dir), clean, quarantine)
+    """Quarantine the stored log under the checkpoint folder and return every row with its
+    reason, read back from the two written tables."""
+    folder = job_folder(spark, "quarantine", tables_dir)
+    clean, quarantine = f"{folder}/clean", f"{folder}/invalid"
+    quarantine_invalid_reports(positions(spark, tables_dir), clean, quarantine, f"{folder}/counts")
     clean_rows = spark.read.schema(TYPED_LOG_SCHEMA).parquet(clean).select(*TYPED_COLUMNS, F.lit(None).cast("string").alias("reason"))
     tagged = T.StructType([*TYPED_LOG_SCHEMA, T.StructField("reason", T.StringType())])
     bad_rows = spark.read.schema(tagged).parquet(quarantine).select(*TYPED_COLUMNS, "reason")

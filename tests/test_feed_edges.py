@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from portolan.plans.feed_quality import ingest_position_log, quarantine_invalid_reports, read_ingested_log
+from portolan.plans.feed_quality import (
+    ingest_position_log,
+    position_log_ingest_from_tables,
+    quarantine_invalid_reports,
+    read_ingested_log,
+)
 from portolan.plans.traffic import top_statuses
 from portolan.plans.vessel_days import avg_speed_at_stations
+from portolan.session import job_folder
 from portolan.sources.positions import RAW_LOG_SCHEMA, read_raw_log, with_day
 from portolan.sources.sinks import answer_as_csv
 
@@ -19,10 +25,17 @@ def log(spark, *rows):
 
 
 def test_log_without_invalid_reports(spark, tmp_path):
-    counts = quarantine_invalid_reports(with_day(log(spark, VALID)), f"{tmp_path}/clean", f"{tmp_path}/bad")
+    counts = quarantine_invalid_reports(with_day(log(spark, VALID)), f"{tmp_path}/clean", f"{tmp_path}/bad", f"{tmp_path}/counts")
     assert counts.collect() == []
 
 
+def test_counts_are_written_beside_the_tables(spark, tmp_path, odd):
+    quarantine_invalid_reports(with_day(log(spark, VALID, UNDATED, UNDATED)), f"{tmp_path}/clean", f"{tmp_path}/bad", f"{tmp_path}/counts")
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/counts").collect()] == [("no_day", 2)]
+    undated = position_log_ingest_from_tables(spark, odd).where("day IS NULL").count()
+    assert spark.read.parquet(f"{job_folder(spark, 'position-log', odd)}/undated").first().rows == undated > 0
+
+
 def test_ingest_keeps_the_type_of_the_day(spark, tmp_path):
     for name, rows, undated in (("none", [], 0), ("undated", [UNDATED], 1), ("both", [VALID, UNDATED], 1)):
         target = f"{tmp_path}/{name}"

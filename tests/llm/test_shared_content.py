@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from portolan.llm.centroids import cluster_vectors
 from portolan.llm.collocations import SCORE, collocations
 from portolan.llm.filters import may_be_among
+from portolan.llm.mixing import mix_documents
+from portolan.llm.quality import keep_good_documents
 from portolan.llm.shared_lines import drop_shared_lines
 from portolan.llm.storage import stored
 
@@ -117,3 +119,14 @@ def test_filter_finds_all_keys_and_few_others(spark):
     keys = stored(spark.range(0, 50_000, 10), "filter-keys")
     found = {r.id for r in spark.range(50_000).where(may_be_among(F.col("id"), keys, "id")).collect()}
     assert found >= set(range(0, 50_000, 10)) and len(found) < 10_000
+
+
+def test_stages_return_columns_with_clashing_names_unchanged(spark):
+    """Made-up documents whose own columns have the names of measures and of the mix."""
+    names = ["n_words", "kept", "failure_rate", "base_failed", "domain", "n_tokens", "epoch"]
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(60)), "en", f"src{i % 2}", *(f"{n}{i}" for n in names)) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for stage in (keep_good_documents, mix_documents):
+        found = stage(docs)
+        assert found.columns == docs.columns
+        assert {tuple(r) for r in found.collect()} <= set(rows) and found.count() > 10

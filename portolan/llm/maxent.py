@@ -1,10 +1,11 @@
 """A hashed maximum-entropy language model that scores whole texts.
 
-The probability of a token is that of its class given the preceding words, times that of the
-word within its class. The class factor is a softmax over hashed features: the previous word, the
-previous two, and the words two and three places back with anything between. The word factor
-needs no features beyond the word itself, so its maximum-entropy solution is the smoothed share
-of its count. Classes are the few most frequent words, one each, and word endings.
+Words are put into 32 classes of 32 leaves each, by how frequent they are. The probability of a token
+is that of its class given the preceding words, times that of its leaf given the class and the same
+words, times the word's smoothed share of its leaf. The most frequent words have leaves of their own, so
+there the preceding words decide everything. Both softmax layers use hashed features: the previous
+word, and the words two and three places back with anything between. The number of places for features grows with the square root of the number of distinct words, so that the weights of a
+corpus of any size fit a task.
 
 Training reads every training text once, in rounds. In each round the tasks improve a copy of the
 weights on their texts, and the changes are averaged by how often each feature was seen.
@@ -12,25 +13,31 @@ weights on their texts, and the changes are averaged by how often each feature w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.storage import stored
-from portolan.llm.words import LOWER, SLICE_ROWS, hash_spans, mix, text_bytes, word_spans
+from portolan.llm.words import FACTOR, LOWER, byte_slices, hash_spans, mix, text_bytes, word_spans
 
 CLASSES = 32
-OWN_CLASSES = 12
+#: Leaves that words without a travelling count share by their endings; the other leaves go by frequency.
+RARE_LEAVES = 64
 ENDING_BYTES = 2
-FEATURES = 1 << 15  # at most 1 << 16: places are 16-bit numbers, which sort fastest
+#: Places for features, as a multiple of the square root of the number of distinct words.
+FEATURES_PER_ROOT = 256
 ROUNDS = 4
-BATCH_TOKENS = 8192
+BATCH_TOKENS = 4096
 STEP = 0.2
 BLOCK_FEATURES = 1024
+#: Tasks whose changes are averaged first, before these averages are.
+TASKS_TOGETHER = 64
 #: Words whose counts travel with the tasks; those of rarer words are joined.
 FREQUENT_WORDS = 200_000
 #: Distinct words that a task counts before it hands its counts on.
@@ -53,82 +60,115 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @dataclass
-class Classes:
-    """The words that have a class of their own, sorted, END among them."""
-
-    own: np.ndarray
-
-    def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
-        shared = len(self.own) + (endings % np.uint64(CLASSES - len(self.own))).astype(np.int64)
-        return np.where(self.own[at] == words, at, shared)
-
-
-def features_of(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The four features of each token's history, one column each."""
+class Vocabulary:
+    """The frequent words, sorted, with their counts and leaves; the last entry stands for none."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, counts: np.ndarray) -> Vocabulary:
+        """Leaves get equal shares of all occurrences, the most frequent words first."""
+        order = np.lexsort((words, -counts))
+        middle = np.cumsum(counts[order]) - counts[order] / 2
+        leaves = np.empty(len(words), np.int64)
+        leaves[order] = middle / max(counts.sum(), 1) * (CLASSES * CLASSES - RARE_LEAVES)
+        order = np.argsort(words)
+        return cls(words[order], np.append(counts[order], 0), np.append(leaves[order], 0))
+
+    def find(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place (the last if it is not frequent) and its leaf."""
+        at = np.searchsorted(self.words, words)
+        if len(self.words):
+            at[self.words[np.minimum(at, len(self.words) - 1)] != words] = len(self.words)
+        shared = CLASSES * CLASSES - RARE_LEAVES + (endings % np.uint64(RARE_LEAVES)).astype(np.int64)
+        return at, np.where(at < len(self.words), self.leaves[at], shared)
+
+
+def histories(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Fingerprints of the three features of each token's history, one column each."""
     place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-    back = []
+    keys = np.zeros((len(words), 3), np.uint64)
     for k in (1, 2, 3):
-        before = np.zeros(len(words), np.uint64)
-        before[k:] = words[:-k]
-        before[place < k] = k
-        back.append(before)
-    keys = [back[0] + np.uint64(1), mix(back[0]) + back[1] + np.uint64(2), back[1] + np.uint64(3), back[2] + np.uint64(4)]
-    return np.stack([(mix(k) % np.uint64(FEATURES)).astype(np.uint16) for k in keys], 1)
+        keys[k:, k - 1] = words[:-k]
+        keys[place < k, k - 1] = 0
+    return mix(keys + np.arange(1, 4, dtype=np.uint64))
+
 
+def decisions(keys: np.ndarray, leaves: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the features, and the right choice, for all tokens' classes and then all their leaves."""
+    classes = leaves // CLASSES
+    within = mix(keys + (classes.astype(np.uint64) * FACTOR + np.uint64(1))[:, None])
+    features = (np.concatenate([keys, within]) % np.uint64(places)).astype(np.int32)
+    return features, np.concatenate([classes, leaves % CLASSES])
 
-def class_log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural logarithms of all classes' probabilities for each history."""
-    scores = weights[features[:, 0]] + weights[features[:, 1]] + weights[features[:, 2]] + weights[features[:, 3]]
+
+def log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Natural logarithms of the probabilities of all choices, for each row of features."""
+    scores = weights[features[:, 0]] + weights[features[:, 1]] + weights[features[:, 2]]
     scores -= scores.max(1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
-def improve(weights: np.ndarray, steps: np.ndarray, seen: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """Gradient updates in place, each feature with a step that shrinks as its gradients add up."""
-    for start in range(0, len(classes), BATCH_TOKENS):
-        now, target = features[start : start + BATCH_TOKENS], classes[start : start + BATCH_TOKENS]
-        error = np.exp(class_log_probabilities(weights, now))
-        error[np.arange(len(target)), target] -= 1
-        flat = now.ravel()
-        order = np.argsort(flat, kind="stable")
-        found, first = np.unique(flat[order], return_index=True)
-        gradient = np.add.reduceat(error.take(order // 4, 0), first)
-        steps[found] += np.square(gradient).mean(1)
-        seen[found] += np.diff(np.append(first, len(flat)))
-        weights[found] -= STEP * gradient / np.sqrt(steps[found])[:, None]
+def improve(weights: np.ndarray, steps: np.ndarray, seen: np.ndarray, features: np.ndarray, chosen: np.ndarray) -> None:
+    """One gradient update in place, each feature with a step that shrinks as its gradients add up."""
+    error = np.exp(log_probabilities(weights, features))
+    error[np.arange(len(chosen)), chosen] -= 1
+    flat = features.ravel()
+    order = np.argsort(flat, kind="stable")
+    flat = flat[order]
+    first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+    found = flat[first]
+    gradient = np.add.reduceat(error.take(order // features.shape[1], 0), first)
+    steps[found] += np.square(gradient).mean(1)
+    seen[found] += np.diff(np.append(first, len(flat)))
+    weights[found] -= STEP * gradient / np.sqrt(steps[found])[:, None]
+
+
+def average(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean change of one block's weights, by how often each feature was seen, and these numbers' sums."""
+    block, total, often = 0, np.zeros((BLOCK_FEATURES, CLASSES)), np.zeros(BLOCK_FEATURES, np.int64)
+    for batch in rows:
+        for b, c, s in zip(*(batch[x].to_pylist() for x in ("block", "change", "seen")), strict=True):
+            block, seen = b, np.frombuffer(s, np.int64)
+            total += np.frombuffer(c, np.float16).reshape(-1, CLASSES) * seen[:, None]
+            often += seen
+    yield change_row(block, total / np.maximum(often, 1)[:, None], often)
+
+
+def change_row(block: int, change: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"block": block, "change": change.astype(np.float16).tobytes(), "seen": seen.tobytes()}])
 
 
-def train(texts: DataFrame, classes: Classes) -> np.ndarray:
+def train(texts: DataFrame, vocabulary: Broadcast[Vocabulary], places: int) -> np.ndarray:
     """The softmax weights, learned from every row of ``texts`` (``fold`` from 0 to ROUNDS - 1, ``text``)."""
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
+    weights = np.zeros((places, CLASSES), np.float32)
+    schema = "block long, change binary, seen binary"
     for fold in range(ROUNDS):
         shared = texts.sparkSession.sparkContext.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = shared.value
-            mine, steps, seen = before.copy(), np.ones(FEATURES, np.float32), np.zeros(FEATURES, np.int64)
+            mine, steps, seen = before.copy(), np.ones(places, np.float32), np.zeros(places, np.int64)
             for whole in batches:
-                for start in range(0, len(whole), SLICE_ROWS):
-                    words, endings, bounds = tokens_of(whole.slice(start, SLICE_ROWS)["text"])
-                    improve(mine, steps, seen, features_of(words, bounds), classes.of(words, endings))
-            changed = (mine - before) * seen[:, None]
-            for b in range(0, FEATURES, BLOCK_FEATURES):
-                if seen[b : b + BLOCK_FEATURES].any():
-                    part = [changed[b : b + BLOCK_FEATURES].astype(np.float32).tobytes()], [seen[b : b + BLOCK_FEATURES].tobytes()]
-                    yield pa.RecordBatch.from_arrays([pa.array([b]), *(pa.array(x, pa.binary()) for x in part)], ["block", "changed", "seen"])
-
-        def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block, changed, seen = 0, np.zeros(BLOCK_FEATURES * CLASSES), np.zeros(BLOCK_FEATURES, np.int64)
-            for batch in rows:
-                for b, c, s in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                    block, changed, seen = b, changed + np.frombuffer(c, np.float32), seen + np.frombuffer(s, np.int64)
-            mean = (changed.reshape(-1, CLASSES) / np.maximum(seen, 1)[:, None]).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([mean.tobytes()], pa.binary())], ["block", "mean"])
-
-        changes = texts.where(F.col("fold") == fold).select("text").mapInArrow(run, "block long, changed binary, seen binary")
-        for block, mean in changes.groupBy("block").applyInArrow(add_up, "block long, mean binary").collect():
-            weights[block : block + BLOCK_FEATURES] += np.frombuffer(mean, np.float32).reshape(-1, CLASSES)
+                for part in byte_slices(whole, "text"):
+                    words, endings, bounds = tokens_of(part["text"])
+                    keys, leaves = histories(words, bounds), vocabulary.value.find(words, endings)[1]
+                    for s in range(0, len(words), BATCH_TOKENS):
+                        improve(mine, steps, seen, *decisions(keys[s : s + BATCH_TOKENS], leaves[s : s + BATCH_TOKENS], places))
+            for b in range(0, places, BLOCK_FEATURES):
+                now = slice(b, b + BLOCK_FEATURES)
+                if seen[now].any():
+                    yield change_row(b, mine[now] - before[now], seen[now])
+
+        # A round reads one text in ROUNDS, so as many partitions go to one task.
+        learned = texts.where(F.col("fold") == fold).select("text")
+        learned = learned.coalesce(-(-learned.rdd.getNumPartitions() // ROUNDS) or 1)
+        changes = learned.mapInArrow(run, schema).withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_TOGETHER))
+        changes = changes.groupBy("block", "tasks").applyInArrow(average, schema)
+        for block, change, _ in changes.groupBy("block").applyInArrow(average, schema).collect():
+            weights[block : block + BLOCK_FEATURES] += np.frombuffer(change, np.float16).reshape(-1, CLASSES)
         shared.destroy()
     return weights
 
@@ -149,8 +189,8 @@ def count_words(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending.view(np.int64)), pa.array(n)], ["word", "ending", "n"])
 
         for whole in batches:
-            for start in range(0, len(whole), SLICE_ROWS):
-                words, endings, _ = tokens_of(whole.slice(start, SLICE_ROWS)["text"])
+            for part in byte_slices(whole, "text"):
+                words, endings, _ = tokens_of(part["text"])
                 held.append([words, endings, np.ones(len(words), np.int64)])
                 size += len(words)
                 if size > 4 * COUNTED_WORDS:
@@ -173,54 +213,58 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in training texts),
     ``train_tokens``, ``base_score`` (unigrams) and ``score`` (this model): log10 probabilities of
     the whole text with its end. Null counts as empty, which is a single end. Without any training
-    text all tokens are unseen.
+    text all tokens are unseen. Repeated rows are scored each, and count each in training; without
+    rows there are no scores. Other columns are ignored.
     """
     learned = docs.where(training).select(F.col(text).alias("text"), F.pmod(F.xxhash64(text), F.lit(ROUNDS)).alias("fold"))
     counts = stored(count_words(learned), "word-counts")
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    top = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    classes = Classes(np.unique(np.append(top[top != END][: OWN_CLASSES - 1], END)))
-    order = np.argsort(top)
-    known, known_counts = top[order], frequent["n"].to_numpy(np.int64)[order]
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            of = classes.of(*(b[c].to_numpy().astype(np.int64).view(np.uint64) for c in ("word", "ending")))
-            sums = [np.bincount(of, w, CLASSES).astype(np.int64) for w in (b["n"].to_numpy(), None)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), *map(pa.array, sums)], ["class", "n", "v"])
-
-    sums = counts.select("word", "ending", "n").mapInArrow(classify, "class long, n long, v long")
-    totals = np.zeros((CLASSES, 2))
-    for c, n, v in sums.groupBy("class").agg(F.sum("n"), F.sum("v")).collect():
-        totals[c] = n, v
-    in_class = np.log10(totals[:, 0] + SMOOTHING * (totals[:, 1] + 1))
-    all_tokens, all_words = (int(x) for x in totals.sum(0))
-    weights = docs.sparkSession.sparkContext.broadcast(train(learned, classes))
+    size, left = F.floor(8 * F.log2("n")), FREQUENT_WORDS
+    bins = counts.groupBy(size.alias("bin")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).orderBy(F.desc("bin")).collect()
+    least = math.inf
+    for b in bins:
+        left -= b.words
+        if left < 0:
+            break
+        least = b.bin
+    all_words, all_tokens = sum(b.words for b in bins), sum(b.n for b in bins)
+    frequent = counts.where(size >= least).select("word", "n").toPandas()
+    known = Vocabulary.of(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64))
+
+    # Occurrences and distinct words of each leaf; leaves of rare words keep room for an unseen one.
+    totals = np.stack([np.bincount(known.leaves[:-1], x, CLASSES * CLASSES) for x in (known.counts[:-1], None)], 1).astype(float)
+    totals[-RARE_LEAVES:, 1] += 1
+    leaf = F.pmod("ending", F.lit(RARE_LEAVES))
+    for place, n, v in counts.where(size < least).groupBy(leaf).agg(F.sum("n"), F.count("*")).collect():
+        totals[place - RARE_LEAVES] += n, v
+    in_leaf = np.log10(np.maximum(totals[:, 0] + SMOOTHING * totals[:, 1], SMOOTHING))
+
+    places = BLOCK_FEATURES * math.ceil(FEATURES_PER_ROOT * math.sqrt(all_words + 1) / BLOCK_FEATURES)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(known)
+    weights = docs.sparkSession.sparkContext.broadcast(train(learned, vocabulary, places))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.value
         for whole in batches:
-            for start in range(0, len(whole), SLICE_ROWS):
-                batch = whole.slice(start, SLICE_ROWS)
-                words, endings, bounds = tokens_of(batch[1])
-                of, features, logs = classes.of(words, endings), features_of(words, bounds), np.zeros(len(words))
+            for batch in byte_slices(whole, "text"):
+                words, endings, bounds = tokens_of(batch["text"])
+                keys, (at, leaves), logs = histories(words, bounds), known.find(words, endings), np.zeros(len(words))
                 for s in range(0, len(words), BATCH_TOKENS):
-                    now = class_log_probabilities(weights.value, features[s : s + BATCH_TOKENS])
-                    logs[s : s + BATCH_TOKENS] = now[np.arange(len(now)), of[s : s + BATCH_TOKENS]] / np.log(10)
-                at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                hit = known[at] == words if len(known) else np.zeros(len(words), bool)
-                seen = np.where(hit, known_counts[at], 0) if len(known) else np.zeros(len(words))
+                    features, chosen = decisions(keys[s : s + BATCH_TOKENS], leaves[s : s + BATCH_TOKENS], places)
+                    now = log_probabilities(weights.value, features)[np.arange(len(chosen)), chosen] / np.log(10)
+                    logs[s : s + BATCH_TOKENS] = now.reshape(2, -1).sum(0)
+                hit = at < len(known.words)
                 total = lambda x: np.add.reduceat(x, bounds[:-1])
                 rare = np.concatenate([[0], np.cumsum(total((~hit).astype(np.int64)))]).astype(np.int32)
                 columns = [
                     np.diff(bounds), total(hit.astype(np.int64)),
-                    total(np.where(hit, np.log10(seen + SMOOTHING), 0.0)), total(logs - in_class[of]),
+                    total(np.where(hit, np.log10(known.counts[at] + SMOOTHING), 0.0)), total(logs - in_leaf[leaves]),
                 ]
                 lists = pa.ListArray.from_arrays(rare, words[~hit].view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch[0], *map(pa.array, columns), lists], NAMES)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns), lists], NAMES)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, n_frequent long, counted double, classed double, rare array<long>"
-    rows = docs.select(doc_id, text).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
     rows = stored(rows, "text-scores")  # from here on the row numbers are fixed
     rare = rows.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
     rare = rare.groupBy("row").agg(

@@ -17,18 +17,19 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Elements whose content is no text, comments, and tags; a quoted attribute may hold ``>``.
+#: Comments, elements whose content is no text, and tags. A quoted value may hold ``>``. What is never
+#: closed runs to the end of the page, so that each part of a page is looked at once.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?[a-zA-Z][^\s/>]*)(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(?P<hidden>script|style|template|noscript)\b.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<tag>/?[a-z][^\s/>]*)(?P<attributes>(?:=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 BREAKING = set(
     "address article aside blockquote br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol "
     "option p pre section table td th title tr ul".split()
 )
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+TITLE_END = re.compile("</title", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*+=\s*+(?:\"([^\"]*)\"?|'([^']*)'?|(\S*)))?")
 BLANKS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
 NEW_LINE = "\r\n"
@@ -38,14 +39,25 @@ def one_line(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
-def readable(page: str) -> str:
-    """The text of an HTML page, a line for each block; scripts, styles and comments are left out."""
+def read_page(page: str) -> tuple[str, list[str], str]:
+    """Title, link targets and text of an HTML page, in one pass over its tags.
 
-    def replace(tag: re.Match) -> str:
-        return "\n" if (tag[2] or "").strip("/").lower() in BREAKING else ""
-
-    text = html.unescape(MARKUP.sub(replace, page.replace("\n", " ")))
-    return LINES.sub("\n", BLANKS.sub(" ", text)).strip()
+    The text has a line for each block; scripts, styles and comments are left out.
+    """
+    parts, links, title, done = [], {}, None, 0
+    for found in MARKUP.finditer(page):
+        parts.append(page[done : found.start()].replace("\n", " "))
+        done, tag = found.end(), (found["tag"] or "").lower()
+        if tag.strip("/") in BREAKING:
+            parts.append("\n")
+        if tag == "a":
+            values = (one_line(x[2] or x[3] or x[4] or "") for x in ATTRIBUTE.finditer(found["attributes"]) if x[1].lower() == "href")
+            links[next(values, "")] = True
+        if tag == "title" and title is None:
+            end = TITLE_END.search(page, done)
+            title = one_line(page[done : end.start()]) if end else ""
+    text = html.unescape("".join([*parts, page[done:].replace("\n", " ")]))
+    return title or "", [x for x in links if x], LINES.sub("\n", BLANKS.sub(" ", text)).strip()
 
 
 def digest(content: str) -> str:
@@ -59,9 +71,13 @@ def split_message(message: str) -> tuple[list[str], str]:
 
 
 def record(kind: str, source: dict, content_type: str, content: str) -> dict:
-    """A record of type ``kind`` about ``source``; its id depends on these two alone."""
+    """A record of type ``kind`` about ``source``; its id depends on these two alone.
+
+    A source without an id is known by its address, date and content.
+    """
     refers_to = source["record_id"] or ""
-    made = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {refers_to}')}>"
+    about = refers_to or " ".join([source["target_uri"] or "", source["date"] or "", digest(source["message"] or "")])
+    made = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {about}')}>"
     fields = {
         "WARC-Type": kind,
         "WARC-Record-ID": made,
@@ -87,12 +103,13 @@ def derive(source: dict) -> list[dict]:
     is_html = "html" in kind
     facts = [("source-payload-digest", source["payload_digest"] or digest(body))]
     facts += [("http", h) for h in headers]
+    text = body
     if is_html:
-        facts += [("title", t) for t in map(one_line, TITLE.findall(body)[:1]) if t]
-        facts += [("outlink", u) for u in dict.fromkeys(one_line("".join(m)) for m in LINK.findall(body)) if u]
+        title, links, text = read_page(body)
+        facts += [("title", title)] * bool(title) + [("outlink", link) for link in links]
     out = [record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}{NEW_LINE}" for k, v in facts))]
     if is_html or kind.startswith("text/plain"):
-        out.append(record("conversion", source, "text/plain; charset=utf-8", readable(body) if is_html else body))
+        out.append(record("conversion", source, "text/plain; charset=utf-8", text))
     return out
 
 
@@ -102,7 +119,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     ``responses`` has one row per response record: ``record_id``, ``target_uri``, ``date``,
     ``payload_digest`` and ``message`` (the whole HTTP message as text). Other columns are ignored.
     Null fields are left out of the record headers; a null message has no headers and no body, so
-    only a metadata record. Repeated rows give repeated records with the same ids.
+    only a metadata record. Repeated rows give repeated records with the same ids; without rows there
+    are no records. Pages of any length are read whole, in time that grows with their length.
     ``record`` is the complete record as it stands in a file.
     """
     columns = ["record_id", "target_uri", "date", "payload_digest", "message"]

@@ -27,16 +27,16 @@ def open_index(spark: SparkSession, table: str, path: str, buckets: int = INDEX_
     An existing index must be opened with the number of buckets that it was made with.
     """
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT, delivery STRING) USING parquet "
         f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
     )
 
 
-def append_new(spark: SparkSession, table: str, texts: DataFrame) -> None:
-    """Append the rows of ``texts`` (``digest``, ``keep_id``; one per digest) that the index lacks."""
+def append_new(spark: SparkSession, table: str, texts: DataFrame, delivery: str) -> None:
+    """Append the rows of ``texts`` (``digest``, ``keep_id``; one per digest) that the index lacks, as part of ``delivery``."""
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'").first()["data_type"])
     known = spark.table(table).select("digest")
-    new = texts.select("digest", "keep_id").repartition(buckets, "digest").hint("merge").join(known, "digest", "left_anti")
+    new = texts.select("digest", "keep_id", F.lit(delivery).alias("delivery")).repartition(buckets, "digest").hint("merge").join(known, "digest", "left_anti")
     new.sortWithinPartitions("digest").write.insertInto(table)
 
 
@@ -45,22 +45,25 @@ def text_digest(text: str) -> Column:
     return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
 
 
-def deduplicate(docs: DataFrame, table: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def deduplicate(docs: DataFrame, table: str, delivery: str = "", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add the texts of ``docs`` to the index ``table`` and tell for each row which one stays.
 
     Returns ``doc_id``, ``digest`` (SHA-256 of the unchanged text; null counts as empty),
     ``keep_id``, ``group_size`` (rows of ``docs`` with this text) and ``kept``. Of equal texts the
     one already in the index stays, or else the one with the largest id; of rows that repeat both
-    id and text, one. Null ids stay only where a text has no other.
+    id and text, one. Null ids stay only where a text has no other. ``delivery`` names the batch of
+    documents: the same batch again, as after a failed job, has the same result, while in a batch of
+    another name nothing stays that the index knows, not even the same rows. Other columns are ignored.
     """
     spark = docs.sparkSession
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("digest")), "text-digests")
     groups = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = stored(groups, "text-groups")
-    append_new(spark, table, groups)
+    append_new(spark, table, groups, delivery)
     verdicts = stored(groups.drop("keep_id").hint("merge").join(spark.table(table), "digest"), "text-verdicts")
     found = join_groups(rows, verdicts, "digest", "group_size")
-    found = stored(found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))), "row-verdicts")
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("delivery") == delivery)
+    found = stored(found.withColumn("kept", kept).drop("delivery"), "row-verdicts")
 
     # Rows that repeat id and text are alike here, so they are counted and written out again.
     several = F.col("kept") & (F.col("group_size") > 1)

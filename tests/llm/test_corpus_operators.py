@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -72,6 +73,9 @@ def test_exact_dedup_and_a_second_delivery(spark, docs, no_docs, rows, tmp_path)
             groups.setdefault(text or "", []).append(i)
         found = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in dedup.deduplicate(docs, table).collect()}
         assert found == {(i, max(g), len(g), i == max(g)) for g in groups.values() for i in g}
+        again = dedup.deduplicate(docs, table, "the same documents, delivered again")
+        assert again.count() == len(rows) and again.where("kept").count() == 0
+        assert dedup.deduplicate(docs, table).where("kept").count() == len(groups)
         later = spark.createDataFrame([(1000, rows[0][1]), (1001, "new text"), (1002, "new text")], "doc_id long, text string")
         kept = {r.doc_id: (r.keep_id, r.kept) for r in dedup.deduplicate(later, table).collect()}
         assert kept == {1000: (max(groups[rows[0][1]]), False), 1001: (1002, False), 1002: (1002, True)}
@@ -133,6 +137,27 @@ def test_warc_records(spark):
     assert "WARC-Refers-To: <urn:a>" in head and f"Content-Length: {len(content.encode())}" in head
 
 
+def test_warc_records_without_ids_differ(spark):
+    rows = [(None, f"http://h/{i}", None, None, f"HTTP/1.1 200 OK\r\n\r\nmade up {j}") for i in range(3) for j in range(2)]
+    responses = spark.createDataFrame(rows, "record_id string, target_uri string, date string, payload_digest string, message string")
+    assert warc.derive_records(responses).select("record_id").distinct().count() == len(rows)
+    assert warc.derive_records(responses.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a href='", '<a "', "<title>", "<!-", "<script", "<p = ", "<a href=x ", "</", "<a\n"])
+def test_broken_pages_are_read_in_linear_time(broken):
+    # pages of unclosed markup, made up for this test
+    started = time.process_time()
+    warc.read_page("text " + broken * 100_000)
+    assert time.process_time() - started < 5
+
+
+def test_links_are_read_from_tags_alone():
+    page = """<a class=x href=/1>a</a><A HREF = '/2' title="a > b">b</A><a data-x=" href=/no">c</a>
+    <!-- <a href=/no> --><a href="/1">d</a><a name=top>e</a> 1 < 2"""
+    assert warc.read_page(page) == ("", ["/1", "/2"], "abc de 1 < 2")
+
+
 def best_capacity(sizes: list[int], shards: int) -> int:
     """The smallest largest shard over all contiguous partitions, by dynamic programming."""
     ends = np.concatenate([[0], np.cumsum(sizes)])

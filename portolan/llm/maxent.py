@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.storage import stored
-from portolan.llm.words import FACTOR, LOWER, byte_slices, hash_spans, mix, text_bytes, word_spans
+from portolan.llm.words import FACTOR, LOWER, SLICE_BYTES, byte_slices, hash_spans, mix, text_bytes, word_spans
 
 CLASSES = 32
 #: Leaves that words without a travelling count share by their endings; the other leaves go by frequency.
@@ -152,7 +152,7 @@ def train(texts: DataFrame, vocabulary: Broadcast[Vocabulary], places: int) -> n
             before = shared.value
             mine, steps, seen = before.copy(), np.ones(places, np.float32), np.zeros(places, np.int64)
             for whole in batches:
-                for part in byte_slices(whole, "text"):
+                for part in byte_slices(whole, "text", SLICE_BYTES):
                     words, endings, bounds = tokens_of(part["text"])
                     keys, leaves = histories(words, bounds), vocabulary.value.find(words, endings)[1]
                     for s in range(0, len(words), BATCH_TOKENS):
@@ -189,7 +189,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending.view(np.int64)), pa.array(n)], ["word", "ending", "n"])
 
         for whole in batches:
-            for part in byte_slices(whole, "text"):
+            for part in byte_slices(whole, "text", SLICE_BYTES):
                 words, endings, _ = tokens_of(part["text"])
                 held.append([words, endings, np.ones(len(words), np.int64)])
                 size += len(words)
@@ -245,7 +245,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
         for whole in batches:
-            for batch in byte_slices(whole, "text"):
+            for batch in byte_slices(whole, "text", SLICE_BYTES):
                 words, endings, bounds = tokens_of(batch["text"])
                 keys, (at, leaves), logs = histories(words, bounds), known.find(words, endings), np.zeros(len(words))
                 for s in range(0, len(words), BATCH_TOKENS):

@@ -162,9 +162,10 @@ def train(texts: DataFrame, vocabulary: Broadcast[Vocabulary], places: int) -> n
                 if seen[now].any():
                     yield change_row(b, mine[now] - before[now], seen[now])
 
-        # A round reads one text in ROUNDS, so as many partitions go to one task.
+        # A round reads one text in ROUNDS, so as many partitions go to one task if that leaves no core idle.
         learned = texts.where(F.col("fold") == fold).select("text")
-        learned = learned.coalesce(-(-learned.rdd.getNumPartitions() // ROUNDS) or 1)
+        tasks = max(learned.rdd.getNumPartitions() // ROUNDS, texts.sparkSession.sparkContext.defaultParallelism)
+        learned = learned.coalesce(tasks)
         changes = learned.mapInArrow(run, schema).withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_TOGETHER))
         changes = changes.groupBy("block", "tasks").applyInArrow(average, schema)
         for block, change, _ in changes.groupBy("block").applyInArrow(average, schema).collect():

@@ -4,8 +4,9 @@ Words are put into 32 classes of 32 leaves each, by how frequent they are. The p
 is that of its class given the preceding words, times that of its leaf given the class and the same
 words, times the word's smoothed share of its leaf. The most frequent words have leaves of their own, so
 there the preceding words decide everything. Both softmax layers use hashed features: the previous
-word, and the words two and three places back with anything between. The number of places for features grows with the square root of the number of distinct words, so that the weights of a
-corpus of any size fit a task.
+word, and the words two and three places back with anything between. The number of places for features grows
+with the square root of the number of distinct words, so that the weights of a corpus of any size fit a
+task.
 
 Training reads every training text once, in rounds. In each round the tasks improve a copy of the
 weights on their texts, and the changes are averaged by how often each feature was seen.
@@ -27,14 +28,15 @@ from portolan.llm.storage import stored
 from portolan.llm.words import FACTOR, LOWER, SLICE_BYTES, byte_slices, hash_spans, mix, text_bytes, word_spans
 
 CLASSES = 32
-#: Leaves that words without a travelling count share by their endings; the other leaves go by frequency.
+#: Leaves that words without a travelling count share by their last two bytes; the other leaves go by frequency.
 RARE_LEAVES = 64
-ENDING_BYTES = 2
 #: Places for features, as a multiple of the square root of the number of distinct words.
 FEATURES_PER_ROOT = 256
 ROUNDS = 4
 BATCH_TOKENS = 4096
 STEP = 0.2
+#: Sums of weights are cut here, so that no probability is too small for 32 bits.
+MAX_SUM = 40
 BLOCK_FEATURES = 1024
 #: Tasks whose changes are averaged first, before these averages are.
 TASKS_TOGETHER = 64
@@ -55,7 +57,8 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = np.full(len(starts) + len(bounds) - 1, END)
     endings = words.copy()
     words[at] = hash_spans(data, starts, ends)
-    endings[at] = hash_spans(data, np.maximum(starts, ends - ENDING_BYTES), ends)
+    before_last = np.where(ends - starts > 1, data[ends - 2], 0) if len(ends) else data[:0]
+    endings[at] = mix(before_last.astype(np.uint64) << np.uint64(8) | data[ends - 1])
     return words, endings, bounds + np.arange(len(bounds))
 
 
@@ -104,26 +107,38 @@ def decisions(keys: np.ndarray, leaves: np.ndarray, places: int) -> tuple[np.nda
     return features, np.concatenate([classes, leaves % CLASSES])
 
 
-def log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the probabilities of all choices, for each row of features."""
-    scores = weights[features[:, 0]] + weights[features[:, 1]] + weights[features[:, 2]]
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+def probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The probabilities of all choices, for each row of features."""
+    sums = weights.take(features[:, 0], 0)
+    for column in features.T[1:]:
+        sums += weights.take(column, 0)
+    np.clip(sums, -MAX_SUM, MAX_SUM, out=sums)
+    np.exp(sums, out=sums)
+    sums /= (sums @ np.ones(CLASSES, np.float32))[:, None]
+    return sums
 
 
 def improve(weights: np.ndarray, steps: np.ndarray, seen: np.ndarray, features: np.ndarray, chosen: np.ndarray) -> None:
     """One gradient update in place, each feature with a step that shrinks as its gradients add up."""
-    error = np.exp(log_probabilities(weights, features))
+    error = probabilities(weights, features)
     error[np.arange(len(chosen)), chosen] -= 1
-    flat = features.ravel()
-    order = np.argsort(flat, kind="stable")
-    flat = flat[order]
+    # Sorted as one number each, which is faster than sorting places by features.
+    places = np.sort(features.ravel().astype(np.int64) << 32 | np.arange(features.size))
+    flat, rows = places >> 32, (places & 0xFFFFFFFF) // features.shape[1]
     first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-    found = flat[first]
-    gradient = np.add.reduceat(error.take(order // features.shape[1], 0), first)
-    steps[found] += np.square(gradient).mean(1)
-    seen[found] += np.diff(np.append(first, len(flat)))
-    weights[found] -= STEP * gradient / np.sqrt(steps[found])[:, None]
+    found, often = flat[first], np.diff(np.append(first, len(flat)))
+    gradient = error.take(rows[first], 0)
+    # Most features occur once in a batch; only the others need adding up.
+    many = often > 1
+    if many.any():
+        sizes = often[many]
+        gradient[many] = np.add.reduceat(error.take(rows[np.repeat(many, often)], 0), np.cumsum(sizes) - sizes)
+    step = steps[found] + np.einsum("ij,ij->i", gradient, gradient) / CLASSES
+    steps[found] = step
+    seen[found] += often
+    gradient *= (-STEP / np.sqrt(step))[:, None]
+    gradient += weights.take(found, 0)
+    weights[found] = gradient
 
 
 def average(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,8 +266,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 keys, (at, leaves), logs = histories(words, bounds), known.find(words, endings), np.zeros(len(words))
                 for s in range(0, len(words), BATCH_TOKENS):
                     features, chosen = decisions(keys[s : s + BATCH_TOKENS], leaves[s : s + BATCH_TOKENS], places)
-                    now = log_probabilities(weights.value, features)[np.arange(len(chosen)), chosen] / np.log(10)
-                    logs[s : s + BATCH_TOKENS] = now.reshape(2, -1).sum(0)
+                    now = probabilities(weights.value, features)[np.arange(len(chosen)), chosen]
+                    logs[s : s + BATCH_TOKENS] = np.log10(now.astype(float)).reshape(2, -1).sum(0)
                 hit = at < len(known.words)
                 total = lambda x: np.add.reduceat(x, bounds[:-1])
                 rare = np.concatenate([[0], np.cumsum(total((~hit).astype(np.int64)))]).astype(np.int32)

@@ -22,6 +22,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -81,22 +82,25 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_S
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit fingerprint of each byte span; equal spans have equal fingerprints."""
+    """A 64-bit fingerprint of each byte span; equal spans have equal fingerprints. ``starts`` ascend.
+
+    A span's bytes are weighted with the powers of an odd number and added up, as the difference of two
+    running sums. Dividing by the power at its start makes the result independent of its place.
+    """
     out = np.empty(len(starts), np.uint64)
     if not len(starts):
         return out
-    lengths = ends - starts
-    powers = np.full(int(lengths.max()), FACTOR)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    filled = np.concatenate([[0], np.cumsum(lengths)])
-    cuts = np.unique(np.searchsorted(filled, np.arange(0, filled[-1], SLICE_BYTES)))
-    for a, b in zip(cuts, [*cuts[1:], len(starts)], strict=True):
-        first = filled[a:b] - filled[a]
-        within = np.arange(filled[b] - filled[a]) - np.repeat(first, lengths[a:b])
-        values = BYTE_VALUES[data[np.repeat(starts[a:b], lengths[a:b]) + within]] * powers[within]
-        out[a:b] = np.add.reduceat(values, first)
-    return mix(out + lengths.astype(np.uint64))
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(starts[0], starts[-1] + 1, SLICE_BYTES)), len(starts)))
+    tops = np.maximum.reduceat(ends, cuts[:-1])
+    longest = int((tops - starts[cuts[:-1]]).max())
+    powers, inverses = (np.multiply.accumulate(np.append(np.uint64(1), np.full(longest, f))) for f in (FACTOR, INVERSE))
+    for a, b, top in zip(cuts[:-1], cuts[1:], tops, strict=True):
+        zero = starts[a]
+        sums = np.zeros(top - zero + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[data[zero:top]] * powers[: top - zero], out=sums[1:])
+        first = starts[a:b] - zero
+        out[a:b] = (sums[ends[a:b] - zero] - sums[first]) * inverses[first]
+    return mix(out + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:

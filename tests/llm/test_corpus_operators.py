@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 
 from portolan.llm import bpe, dedup, maxent, mixing, quality, reputation, sharding, similar, toxicity, warc
+from portolan.llm.words import hash_spans
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -350,3 +351,14 @@ def test_one_row_stays_of_a_document_delivered_twice(spark):
     assert sorted(((r.doc_id, r.text) for r in dedup.drop_exact_duplicates(docs).collect()), key=repr) == sorted(wanted, key=repr)
     verdicts = dedup.deduplicate_afresh(docs).collect()
     assert len(verdicts) == len(rows) and sum(r.kept for r in verdicts) == len(wanted)
+
+
+def test_fingerprints_tell_spans_by_their_bytes_alone():
+    rng = np.random.default_rng(1)
+    data = rng.integers(97, 99, 600_000, dtype=np.uint8)
+    starts = np.sort(rng.integers(0, len(data), 50_000))
+    ends = np.minimum(starts + rng.integers(0, 12, len(starts)), len(data))
+    ends[7] = len(data)  # a very long span among short ones
+    names = [data[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
+    prints = hash_spans(data, starts, ends)
+    assert len(set(zip(names, prints.tolist(), strict=True))) == len(set(names)) == len(set(prints.tolist()))

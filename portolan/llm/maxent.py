@@ -34,6 +34,8 @@ RARE_LEAVES = 64
 FEATURES_PER_ROOT = 256
 ROUNDS = 4
 BATCH_TOKENS = 4096
+#: A feature's gradients in a batch are added up on their own if there are more.
+FEW = 8
 STEP = 0.2
 #: Sums of weights are cut here, so that no probability is too small for 32 bits.
 MAX_SUM = 40
@@ -64,11 +66,15 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Vocabulary:
-    """The frequent words, sorted, with their counts and leaves; the last entry stands for none."""
+    """The frequent words, sorted, with their counts and leaves; the last entry stands for none.
+
+    ``begins`` tells for the first 20 bits of a word where words with these bits begin.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     leaves: np.ndarray
+    begins: np.ndarray
 
     @classmethod
     def of(cls, words: np.ndarray, counts: np.ndarray) -> Vocabulary:
@@ -78,15 +84,22 @@ class Vocabulary:
         leaves = np.empty(len(words), np.int64)
         leaves[order] = middle / max(counts.sum(), 1) * (CLASSES * CLASSES - RARE_LEAVES)
         order = np.argsort(words)
-        return cls(words[order], np.append(counts[order], 0), np.append(leaves[order], 0))
+        words = words[order]
+        begins = np.searchsorted(words, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
+        last = np.uint64(2**64 - 1)
+        return cls(np.append(words, last), np.append(counts[order], 0), np.append(leaves[order], 0), begins)
 
     def find(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place (the last if it is not frequent) and its leaf."""
-        at = np.searchsorted(self.words, words)
-        if len(self.words):
-            at[self.words[np.minimum(at, len(self.words) - 1)] != words] = len(self.words)
+        at = self.begins[words >> np.uint64(44)]
+        further = np.flatnonzero(self.words[at] < words)
+        while len(further):
+            at[further] += 1
+            further = further[self.words[at[further]] < words[further]]
+        none = len(self.words) - 1
+        at[self.words[at] != words] = none
         shared = CLASSES * CLASSES - RARE_LEAVES + (endings % np.uint64(RARE_LEAVES)).astype(np.int64)
-        return at, np.where(at < len(self.words), self.leaves[at], shared)
+        return at, np.where(at < none, self.leaves[at], shared)
 
 
 def histories(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -107,6 +120,10 @@ def decisions(keys: np.ndarray, leaves: np.ndarray, places: int) -> tuple[np.nda
     return features, np.concatenate([classes, leaves % CLASSES])
 
 
+def row_sums(values: np.ndarray) -> np.ndarray:
+    return values @ np.ones(values.shape[1], values.dtype)  # faster than sum(1) on short rows
+
+
 def probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """The probabilities of all choices, for each row of features."""
     sums = weights.take(features[:, 0], 0)
@@ -114,7 +131,7 @@ def probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
         sums += weights.take(column, 0)
     np.clip(sums, -MAX_SUM, MAX_SUM, out=sums)
     np.exp(sums, out=sums)
-    sums /= (sums @ np.ones(CLASSES, np.float32))[:, None]
+    sums /= row_sums(sums)[:, None]
     return sums
 
 
@@ -126,14 +143,18 @@ def improve(weights: np.ndarray, steps: np.ndarray, seen: np.ndarray, features:
     places = np.sort(features.ravel().astype(np.int64) << 32 | np.arange(features.size))
     flat, rows = places >> 32, (places & 0xFFFFFFFF) // features.shape[1]
     first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-    found, often = flat[first], np.diff(np.append(first, len(flat)))
-    gradient = error.take(rows[first], 0)
-    # Most features occur once in a batch; only the others need adding up.
-    many = often > 1
-    if many.any():
-        sizes = often[many]
-        gradient[many] = np.add.reduceat(error.take(rows[np.repeat(many, often)], 0), np.cumsum(sizes) - sizes)
-    step = steps[found] + np.einsum("ij,ij->i", gradient, gradient) / CLASSES
+    often = np.diff(np.append(first, len(flat)))
+    # With the most frequent features in front, those that occur a further time are always next to each other.
+    rank = -np.minimum(often, FEW + 1).astype(np.int8)
+    order = np.argsort(rank, kind="stable")
+    first, often = first[order], often[order]
+    found, gradient = flat[first], error.take(rows[first], 0)
+    many, *ends = np.searchsorted(rank[order], -np.arange(FEW, 0, -1, dtype=np.int8)).tolist()
+    for further, end in enumerate(reversed(ends), 1):
+        gradient[many:end] += error.take(rows[first[many:end] + further], 0)
+    for i in range(many):
+        gradient[i] = np.ones(often[i], np.float32) @ error.take(rows[first[i] : first[i] + often[i]], 0)
+    step = steps[found] + row_sums(np.square(gradient)) / CLASSES
     steps[found] = step
     seen[found] += often
     gradient *= (-STEP / np.sqrt(step))[:, None]
@@ -197,8 +218,10 @@ def count_words(texts: DataFrame) -> DataFrame:
 
         def merged() -> list[np.ndarray]:
             words, endings, n = (np.concatenate(x) for x in zip(*held, strict=True))
-            found, first, place = np.unique(words, return_index=True, return_inverse=True)
-            return [found, endings[first], np.bincount(place, n).astype(np.int64)]
+            order = np.argsort(words)
+            words = words[order]
+            first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            return [words[first], endings[order[first]], np.add.reduceat(n[order], first)]
 
         def rows() -> pa.RecordBatch:
             word, ending, n = held[0]
@@ -268,7 +291,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                     features, chosen = decisions(keys[s : s + BATCH_TOKENS], leaves[s : s + BATCH_TOKENS], places)
                     now = probabilities(weights.value, features)[np.arange(len(chosen)), chosen]
                     logs[s : s + BATCH_TOKENS] = np.log10(now.astype(float)).reshape(2, -1).sum(0)
-                hit = at < len(known.words)
+                hit = at < len(known.words) - 1
                 total = lambda x: np.add.reduceat(x, bounds[:-1])
                 rare = np.concatenate([[0], np.cumsum(total((~hit).astype(np.int64)))]).astype(np.int32)
                 columns = [

@@ -84,9 +84,11 @@ def merge_term_doc_frequency(store: str, file_lines: DataFrame, file_id: str) ->
         return read_store(spark, store)
     pairs = parse_vector_lines(file_lines).where(F.col("doc_id").isNotNull() & F.col("term_id").isNotNull())
     fresh = pairs.select("doc_id", "term_id").distinct()
-    others = F.col("file_id") != file_id
-    seen_docs = read_if_stored(spark, f"{store}/docs", "doc_id string, file_id string").where(others).select("doc_id")
-    seen_pairs = read_if_stored(spark, f"{store}/pairs", "doc_id string, term_id string, file_id string").where(others)
+    # A merge that stopped halfway leaves pairs that were never counted, so only merged files are looked at.
+    merged = [] if version is None else [r.slice_id for r in _merged_ids(spark, store, version).collect()]
+    counted = F.col("file_id").cast("string").isin(merged)
+    seen_docs = read_if_stored(spark, f"{store}/docs", "doc_id string, file_id string").where(counted).select("doc_id")
+    seen_pairs = read_if_stored(spark, f"{store}/pairs", "doc_id string, term_id string, file_id string").where(counted)
     again = fresh.select("doc_id").distinct().join(seen_docs, "doc_id", "left_semi")
     known = seen_pairs.select("doc_id", "term_id").join(again, "doc_id", "left_semi")
     fresh = fresh.join(known, ["doc_id", "term_id"], "left_anti")

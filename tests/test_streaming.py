@@ -8,6 +8,7 @@ from portolan.plans import traffic, vessel_days
 from portolan.sources.positions import RAW_LOG_SCHEMA, with_day
 from portolan.streaming import positions as stream
 from portolan.streaming.association import read_vector_line_stream, start_category_term_jaccard_stream
+from portolan.streaming import merges
 from portolan.streaming.merges import merge_daily_station_counts, merge_term_doc_frequency
 from portolan.plans.association import category_term_jaccard
 from portolan.sources.text_lines import parse_category_lines, parse_vector_lines
@@ -136,6 +137,20 @@ def test_merges_are_idempotent(spark):
     assert dict(result.collect()) == {"10": 3, "20": 1, "30": 1}
 
 
+def test_merge_that_stopped_halfway_is_not_counted_as_known(spark, tmp_path, monkeypatch):
+    # Made-up vector lines; both files hold term 10 of document 1.
+    first, second = (spark.createDataFrame([("f", line)], "file string, line string") for line in ("1  10:1.0 20:1.0", "1  10:1.0 30:1.0"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="stopped"):
+        stopped.setattr(merges, "_merge", stop)
+        merge_term_doc_frequency(str(tmp_path), first, "a")
+    assert dict(merge_term_doc_frequency(str(tmp_path), second, "b").collect()) == {"10": 1, "30": 1}
+    assert dict(merge_term_doc_frequency(str(tmp_path), first, "a").collect()) == {"10": 1, "20": 1, "30": 1}
+
+
 def test_vessel_days_not_emitted_again_after_restart(spark):
     base = tempfile.mkdtemp()
     write_batches(spark, f"{base}/in", BATCHES[:2])

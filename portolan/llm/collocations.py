@@ -4,16 +4,18 @@ Each word opens one window: itself and the four words after it, padded where its
 Only these longest windows are counted. A rollup over their columns sums them up to ever shorter
 prefixes, and so gives the frequency of every phrase of one to five words.
 
-Most windows are the only ones of their kind. So pairs of neighbouring words are counted first, by their
-fingerprints, and a window is padded from the first pair on that is too rare for any frequent phrase.
+Most windows are the only ones of their kind. So words and pairs of words are counted first, then three
+words in a row whose pairs are frequent, all by their fingerprints. A window is padded from where it is too
+rare for any frequent phrase. Each task adds up its windows before it passes them on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,12 @@ ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 SEPARATES = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 
 
+#: Bits of a fingerprint, and those of them that tell fingerprints of one part from each other.
+PRINT_BITS, KEY_BITS = 42, 32
+#: Fingerprints, and windows, that a task adds up at a time.
+HELD = 1 << 21
+
+
 class Slice:
     """The words of some texts, in order."""
 
@@ -47,72 +55,131 @@ class Slice:
         self.languages = languages.dictionary
         #: For each word, the place of its language, and whether the next word is in the same piece.
         self.lang = np.repeat(languages.indices.to_numpy(), np.diff(bounds))
-        ended = np.cumsum(ENDS_PIECE[data])[self.starts]
-        text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        self.goes_on = np.zeros(len(text), bool)
-        self.goes_on[:-1] = (ended[1:] == ended[:-1]) & (text[1:] == text[:-1])
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Words that have a next one, and a fingerprint of both and their language."""
-        at = np.flatnonzero(self.goes_on)
-        words = hash_spans(self.data, self.starts, self.ends)
+        ended = np.cumsum(ENDS_PIECE[data], dtype=np.int32)[self.starts]
+        self.goes_on = np.zeros(len(self.lang), bool)
+        self.goes_on[:-1] = ended[1:] == ended[:-1]
+        last = bounds[1:] - 1
+        self.goes_on[last[last >= 0]] = False
         names, offsets = text_bytes(self.languages)
-        language = hash_spans(names, offsets[:-1], offsets[1:])[self.lang[at]] if len(at) else np.zeros(0, np.uint64)
-        return at, mix(words[at] * FACTOR + words[at + 1] ^ language).view(np.int64)
+        own = hash_spans(names, offsets[:-1], offsets[1:])
+        self.words = hash_spans(self.data, self.starts, self.ends)
+        if len(self.words):
+            self.words ^= own[self.lang]
+
+    def prints(self, at: np.ndarray, length: int) -> np.ndarray:
+        """Fingerprints of so many words from each place ``at`` on, and their language."""
+        value = self.words[at]
+        for i in range(1, length):
+            value = mix(value * FACTOR + self.words[at + i])
+        return (value >> np.uint64(64 - PRINT_BITS)).view(np.int64)
 
     def text(self) -> pa.DictionaryArray:
         lengths = self.ends - self.starts
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         letters = self.data[~SEPARATES[self.data]]
-        words = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(letters))
-        return words.cast(pa.string()).dictionary_encode()
+        return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+
 
+def frequent(texts: DataFrame, prints: Callable[[Slice], np.ndarray], min_count: int, purpose: str) -> tuple[Broadcast, int]:
+    """A filter with the fingerprints that ``prints`` finds so often in the texts, and its size.
+
+    Tasks add up what they find and pass it on in parts, one row for thousands of fingerprints.
+    """
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> DataFrame:
-    """Fingerprints of the pairs of neighbouring words that occur so often in a language."""
+    def added_up(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        parts, first = np.unique(found >> KEY_BITS, return_index=True)
+        offsets = pa.py_buffer(np.append(first, len(found)).astype(np.int32) * 4)
+        keys, counts = (pa.Array.from_buffers(pa.binary(), len(parts), [None, offsets, pa.py_buffer(x.astype(np.uint32))]) for x in (found, n))
+        return pa.RecordBatch.from_arrays([pa.array(parts), keys, counts], ["part", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                pair, n = np.unique(Slice(part).pairs()[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
-
-    counts = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return stored(counts.where(F.col("n") >= min_count).select("pair"), "frequent-pairs")
+                held.append(prints(Slice(part)))
+                if sum(map(len, held)) >= HELD:
+                    yield added_up(held)
+                    held = []
+        if held:
+            yield added_up(held)
+
+    def often(table: pa.Table) -> pa.Table:
+        keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("keys", "counts"))
+        order = np.argsort(keys)
+        found, first = np.unique(keys[order], return_index=True)
+        n = np.add.reduceat(counts[order].astype(np.int64), first)
+        return pa.table({"print": found[n >= min_count].astype(np.int64) + (table["part"][0].as_py() << KEY_BITS)})
+
+    rows = texts.mapInArrow(run, "part long, keys binary, counts binary")
+    found = stored(rows.groupBy("part").applyInArrow(often, "print long"), purpose)
+    bits = filter_bits(found)
+    cells = filter_array(marked_cells(found, F.pmod("print", F.lit(bits))), bits)
+    return texts.sparkSession.sparkContext.broadcast(cells), bits
 
 
 def longest_windows(texts: DataFrame, min_count: int) -> DataFrame:
-    """``(lang, w1, ..., w5, n)``: windows with their numbers; a window may have several rows."""
-    pairs = frequent_pairs(texts, min_count)
-    bits = filter_bits(pairs)
-    cells = filter_array(marked_cells(pairs, F.pmod("pair", F.lit(bits))), bits)
-    marks = texts.sparkSession.sparkContext.broadcast(cells)
+    """``(lang, w1, ..., w5, n)``: windows with their numbers; a window may have several rows.
+
+    Rare words count as null.
+    """
+
+    def short(words: Slice) -> np.ndarray:
+        return np.concatenate([words.prints(np.arange(len(words.words)), 1), words.prints(np.flatnonzero(words.goes_on), 2)])
+
+    marks, bits = frequent(texts, short, min_count, "frequent-pairs")
+
+    def pairs(words: Slice) -> np.ndarray:
+        """For each word, and some more places, whether it begins a frequent pair."""
+        at = np.flatnonzero(words.goes_on)
+        leads = np.zeros(len(words.words) + MAX_WORDS, bool)
+        leads[at] = is_marked(marks.value, words.prints(at, 2) % bits)
+        return leads
+
+    def triples(words: Slice) -> np.ndarray:
+        leads = pairs(words)
+        return words.prints(np.flatnonzero(leads[:-1] & leads[1:]), 3)
+
+    more_marks, more_bits = frequent(texts, triples, min_count, "frequent-triples")
+
+    def windows(words: Slice) -> tuple[pa.Table, pa.Array]:
+        """Numbers of the windows, with words and languages as places in the slice's list; -1 is padding."""
+        text, leads = words.text(), pairs(words)
+        place = np.append(text.indices.to_numpy(), np.full(MAX_WORDS, -1, np.int32))
+        every = np.arange(len(words.words))
+        at = np.flatnonzero(leads[:-1] & leads[1:])
+        longer = np.zeros(len(leads), bool)
+        longer[at] = is_marked(more_marks.value, words.prints(at, 3) % more_bits)
+        inside = is_marked(marks.value, words.prints(every, 1) % bits)
+        columns = {"lang": words.lang + np.int32(len(text.dictionary))}
+        for i, word in enumerate(WORDS):
+            if i:
+                inside = inside & (leads[every] if i == 1 else longer[every + i - 2])
+            columns[word] = np.where(inside, place[every + i], np.int32(-1))
+        counted = pa.table(columns).group_by(["lang", *WORDS], use_threads=False).aggregate([([], "count_all")])
+        return counted.rename_columns(["lang", *WORDS, "n"]), pa.concat_arrays([text.dictionary, words.languages])
+
+    def added_up(held: list[tuple[pa.Table, pa.Array]]) -> Iterator[pa.RecordBatch]:
+        names = pa.concat_arrays([names for _, names in held]).dictionary_encode()
+        place, before, tables = np.append(names.indices.to_numpy(), np.int32(-1)), 0, []
+        for table, own in held:
+            columns = {c: table[c].to_numpy() for c in ("lang", *WORDS)}
+            tables.append(pa.table({c: place[np.where(x < 0, -1, x + before)] for c, x in columns.items()} | {"n": table["n"]}))
+            before += len(own)
+        total = pa.concat_tables(tables).group_by(["lang", *WORDS], use_threads=False).aggregate([("n", "sum")])
+        columns = [names.dictionary.take(pa.array(x, mask=x < 0)) for x in (total[c].to_numpy() for c in ("lang", *WORDS))]
+        yield from pa.table([*columns, total["n_sum"]], ["lang", *WORDS, "n"]).to_batches(1 << 16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                words = Slice(part)
-                at, pair = words.pairs()
-                leads = np.zeros(len(words.lang) + MAX_WORDS, bool)
-                leads[at] = is_marked(marks.value, pair % bits)
-                text = words.text()
-                place = text.indices.to_numpy().astype(np.int64)
-
-                # Most windows have one word only; these are counted here.
-                single = np.flatnonzero(~leads[: len(place)])
-                kind, n = np.unique(words.lang[single] * len(text.dictionary) + place[single], return_counts=True)
-                lang, word = np.divmod(kind, max(len(text.dictionary), 1))
-                none = pa.nulls(len(kind), pa.string())
-                columns = [words.languages.take(pa.array(lang)), text.dictionary.take(pa.array(word)), *[none] * (MAX_WORDS - 1), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", *WORDS, "n"])
-
-                first = np.flatnonzero(leads[: len(place)])
-                columns, inside = [words.languages.take(pa.array(words.lang[first]))], np.ones(len(first), bool)
-                for lead in range(MAX_WORDS):
-                    word = pa.array(place[np.minimum(first + lead, len(place) - 1)], mask=~inside)
-                    columns.append(text.dictionary.take(word))
-                    inside = inside & leads[first + lead]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.ones(len(first), np.int64))], ["lang", *WORDS, "n"])
+                held.append(windows(Slice(part)))
+                if sum(len(table) for table, _ in held) >= HELD:
+                    yield from added_up(held)
+                    held = []
+        if held:
+            yield from added_up(held)
 
     return texts.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portolan.llm.centroids import cluster_vectors
-from portolan.llm.collocations import SCORE, collocations
+from portolan.llm.collocations import SCORE, collocations, longest_windows
 from portolan.llm.filters import may_be_among
 from portolan.llm.mixing import mix_documents
 from portolan.llm.quality import keep_good_documents
@@ -84,6 +84,14 @@ def test_collocations_match_plain_counts(spark):
     assert collocations(table.limit(0)).count() == 0
 
 
+def test_windows_are_added_up_before_they_are_passed_on(spark):
+    rows = [("en", "the new city hall is open. " + "".join(f"odd{i}x{k} " for k in range(50))) for i in range(300)]
+    windows = longest_windows(spark.createDataFrame(rows, "lang string, text string").coalesce(1), 100).collect()
+    assert len(windows) < 1000  # rare words count together, but for a few that the filter lets pass
+    assert sum(w.n for w in windows) == 300 * 56
+    assert ("en", "the", "new", "city", "hall", "is", 300) in windows
+
+
 def test_phrase_scores_do_not_overflow(spark):
     a, n, left, right = 10**12, 10**13 + 1, 10**12 + 7, 3 * 10**12
     row = spark.createDataFrame([(a, n, left, right)], "a long, n long, l long, r long").selectExpr(f"{SCORE} AS score").first()

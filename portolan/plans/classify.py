@@ -6,11 +6,16 @@ Everything is computed with joins and aggregations; the models stay tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.functions.tokens import token_at, token_tail
-from portolan.operators.joins import broadcast_if_bounded
+from portolan.functions.tokens import TOKEN_PATTERN, token_tail
+from portolan.llm.storage import stored
 from portolan.plans.association import category_term_counts, document_sets
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
@@ -41,25 +46,66 @@ def document_splits(lines: DataFrame, doc_category: DataFrame, training_file: st
 ALL_DOCUMENTS = " all documents"
 
 
-def category_sums(entries: DataFrame, model: DataFrame) -> DataFrame:
-    """``(doc_id, sums)``: per document and category the sum of ``x * w`` over the document's terms.
+#: Numbers of a model that a task holds at a time, and documents that it scores at a time.
+MODEL_CELLS = 10_000_000
+SCORED_TOGETHER = 32
 
-    ``entries`` has ``(doc_id, term_id, x)`` and ``model`` ``(category, term_id, w)``, which is
-    broadcast while it is small. Products are added up before the shuffle, so that one number per
-    document and category travels. ``sums`` is a map without categories that share no term.
-    """
-    return (
-        entries.join(broadcast_if_bounded(model), "term_id")
-        .groupBy("doc_id", "category")
-        .agg(F.sum(F.col("x") * F.col("w")).alias("s"))
-        .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("category", "s"))).alias("sums"))
-    )
 
+def category_sums(docs: DataFrame, model: DataFrame, categories: list[str]) -> DataFrame:
+    """``docs`` with ``sums`` in place of its terms: for each category the sum of ``x * w`` over them.
 
-def sum_of(category: Column | str) -> Column:
-    key = F.lit(category) if isinstance(category, str) else category
-    return F.coalesce(F.try_element_at("sums", key), F.lit(0.0))
+    ``docs`` has one row per ``doc_id`` with arrays ``terms`` and, unless every ``x`` is 1, ``weights``.
+    ``model`` has ``(category, term_id, w)``, and a row of :data:`ALL_DOCUMENTS` for each term. Documents are
+    scored where they are. Only a model of more than ``MODEL_CELLS`` is taken in several blocks of categories,
+    whose sums are then put together by document.
+    """
+    spark = docs.sparkSession
+    others = [c for c in docs.columns if c not in ("terms", "weights")]
+    schema = f"{', '.join(f'{c} {docs.schema[c].dataType.simpleString()}' for c in others)}, sums array<double>"
+    width = max(MODEL_CELLS // max(model.where(F.col("category") == ALL_DOCUMENTS).count(), 1), 1)
+
+    def scored(block: list[str]) -> DataFrame:
+        codes = spark.createDataFrame(list(enumerate(block)), "code int, category string")
+        rows = model.join(F.broadcast(codes), "category").select("code", "term_id", "w").toArrow().combine_chunks()
+        terms = pc.unique(rows["term_id"])
+        # The last row is for terms that the model does not know.
+        table = np.zeros((len(terms) + 1, len(block)))
+        table[pc.index_in(rows["term_id"], value_set=terms).to_numpy(), rows["code"].to_numpy()] = rows["w"].to_numpy()
+        held = spark.sparkContext.broadcast((terms, table))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            terms, table = held.value
+            for batch in batches:
+                found = pc.fill_null(pc.index_in(batch["terms"].flatten(), value_set=terms), len(terms)).to_numpy()
+                ends = np.cumsum(np.append(0, pc.list_value_length(batch["terms"]).to_numpy()))
+                x = batch["weights"].flatten().to_numpy() if "weights" in batch.schema.names else None
+                sums = np.zeros((len(batch), len(block)))
+                for i in range(0, len(batch), SCORED_TOGETHER):
+                    part = ends[i : i + SCORED_TOGETHER + 1]
+                    products = table[found[part[0] : part[-1]]]
+                    if x is not None:
+                        products *= x[part[0] : part[-1], None]
+                    filled = np.flatnonzero(np.diff(part))
+                    if len(filled):
+                        sums[i + filled] = np.add.reduceat(products, part[filled] - part[0])
+                offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(block)
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), pa.ListArray.from_arrays(offsets, sums.ravel())], [*others, "sums"])
+
+        return docs.mapInArrow(run, schema)
+
+    blocks = [scored(categories[i : i + width]) for i in range(0, len(categories), width)]
+    if len(blocks) == 1:
+        return blocks[0]
+    rows = blocks[0].withColumn("block", F.lit(0))
+    for i, block in enumerate(blocks[1:], 1):
+        rows = rows.union(block.withColumn("block", F.lit(i)))
+    together = F.sort_array(F.collect_list(F.struct("block", "sums")))
+    return rows.groupBy(*others).agg(F.flatten(F.transform(together, lambda b: b.sums)).alias("sums"))
+
+
+def names_in_order(constants: DataFrame) -> list[str]:
+    """The categories as :func:`with_categories` orders them, and :data:`ALL_DOCUMENTS` at the end."""
+    return [*constants.agg(F.sort_array(F.collect_list("category"))).first()[0], ALL_DOCUMENTS]
 
 
 def with_categories(docs: DataFrame, constants: DataFrame) -> DataFrame:
@@ -83,9 +129,9 @@ def category_naive_bayes(lines: DataFrame, doc_category: DataFrame, training_fil
     ``n_ct > 0`` add to the last sum, so the model is sparse. Ties go to the lower code; without
     training documents category and score are NULL.
     """
-    # Read by several small model jobs and by the scoring: materialised once in the
-    # checkpoint folder instead of re-shuffling every vector line for each use.
-    docs = document_splits(lines, doc_category, training_file).checkpoint(eager=True)
+    # Read by several small model jobs and by the scoring: stored once instead of
+    # re-shuffling every vector line for each use.
+    docs = stored(document_splits(lines, doc_category, training_file), "categorised-documents")
     train = docs.where(F.col("in_training") & F.col("categories").isNotNull())
     test = docs.where(~F.col("in_training") & F.col("in_test")).select("doc_id", "terms")
 
@@ -103,11 +149,10 @@ def category_naive_bayes(lines: DataFrame, doc_category: DataFrame, training_fil
         .join(n_ct.groupBy("category").agg(F.sum("n_ct").alias("l_c")), "category", "left")
         .select("category", F.ln(F.col("n_c") / F.lit(float(max(n_docs, 1)))).alias("a"), F.ln(length).alias("b"))
     )
-    evidence = category_sums(test.select("doc_id", F.explode("terms").alias("term_id"), F.lit(1.0).alias("x")), model)
-    scored = with_categories(test.select("doc_id").join(evidence, "doc_id", "left"), constants)
+    scored = with_categories(category_sums(test, model, names_in_order(constants)), constants)
 
     def score(c: Column, place: Column) -> Column:
-        value = c["a"] - sum_of(ALL_DOCUMENTS) * c["b"] + sum_of(c["category"])
+        value = c["a"] - F.element_at("sums", -1) * c["b"] + F.get("sums", place)
         return F.struct(value.alias("score"), (-place).alias("order"), c["category"].alias("category"))
 
     best = F.array_max(F.transform("model", score))
@@ -154,18 +199,28 @@ def category_naive_bayes_from_tables(spark: SparkSession, tables_dir: str) -> Da
 # ---------------------------------------------------------------------------------------
 
 
-def weighted_document_vectors(lines: DataFrame) -> DataFrame:
-    """``(doc_id, term_id, x)``: each document's term weights, the weight of a term repeated
-    in a document's lines being the largest one written. Entries without a readable weight
-    count as 0."""
-    t = tokenized(lines, "file").where(F.size("t") > 1)
-    entries = t.select(token_at("t", 0).alias("doc_id"), F.explode(token_tail("t")).alias("e"))
-    parts = F.split(F.col("e"), ":", 2)
-    return (
-        entries.select("doc_id", parts[0].alias("term_id"), F.coalesce(F.get(parts, 1).try_cast("double"), F.lit(0.0)).alias("x"))
-        .groupBy("doc_id", "term_id")
-        .agg(F.max("x").alias("x"))
+def weighted_document_vectors(lines: DataFrame, doc_category: DataFrame, training_file: str) -> DataFrame:
+    """Per vector document: its ``terms`` and their ``weights``, and as in :func:`document_splits` where it
+    has lines and its categories.
+
+    The weight of a term repeated in a document's lines is the largest one written. Entries without a
+    readable weight count as 0. Documents are brought together as lines, which are smaller than their entries.
+    """
+    named = lines.select("file", "line", F.inline(F.array(F.struct(F.regexp_extract("line", TOKEN_PATTERN, 0).alias("doc_id")))))
+    docs = named.where(F.col("doc_id") != "").groupBy("doc_id").agg(
+        F.collect_set("line").alias("lines"),
+        F.max(F.col("file") == training_file).alias("in_training"),
+        F.max(F.col("file") != training_file).alias("in_test"),
     )
+    own = ["doc_id", "in_training", "in_test"]
+    tokens = tokenized(docs.select(*own, F.explode("lines").alias("line")), *own)
+    parts = F.split(F.col("e"), ":", 2)
+    weight = F.coalesce(F.get(parts, 1).try_cast("double"), F.lit(0.0))
+    entries = tokens.select(*own, F.explode_outer(token_tail("t")).alias("e")).select(*own, parts[0].alias("term_id"), weight.alias("x"))
+    weights = entries.groupBy(*own, "term_id").agg(F.max("x").alias("x"))
+    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "x"))
+    vectors = weights.groupBy(*own).agg(F.collect_list(entry).alias("v")).select(*own, F.col("v.term_id").alias("terms"), F.col("v.x").alias("weights"))
+    return vectors.join(document_sets(doc_category, "category", "categories"), "doc_id", "left")
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -188,15 +243,13 @@ def category_linear_classifier(lines: DataFrame, doc_category: DataFrame, traini
     categories would have too high a threshold. Only predicted and true categories of a document
     are emitted for counting. Without training documents nothing is predicted.
     """
-    docs = document_splits(lines, doc_category, training_file).select("doc_id", "in_training", "in_test", "categories")
-    docs = docs.checkpoint(eager=True)
-    vectors = weighted_document_vectors(lines)
+    docs = stored(weighted_document_vectors(lines, doc_category, training_file), "weighted-documents")
     train_docs = docs.where(F.col("in_training") & F.col("categories").isNotNull())
     test_docs = docs.where(~F.col("in_training") & F.col("in_test"))
 
     # Per-category and overall weight sums in one aggregation: every training entry also
     # counts for ALL_DOCUMENTS. The result (categories x vocabulary) is materialised once.
-    train_x = vectors.join(train_docs.select("doc_id", "categories"), "doc_id")
+    train_x = train_docs.select("categories", F.explode(F.arrays_zip("terms", "weights")).alias("e")).select("categories", F.col("e.terms").alias("term_id"), F.col("e.weights").alias("x"))
     sums = (
         train_x.select(F.explode(F.array_union("categories", F.array(F.lit(ALL_DOCUMENTS)))).alias("category"), "term_id", "x")
         .groupBy("category", "term_id")
@@ -224,9 +277,11 @@ def category_linear_classifier(lines: DataFrame, doc_category: DataFrame, traini
         .join(products, "category", "left")
         .select("category", (1 / n_c + 1 / rest).alias("alpha"), (1 / rest).alias("beta"), theta.alias("theta"))
     )
-    evidence = category_sums(vectors.join(test_docs.select("doc_id"), "doc_id"), sums.select("category", "term_id", "w"))
-    scored = with_categories(test_docs.select("doc_id", "categories").join(evidence, "doc_id", "left"), constants)
-    above = F.filter("model", lambda c: c["alpha"] * sum_of(c["category"]) - c["beta"] * sum_of(ALL_DOCUMENTS) > c["theta"])
+    sums_of_docs = category_sums(
+        test_docs.select("doc_id", "categories", "terms", "weights"), sums.select("category", "term_id", "w"), names_in_order(constants)
+    )
+    scored = with_categories(sums_of_docs, constants)
+    above = F.filter("model", lambda c, i: c["alpha"] * F.get("sums", i) - c["beta"] * F.element_at("sums", -1) > c["theta"])
     predicted = above["category"]
     truth = F.coalesce(F.col("categories"), F.array().cast("array<string>"))
     outcome = scored.select(predicted.alias("pred"), truth.alias("truth"))

@@ -112,3 +112,18 @@ def test_dedup_lists_stations(reports):
     assert stations[("garbage", 8)] == ([2, 3], 2)
     assert stations[("2024-01-01 00:00:00", None)] == ([3], 2)
     assert stations[("2024-01-02 00:00:00", 123456789)] == ([], 1)
+
+
+def test_documents_are_scored_where_they_are_and_in_blocks_alike(spark, monkeypatch):
+    docs = spark.createDataFrame(
+        [("d1", ["t1", "t2"], [0.5, 2.0]), ("d2", [], []), ("d3", ["unknown", "t2"], [9.0, 1.0])],
+        "doc_id string, terms array<string>, weights array<double>",
+    )
+    rows = [("A", "t1", 2.0), ("B", "t2", 3.0), (classify.ALL_DOCUMENTS, "t1", 1.0), (classify.ALL_DOCUMENTS, "t2", 1.0)]
+    model, names = spark.createDataFrame(rows, "category string, term_id string, w double"), ["A", "B", classify.ALL_DOCUMENTS]
+    expected = {"d1": [1.0, 6.0, 2.5], "d2": [0.0, 0.0, 0.0], "d3": [0.0, 3.0, 1.0]}
+    scored = classify.category_sums(docs, model, names)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.sums for r in scored.collect()} == expected
+    monkeypatch.setattr(classify, "MODEL_CELLS", 4)
+    assert {r.doc_id: r.sums for r in classify.category_sums(docs, model, names).collect()} == expected

@@ -127,3 +127,13 @@ def test_documents_are_scored_where_they_are_and_in_blocks_alike(spark, monkeypa
     assert {r.doc_id: r.sums for r in scored.collect()} == expected
     monkeypatch.setattr(classify, "MODEL_CELLS", 4)
     assert {r.doc_id: r.sums for r in classify.category_sums(docs, model, names).collect()} == expected
+
+
+def test_weighted_vectors_hold_each_document_once(spark):
+    rows = [("train", "1  a:0.5 b:odd"), ("test", "1 a:0.9 c:0.1"), ("test", " 2 "), ("test", " "), ("test", "3 a:0.2 a:0.1")]
+    cats = spark.createDataFrame([("1", "X"), ("9", "X")], "doc_id string, category string")
+    got = classify.weighted_document_vectors(spark.createDataFrame(rows, "file string, line string"), cats, "train").collect()
+    vectors = {r.doc_id: (dict(zip(r.terms, r.weights, strict=True)), r.in_training, r.in_test, r.categories) for r in got}
+    assert len(got) == 3 and vectors == {
+        "1": ({"a": 0.9, "b": 0.0, "c": 0.1}, True, True, ["X"]), "2": ({}, False, True, None), "3": ({"a": 0.2}, False, True, None),
+    }

@@ -1,8 +1,9 @@
 """Category-term Jaccard scores kept current while vector lines stream in.
 
-The assignments are static; vector lines arrive as files. Distinct (document, term) pairs
-are kept by Spark's streaming de-duplication (state store), so a document arriving again
-adds nothing. Each micro-batch turns only its new pairs into count deltas: documents per
+The assignments are static; vector lines arrive as files. The terms of each micro-batch's
+documents are stored with it. Of a document that arrives again only terms that no earlier
+batch had count, so it adds nothing twice. Earlier terms are read for such documents alone.
+Each micro-batch turns only its new pairs into count deltas: documents per
 term, and documents per (category, term) through a join with the static assignments. The
 counts are stored as one version per batch id, each computed from the previous version,
 so replaying a batch after a restart rewrites the same version. The scores are then
@@ -17,9 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portolan.functions.ratios import jaccard_ratio
+from portolan.operators.joins import broadcast_if_bounded, broadcast_if_source_bounded
 from portolan.plans.association import document_frequency, document_sets
 from portolan.sources.text_lines import parse_vector_lines
-from portolan.streaming.versions import previous_version, write_version
+from portolan.streaming.versions import earlier_versions, previous_version, write_version
+
+
+def new_terms(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``(doc_id, terms)`` of ``arrived`` without the terms that the document has in ``earlier``."""
+    again = earlier.select("doc_id").join(arrived.select("doc_id"), "doc_id", "left_semi").distinct().checkpoint(eager=True)
+    known = earlier.join(broadcast_if_bounded(again), "doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("terms")).alias("known"))
+    rows = arrived.join(broadcast_if_source_bounded(known, again), "doc_id", "left")
+    return rows.select("doc_id", F.when(F.col("known").isNull(), F.col("terms")).otherwise(F.array_except("terms", "known")).alias("terms"))
+
 
 def start_category_term_jaccard_stream(
     vector_line_stream: DataFrame,
@@ -37,14 +48,12 @@ def start_category_term_jaccard_stream(
     pairs = (
         parse_vector_lines(vector_line_stream)
         .where(F.col("doc_id").isNotNull() & F.col("term_id").isNotNull())
-        .dropDuplicates(["doc_id", "term_id"])
     )
-    n_t_path, n_ct_path = f"{counts_path}/n_t", f"{counts_path}/n_ct"
+    terms_path, n_t_path, n_ct_path = (f"{counts_path}/{name}" for name in ("terms", "n_t", "n_ct"))
 
-    def merge_batch(new_pairs: DataFrame, batch_id: int) -> None:
-        # Both count deltas read the batch's pairs: materialise them once in the checkpoint
-        # folder rather than re-running the batch (and its de-duplication) for each.
-        sets = document_sets(new_pairs, "term_id", "terms").checkpoint(eager=True)
+    def merge_batch(arrived_pairs: DataFrame, batch_id: int) -> None:
+        arrived = write_version(document_sets(arrived_pairs, "term_id", "terms"), terms_path, batch_id)
+        sets = new_terms(arrived, earlier_versions(spark, terms_path, batch_id, "doc_id string, terms array<string>"))
         d_t = document_frequency(sets, "terms", "term_id", "n_t")
         d_ct = (
             cats.join(sets, "doc_id")

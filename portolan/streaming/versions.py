@@ -24,6 +24,11 @@ def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def earlier_versions(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows of all stored versions older than ``batch_id``, for tables that keep each batch's own rows."""
+    return read_if_stored(spark, path, f"{schema}, {VERSION_COLUMN} long").where(F.col(VERSION_COLUMN) < batch_id).drop(VERSION_COLUMN)
+
+
 def previous_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows of the newest stored version older than ``batch_id`` (empty if none)."""
     older = read_if_stored(spark, path, f"{schema}, {VERSION_COLUMN} long").where(F.col(VERSION_COLUMN) < batch_id)

@@ -125,6 +125,18 @@ def test_jaccard_stream_equals_batch(spark):
     assert as_set(spark.read.parquet(f"{base}/out").select("category", "term_id", "jaccard")) == as_set(expected)
 
 
+def test_jaccard_stream_counts_terms_of_returning_documents_once_without_state(spark, tmp_path):
+    cats = parse_category_lines(spark.createDataFrame([("A 1 1",), ("A 2 1",)], "line string"))
+    lines = ["1 10:1 20:1", "1 10:1 30:1", "1 20:1 30:1 40:1", "2 10:1"]
+    for i, line in enumerate(lines):
+        spark.createDataFrame([("f", line)], "file string, line string").coalesce(1).write.parquet(f"{tmp_path}/in/p{i}")
+    stream = read_vector_line_stream(spark, f"{tmp_path}/in/*", max_files_per_trigger=1)
+    start_category_term_jaccard_stream(stream, cats, f"{tmp_path}/out", f"{tmp_path}/counts", f"{tmp_path}/ck", available_now=True).awaitTermination()
+    scores = {r.term_id: r.jaccard for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert scores == {"10": 1.0, "20": 0.5, "30": 0.5, "40": 0.5}
+    assert not (tmp_path / "ck" / "state").exists()
+
+
 def test_merges_are_idempotent(spark):
     base = tempfile.mkdtemp()
     for i, rows in enumerate(BATCHES):

@@ -1,7 +1,7 @@
 """Category models over term vectors: naive Bayes, a one-versus-rest linear scorer, and
 k-means clusters of category term profiles.
 
-Everything is computed with joins and aggregations; the models stay tables.
+Models are computed with joins and aggregations. To score documents, tasks hold them in blocks of bounded size.
 """
 
 from __future__ import annotations

@@ -14,15 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.functions.tokens import TOKEN_PATTERN, token_tail
+from portolan.functions.tokens import TOKEN_PATTERN, line_tokens, token_tail
 from portolan.llm.storage import stored
+from portolan.operators.joins import broadcast_if_bounded
 from portolan.plans.association import category_term_counts, document_sets
 from portolan.sources.text_lines import (
     TEXT_RELATIONS_CTE_SQL,
     TRAINING_VECTOR_FILE,
     doc_categories,
     doc_terms,
-    tokenized,
     vector_line_terms,
     vector_lines,
 )
@@ -199,28 +199,40 @@ def category_naive_bayes_from_tables(spark: SparkSession, tables_dir: str) -> Da
 # ---------------------------------------------------------------------------------------
 
 
+def document_lines(lines: DataFrame, training_file: str) -> DataFrame:
+    """``(doc_id, lines, in_training, in_test)`` per vector document.
+
+    Only documents with several lines are brought together; all others stay where they are.
+    """
+    named = lines.select("file", "line", F.inline(F.array(F.struct(F.regexp_extract("line", TOKEN_PATTERN, 0).alias("doc_id"))))).where(F.col("doc_id") != "")
+    in_training = F.col("file") == training_file
+    repeated = broadcast_if_bounded(named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id").checkpoint())
+    single = named.join(repeated, "doc_id", "left_anti").select("doc_id", F.array("line").alias("lines"), in_training.alias("in_training"), (~in_training).alias("in_test"))
+    several = named.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.collect_set("line").alias("lines"), F.max(in_training).alias("in_training"), F.max(~in_training).alias("in_test")
+    )
+    return single.unionByName(several)
+
+
 def weighted_document_vectors(lines: DataFrame, doc_category: DataFrame, training_file: str) -> DataFrame:
     """Per vector document: its ``terms`` and their ``weights``, and as in :func:`document_splits` where it
     has lines and its categories.
 
     The weight of a term repeated in a document's lines is the largest one written. Entries without a
-    readable weight count as 0. Documents are brought together as lines, which are smaller than their entries.
+    readable weight count as 0. Documents meet their categories as lines, which are smaller than their entries.
     """
-    named = lines.select("file", "line", F.inline(F.array(F.struct(F.regexp_extract("line", TOKEN_PATTERN, 0).alias("doc_id")))))
-    docs = named.where(F.col("doc_id") != "").groupBy("doc_id").agg(
-        F.collect_set("line").alias("lines"),
-        F.max(F.col("file") == training_file).alias("in_training"),
-        F.max(F.col("file") != training_file).alias("in_test"),
-    )
-    own = ["doc_id", "in_training", "in_test"]
-    tokens = tokenized(docs.select(*own, F.explode("lines").alias("line")), *own)
-    parts = F.split(F.col("e"), ":", 2)
-    weight = F.coalesce(F.get(parts, 1).try_cast("double"), F.lit(0.0))
-    entries = tokens.select(*own, F.explode_outer(token_tail("t")).alias("e")).select(*own, parts[0].alias("term_id"), weight.alias("x"))
-    weights = entries.groupBy(*own, "term_id").agg(F.max("x").alias("x"))
-    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "x"))
-    vectors = weights.groupBy(*own).agg(F.collect_list(entry).alias("v")).select(*own, F.col("v.term_id").alias("terms"), F.col("v.x").alias("weights"))
-    return vectors.join(document_sets(doc_category, "category", "categories"), "doc_id", "left")
+    docs = document_lines(lines, training_file).join(document_sets(doc_category, "category", "categories"), "doc_id", "left")
+    own = ["doc_id", "in_training", "in_test", "categories"]
+
+    def entry(e: Column) -> Column:
+        return F.struct(F.substring_index(e, ":", 1).alias("term"), F.coalesce(F.get(F.split(e, ":", 2), 1).try_cast("double"), F.lit(0.0)).alias("x"))
+
+    entries = F.sort_array(F.flatten(F.transform("lines", lambda line: F.transform(token_tail(line_tokens(line)), entry))))
+    # As in tokenized(), each step is computed once.
+    docs = docs.select(*own, F.inline(F.array(F.struct(entries.alias("v")))))
+    largest = F.filter("v", lambda e, i: ~F.get("v", i + 1)["term"].eqNullSafe(e["term"]))
+    docs = docs.select(*own, F.inline(F.array(F.struct(largest.alias("v")))))
+    return docs.select(*own, F.col("v.term").alias("terms"), F.col("v.x").alias("weights"))
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -243,9 +255,10 @@ def category_linear_classifier(lines: DataFrame, doc_category: DataFrame, traini
     categories would have too high a threshold. Only predicted and true categories of a document
     are emitted for counting. Without training documents nothing is predicted.
     """
-    docs = stored(weighted_document_vectors(lines, doc_category, training_file), "weighted-documents")
-    train_docs = docs.where(F.col("in_training") & F.col("categories").isNotNull())
-    test_docs = docs.where(~F.col("in_training") & F.col("in_test"))
+    docs = weighted_document_vectors(lines, doc_category, training_file)
+    train_docs = stored(docs.where(F.col("in_training") & F.col("categories").isNotNull()), "training-documents")
+    # Without their categories, which join their predictions later, these documents are not moved.
+    test_docs = docs.where(~F.col("in_training") & F.col("in_test")).select("doc_id", "terms", "weights")
 
     # Per-category and overall weight sums in one aggregation: every training entry also
     # counts for ALL_DOCUMENTS. The result (categories x vocabulary) is materialised once.
@@ -277,14 +290,13 @@ def category_linear_classifier(lines: DataFrame, doc_category: DataFrame, traini
         .join(products, "category", "left")
         .select("category", (1 / n_c + 1 / rest).alias("alpha"), (1 / rest).alias("beta"), theta.alias("theta"))
     )
-    sums_of_docs = category_sums(
-        test_docs.select("doc_id", "categories", "terms", "weights"), sums.select("category", "term_id", "w"), names_in_order(constants)
-    )
-    scored = with_categories(sums_of_docs, constants)
-    above = F.filter("model", lambda c, i: c["alpha"] * F.get("sums", i) - c["beta"] * F.element_at("sums", -1) > c["theta"])
-    predicted = above["category"]
+    constants = constants.checkpoint()
+    scored = with_categories(category_sums(test_docs, sums.select("category", "term_id", "w"), names_in_order(constants)), constants)
+    above = F.transform("model", lambda c, i: c["alpha"] * F.get("sums", i) - c["beta"] * F.element_at("sums", -1) > c["theta"])
+    judged = scored.select("doc_id", above.alias("above")).join(document_sets(doc_category, "category", "categories"), "doc_id", "left")
+    predicted = F.filter("model", lambda c, i: F.get("above", i))["category"]
     truth = F.coalesce(F.col("categories"), F.array().cast("array<string>"))
-    outcome = scored.select(predicted.alias("pred"), truth.alias("truth"))
+    outcome = with_categories(judged, constants).select(predicted.alias("pred"), truth.alias("truth"))
     events = outcome.select(
         F.explode(
             F.concat(

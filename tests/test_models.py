@@ -137,3 +137,14 @@ def test_weighted_vectors_hold_each_document_once(spark):
     assert len(got) == 3 and vectors == {
         "1": ({"a": 0.9, "b": 0.0, "c": 0.1}, True, True, ["X"]), "2": ({}, False, True, None), "3": ({"a": 0.2}, False, True, None),
     }
+
+
+def test_documents_of_one_line_are_weighted_where_they_are(spark):
+    """Made-up lines: only document 2, which has two, is brought together."""
+    rows = [("train", "1 a:0.5"), ("test", "2 a:0.9 c:0.1"), ("train", "2 a:1"), ("test", "3 b:1 b:2 b:0.5 :1 d")]
+    cats = spark.createDataFrame([("1", "X")], "doc_id string, category string")
+    docs = classify.weighted_document_vectors(spark.createDataFrame(rows, "file string, line string"), cats, "train")
+    vectors = docs.where(~F.col("in_training")).select("doc_id", "terms", "weights")
+    plan = vectors._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftOuter" not in plan and plan.count("Aggregate") == 1
+    assert [(r.doc_id, r.terms, r.weights) for r in vectors.collect()] == [("3", ["", "b", "d"], [1.0, 2.0, 0.0])]

@@ -139,37 +139,37 @@ def _line_counts(doc_category: DataFrame) -> DataFrame:
     return doc_category.groupBy("doc_id", "category").agg(F.count(F.lit(1)).alias("a"))
 
 
-def _entry_counts(doc_term: DataFrame) -> DataFrame:
-    """``(doc_id, term_id, b)``: vector entries per pair, repeats combined per task."""
-    return doc_term.groupBy("doc_id", "term_id").agg(F.count(F.lit(1)).alias("b"))
+def _line_entry_pairs(doc_category: DataFrame, doc_term: DataFrame) -> DataFrame:
+    """``(category, term_id, n_ct)``: pairs of an assignment line and a vector entry of the same document.
+
+    Entries pass by the categories of their document one at a time, so a task holds those and the
+    counts by category and term, but no entries.
+    """
+    cats = _line_counts(doc_category).groupBy("doc_id").agg(F.collect_list(F.struct("category", "a")).alias("categories"))
+    pairs = doc_term.join(cats.hint("shuffle_hash"), "doc_id").select("term_id", F.inline("categories"))
+    return pairs.groupBy("category", "term_id").agg(F.sum("a").alias("n_ct"))
 
 
 def keep_duplicates_jaccard(doc_category: DataFrame, doc_term: DataFrame) -> DataFrame:
     """The legacy score: ``n_c`` counts assignment lines, ``n_t`` distinct
-    documents, and ``n_ct`` every (assignment line, vector entry) pair of a document, so
-    ``n_ct = sum over documents of lines(c, d) * entries(t, d)``; computed from per-document
-    multiplicities instead of materialising the repeated pairs. +Infinity for a zero union."""
-    lc = _line_counts(doc_category)
-    et = _entry_counts(doc_term)
+    documents, and ``n_ct`` every (assignment line, vector entry) pair of a document.
+    +Infinity for a zero union."""
     n_c = doc_category.groupBy("category").agg(F.count(F.lit(1)).alias("n_c"))
-    n_t = et.groupBy("term_id").agg(F.count(F.lit(1)).alias("n_t"))
-    n_ct = lc.join(et, "doc_id").groupBy("category", "term_id").agg(F.sum(F.col("a") * F.col("b")).alias("n_ct"))
-    scored = n_ct.join(n_c, "category").join(n_t, "term_id")
+    scored = _line_entry_pairs(doc_category, doc_term).join(n_c, "category").join(term_doc_frequency(doc_term), "term_id")
     return scored.select("category", "term_id", jaccard_ratio(F.col("n_ct"), F.col("n_c"), F.col("n_t")).alias("jaccard"))
 
 
 def keep_duplicates_stem_jaccard(doc_category: DataFrame, doc_term: DataFrame, term_dict: DataFrame) -> DataFrame:
     """Dictionary form of the legacy counting: a stem row is a pair (vector entry of t in
     d, dictionary line pairing t with s), all repeats counted; ``n_s`` counts stem rows and
-    ``n_cs`` pairs (assignment line of c for d, stem row of d with s)."""
-    lc = _line_counts(doc_category)
-    et = _entry_counts(doc_term)
+    ``n_cs`` pairs (assignment line of c for d, stem row of d with s). Both are sums over the
+    terms of s, so terms are counted first and only their counts meet the dictionary."""
     lines_per_pair = term_dict.groupBy("term_id", "stem").agg(F.count(F.lit(1)).alias("m"))
     dl = broadcast_if_source_bounded(lines_per_pair, term_dict)
-    ds = et.join(dl, "term_id").groupBy("doc_id", "stem").agg(F.sum(F.col("b") * F.col("m")).alias("r"))
     n_c = doc_category.groupBy("category").agg(F.count(F.lit(1)).alias("n_c"))
-    n_s = ds.groupBy("stem").agg(F.sum("r").alias("n_s"))
-    n_cs = lc.join(ds, "doc_id").groupBy("category", "stem").agg(F.sum(F.col("a") * F.col("r")).alias("n_cs"))
+    entries = doc_term.groupBy("term_id").agg(F.count(F.lit(1)).alias("b"))
+    n_s = entries.join(dl, "term_id").groupBy("stem").agg(F.sum(F.col("b") * F.col("m")).alias("n_s"))
+    n_cs = _line_entry_pairs(doc_category, doc_term).join(dl, "term_id").groupBy("category", "stem").agg(F.sum(F.col("n_ct") * F.col("m")).alias("n_cs"))
     scored = n_cs.join(n_c, "category").join(n_s, "stem")
     return scored.select("category", "stem", jaccard_ratio(F.col("n_cs"), F.col("n_c"), F.col("n_s")).alias("jaccard"))
 

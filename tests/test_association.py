@@ -107,3 +107,17 @@ def test_collection_audits(spark, rels):
     assert unknown == {"30": 2}
     pairs = [tuple(r) for r in collection_audit.category_pair_jaccard(dc).collect()]
     assert pairs == [("A", "B", 1, pytest.approx(1 / 4))]
+
+
+def test_repeats_are_counted_without_holding_entries(spark):
+    """Made-up lines: repeated assignments, entries and dictionary lines multiply; entries are never grouped by document."""
+    dc = parse_category_lines(lines(spark, ["A 1 1", "A 1 1", "B 1 1", "A 2 1"]))
+    dt = parse_vector_lines(lines(spark, [("f", "1 10:1 10:1 20:1"), ("f", "1 10:1"), ("f", "3 20:1")], with_file=True))
+    td = parse_dictionary_lines(lines(spark, ["ship 10 1", "ship 10 1", "ship 20 1", "port 20 1"]))
+    scores = association.category_stem_jaccard(dc, dt, td, duplicates="keep")
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Aggregate [doc_id" in x and ("term_id" in x or "stem" in x)]
+    # ship: 3 entries of 10 with two dictionary lines each, 2 of 20 with one; of document 1 these are 7 rows.
+    assert as_dict(scores) == {
+        ("A", "ship"): 14 / (3 + 8 - 14), ("B", "ship"): 7 / (1 + 8 - 7), ("A", "port"): 2 / (3 + 2 - 2), ("B", "port"): 1 / (1 + 2 - 1),
+    }
